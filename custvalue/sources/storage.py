@@ -91,3 +91,16 @@ def read_history(spark: SparkSession, dest: str) -> DataFrame:
     """All runs of a history table, with ``session_id`` as a bigint column."""
     df = spark.read.parquet(dest)
     return df.withColumn("session_id", F.col("session_id").cast("long"))
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result to the shared folder and read it back.
+
+    Cuts the lineage before a result is reused by several actions (fitting, then
+    scoring), so a lost executor costs a re-read of this table rather than a replay
+    of the whole upstream plan.
+    """
+    spark = df.sparkSession
+    path = new_location(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
