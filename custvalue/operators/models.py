@@ -112,17 +112,23 @@ def tree_importances(fitted: FittedModel) -> list[tuple[str, float]]:
 SHARD_WEIGHT_SCHEMA = "shard long, feature string, weight double"
 
 
-def _adagrad_shard(eta: float, eps: float, epochs: int, l2: float):
+def _adagrad_shard(eta: float, eps: float, epochs: int, l2: float, normalize: bool):
     def learn(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("_order", kind="stable")
         w: dict[str, float] = {}
         g2: dict[str, float] = {}
+        scale: dict[str, float] = {}
         seen: set[str] = set()
         keys, vals, ys = pdf["_keys"].to_numpy(), pdf["_vals"].to_numpy(), pdf["_y"].to_numpy()
         for _ in range(epochs):
             for ks, vs, y in zip(keys, vals, ys):
                 if y is None or (isinstance(y, float) and math.isnan(y)):
                     continue
+                if normalize:
+                    for k, v in zip(ks, vs):
+                        a = abs(v)
+                        if a > scale.get(k, 0.0):
+                            scale[k] = a
                 pred = 0.0
                 for k, v in zip(ks, vs):
                     pred += w.get(k, 0.0) * v
@@ -135,7 +141,8 @@ def _adagrad_shard(eta: float, eps: float, epochs: int, l2: float):
                     g = err * v + l2 * wk
                     acc = g2.get(k, 0.0) + g * g
                     g2[k] = acc
-                    w[k] = wk - eta * g / (math.sqrt(acc) + eps)
+                    step = eta * g / (math.sqrt(acc) + eps)
+                    w[k] = wk - (step / scale[k] if normalize else step)
         shard = int(pdf["shard"].iloc[0])
         feats = sorted(seen)
         return pd.DataFrame({"shard": np.full(len(feats), shard, dtype="int64"), "feature": feats,
@@ -145,10 +152,15 @@ def _adagrad_shard(eta: float, eps: float, epochs: int, l2: float):
 
 def train_sgd_shards(vectors: DataFrame, key: str, label: str, features_col: str = "features",
                      rows_per_shard: int = 250_000, n_shards: int | None = None, epochs: int = 1,
-                     eta: float = 0.1, eps: float = 1e-6, l2: float = 0.0, shard_seed: int = 43,
-                     order_seed: int = 47) -> DataFrame:
+                     eta: float = 0.001, eps: float = 1e-6, l2: float = 0.0, normalize: bool = True,
+                     shard_seed: int = 43, order_seed: int = 47) -> DataFrame:
     """Online linear regression (squared loss, AdaGrad, optional L2) per shard.
 
+    With ``normalize`` (the default) each feature's step is divided by the largest
+    absolute value of that feature seen so far in the shard, which makes the step
+    size independent of feature scale (normalized online learning; Ross, Mineiro and
+    Langford, 2013); without it this is plain AdaGrad (Duchi, Hazan and Singer, 2011).
+
     Rows go to shards and are visited in an order both derived from seeded key
     hashes, so a rerun gives the same weights. The shard count defaults to
     ``ceil(rows / rows_per_shard)`` so that no pandas group outgrows a task.
@@ -163,7 +175,8 @@ def train_sgd_shards(vectors: DataFrame, key: str, label: str, features_col: str
         F.map_values(features_col).alias("_vals"),
         F.col(label).cast("double").alias("_y"),
     )
-    return data.groupBy("shard").applyInPandas(_adagrad_shard(eta, eps, epochs, l2), SHARD_WEIGHT_SCHEMA)
+    return data.groupBy("shard").applyInPandas(_adagrad_shard(eta, eps, epochs, l2, normalize),
+                                                 SHARD_WEIGHT_SCHEMA)
 
 
 def average_weights(shard_weights: DataFrame) -> DataFrame:

@@ -19,21 +19,23 @@ from custvalue.sources.tables import KEY, read_table
 TARGET = "total_spend"
 
 
-def scored_customers(spark: SparkSession, tables_dir: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
-    """Every spine customer with its target (NULL without orders)."""
+def scored_customers(spark: SparkSession, tables_dir: str, as_of: int = DEFAULT_AS_OF,
+                     order_columns: list[str] = ()) -> DataFrame:
+    """Every spine customer with its target (NULL without orders), plus any other
+    scalar order attributes asked for, from one aggregation of the order lines."""
     lines = A.order_lines(source(spark, tables_dir, "order_events"))
-    spend = A.order_core_attributes(lines, as_of).select(KEY, TARGET)
+    spend = A.order_core_attributes(lines, as_of).select(KEY, TARGET, *order_columns)
     return spine(spark, tables_dir).join(spend, KEY, "left")
 
 
-def labelled_base(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.labelled_rows(scored_customers(spark, tables_dir), TARGET)
+def labelled_base(spark: SparkSession, tables_dir: str, order_columns: list[str] = ()) -> DataFrame:
+    return S.labelled_rows(scored_customers(spark, tables_dir, order_columns=order_columns), TARGET)
 
 
 def split_base(spark: SparkSession, tables_dir: str, rate: float = S.DEFAULT_RATE,
-               seed: int = S.DEFAULT_SEED) -> DataFrame:
-    """``canonical_id, total_spend, split`` for the labelled base."""
-    return S.random_split(labelled_base(spark, tables_dir), KEY, rate, seed)
+               seed: int = S.DEFAULT_SEED, order_columns: list[str] = ()) -> DataFrame:
+    """``canonical_id, total_spend, [order columns], split`` for the labelled base."""
+    return S.random_split(labelled_base(spark, tables_dir, order_columns), KEY, rate, seed)
 
 
 def seeded_labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
