@@ -190,11 +190,17 @@ def log_features(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.select(*[log_column(c).alias(c) if c in cols else F.col(c) for c in df.columns])
 
 
-def vectorize_features(df: DataFrame, key: str, cols: list[str], out: str = "features") -> DataFrame:
-    """Pack named numeric columns into a sparse ``map<string,double>``: an entry only
-    for non-NULL, non-zero values (a row with none gets an empty map)."""
+def feature_map(cols: list[str]) -> Column:
+    """Sparse ``map<string,double>`` of named numeric columns: an entry only for
+    non-NULL, non-zero values."""
     entries = F.create_map(*[x for c in cols for x in (F.lit(c), F.col(c).cast("double"))])
-    return df.select(key, F.map_filter(entries, lambda k, v: v.isNotNull() & (v != 0)).alias(out))
+    return F.map_filter(entries, lambda k, v: v.isNotNull() & (v != 0))
+
+
+def vectorize_features(df: DataFrame, key: str, cols: list[str], out: str = "features") -> DataFrame:
+    """Pack named numeric columns into one sparse map per row (a row with no usable
+    value gets an empty map)."""
+    return df.select(key, feature_map(cols).alias(out))
 
 
 INTERCEPT_FEATURE = "0"

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custvalue.functions.columns import seeded_uniform
-from custvalue.operators.features import INTERCEPT_FEATURE, explode_features
+from custvalue.operators.features import INTERCEPT_FEATURE
 
 # Boosting presets named after the single-machine boosters they stand in for:
 # rounds, learning rate and tree depth.
@@ -190,24 +190,26 @@ def average_weights(shard_weights: DataFrame) -> DataFrame:
 
 def score_linear(vectors: DataFrame, weights: DataFrame, key: str, features_col: str = "features",
                  intercept: str = INTERCEPT_FEATURE, inline_limit: int = 1000,
-                 broadcast_limit: int = 2_000_000, salts: int = 64) -> DataFrame:
-    """``key, predicted_target``: the intercept weight plus the sum of weight x value
-    over each customer's feature map. Unknown features add nothing; every customer
-    keeps its row (an empty map scores the intercept)."""
+                 broadcast_limit: int = 2_000_000, salts: int = 64, keep: list[str] = ()) -> DataFrame:
+    """``key, [keep], predicted_target``: the intercept weight plus the sum of weight x
+    value over each row's feature map. Unknown features add nothing; every row keeps
+    its place (an empty map scores the intercept). ``(key, *keep)`` identifies a row."""
+    ids = [key, *keep]
     n = weights.count()
     if n <= inline_limit:
         table = {r["feature"]: float(r["weight"]) for r in weights.collect()}
         bias = table.pop(intercept, 0.0)
         if not table:
-            return vectors.select(key, F.lit(bias).alias("predicted_target"))
+            return vectors.select(*ids, F.lit(bias).alias("predicted_target"))
         wmap = F.create_map(*[x for f, w in table.items() for x in (F.lit(f), F.lit(w))])
         total = F.aggregate(F.map_entries(features_col), F.lit(0.0),
                             lambda acc, e: acc + F.coalesce(F.try_element_at(wmap, e["key"]), F.lit(0.0)) * e["value"])
-        return vectors.select(key, (F.lit(bias) + total).alias("predicted_target"))
+        return vectors.select(*ids, (F.lit(bias) + total).alias("predicted_target"))
 
     bias_row = weights.where(F.col("feature") == intercept).agg(F.sum("weight")).first()[0]
     bias = float(bias_row) if bias_row is not None else 0.0
-    long = explode_features(vectors, key, features_col).where(F.col("feature") != intercept)
+    long = (vectors.select(*ids, F.explode(features_col).alias("feature", "value"))
+            .where(F.col("feature") != intercept))
     w = weights.where(F.col("feature") != intercept).select("feature", F.col("weight").alias("_w"))
     if n <= broadcast_limit:
         joined = long.join(F.broadcast(w), "feature")
@@ -217,6 +219,6 @@ def score_linear(vectors: DataFrame, weights: DataFrame, key: str, features_col:
         long = long.withColumn("_salt", F.pmod(F.xxhash64(key), F.lit(salts)))
         w = w.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).cast("long"))
         joined = long.join(w, ["feature", "_salt"])
-    sums = joined.groupBy(key).agg(F.sum(F.col("_w") * F.col("value")).alias("_s"))
-    return (vectors.select(key).join(sums, key, "left")
-            .select(key, (F.lit(bias) + F.coalesce("_s", F.lit(0.0))).alias("predicted_target")))
+    sums = joined.groupBy(*ids).agg(F.sum(F.col("_w") * F.col("value")).alias("_s"))
+    return (vectors.select(*ids).join(sums, ids, "left")
+            .select(*ids, (F.lit(bias) + F.coalesce("_s", F.lit(0.0))).alias("predicted_target")))
