@@ -115,15 +115,21 @@ SHARD_WEIGHT_SCHEMA = "shard long, feature string, weight double"
 def _adagrad_shard(eta: float, eps: float, epochs: int, l2: float, normalize: bool):
     def learn(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("_order", kind="stable")
+        ys_all = pdf["_y"].to_numpy(dtype="float64", na_value=np.nan)
+        usable = ~np.isnan(ys_all)
+        # Learn on y / s_y so that the step size does not depend on the label's units.
+        s_y = float(np.sqrt(np.mean(ys_all[usable] ** 2))) if normalize and usable.any() else 1.0
+        s_y = s_y if s_y > 0 else 1.0
         w: dict[str, float] = {}
         g2: dict[str, float] = {}
         scale: dict[str, float] = {}
         seen: set[str] = set()
-        keys, vals, ys = pdf["_keys"].to_numpy(), pdf["_vals"].to_numpy(), pdf["_y"].to_numpy()
+        keys, vals = pdf["_keys"].to_numpy(), pdf["_vals"].to_numpy()
         for _ in range(epochs):
-            for ks, vs, y in zip(keys, vals, ys):
-                if y is None or (isinstance(y, float) and math.isnan(y)):
+            for ks, vs, y, ok in zip(keys, vals, ys_all, usable):
+                if not ok:
                     continue
+                y = y / s_y
                 if normalize:
                     for k, v in zip(ks, vs):
                         a = abs(v)
@@ -146,20 +152,22 @@ def _adagrad_shard(eta: float, eps: float, epochs: int, l2: float, normalize: bo
         shard = int(pdf["shard"].iloc[0])
         feats = sorted(seen)
         return pd.DataFrame({"shard": np.full(len(feats), shard, dtype="int64"), "feature": feats,
-                             "weight": [w[f] for f in feats]})
+                             "weight": [w[f] * s_y for f in feats]})
     return learn
 
 
 def train_sgd_shards(vectors: DataFrame, key: str, label: str, features_col: str = "features",
                      rows_per_shard: int = 250_000, n_shards: int | None = None, epochs: int = 1,
-                     eta: float = 0.001, eps: float = 1e-6, l2: float = 0.0, normalize: bool = True,
+                     eta: float = 0.03, eps: float = 1e-6, l2: float = 0.0, normalize: bool = True,
                      shard_seed: int = 43, order_seed: int = 47) -> DataFrame:
     """Online linear regression (squared loss, AdaGrad, optional L2) per shard.
 
     With ``normalize`` (the default) each feature's step is divided by the largest
-    absolute value of that feature seen so far in the shard, which makes the step
-    size independent of feature scale (normalized online learning; Ross, Mineiro and
-    Langford, 2013); without it this is plain AdaGrad (Duchi, Hazan and Singer, 2011).
+    absolute value of that feature seen so far in the shard (normalized online
+    learning; Ross, Mineiro and Langford, 2013) and the label is divided by its root
+    mean square in the shard (weights are scaled back), so one step size works
+    whatever the units of features and label. Without it this is plain AdaGrad
+    (Duchi, Hazan and Singer, 2011).
 
     Rows go to shards and are visited in an order both derived from seeded key
     hashes, so a rerun gives the same weights. The shard count defaults to
@@ -217,7 +225,7 @@ def score_linear(vectors: DataFrame, weights: DataFrame, key: str, features_col:
         # Every customer carries the same feature names, so spread each feature over
         # `salts` tasks by replicating the weight rows.
         long = long.withColumn("_salt", F.pmod(F.xxhash64(key), F.lit(salts)))
-        w = w.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).cast("long"))
+        w = w.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
         joined = long.join(w, ["feature", "_salt"])
     sums = joined.groupBy(*ids).agg(F.sum(F.col("_w") * F.col("value")).alias("_s"))
     return (vectors.select(*ids).join(sums, ids, "left")
