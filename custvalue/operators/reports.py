@@ -143,7 +143,8 @@ def prediction_histogram(labelled: DataFrame, session_id: int, bins: int = 10) -
     aggregate): centre rounded to 1 place as a number and as plain decimal text,
     and the count of values nearest it."""
     h = labelled.agg(F.histogram_numeric(F.col("predicted_target").cast("double"), F.lit(bins)).alias("h"))
-    rows = h.select(F.inline("h"))
+    # Partial sketches can keep one value as two bins with the same centre; merge them.
+    rows = h.select(F.inline("h")).groupBy("x").agg(F.sum("y").alias("y"))
     num = F.round(F.col("x"), 1)
     return rows.select(
         F.lit(int(session_id)).cast("long").alias("session_id"),
