@@ -46,6 +46,7 @@ class _Target:
     upto: int = 0  # values <= hi
     answer: float | None = None
     done: bool = False
+    even: bool = False  # split the bracket's value range evenly instead of by sketch
 
 
 def _group_cond(by: str | None, group) -> Column:
@@ -116,11 +117,22 @@ def _finish_by_collect(data: DataFrame, targets: list[_Target], by: str | None)
 
 def _narrow(data: DataFrame, targets: list[_Target], by: str | None, splits: int, accuracy: int) -> None:
     fracs = [i / splits for i in range(1, splits)]
-    sketch = data.agg(*[
-        F.percentile_approx(F.when(_bracket_cond(t, by), F.col("_v")), fracs, accuracy).alias(f"s{i}")
-        for i, t in enumerate(targets)
-    ]).first()
-    candidates = [sorted(set(x for x in (sketch[f"s{i}"] or []) if x is not None)) for i in range(len(targets))]
+    aggs = []
+    for i, t in enumerate(targets):
+        inside = F.when(_bracket_cond(t, by), F.col("_v"))
+        if t.even:
+            aggs += [F.min(inside).alias(f"mn{i}"), F.max(inside).alias(f"mx{i}")]
+        else:
+            aggs.append(F.percentile_approx(inside, fracs, accuracy).alias(f"s{i}"))
+    sketch = data.agg(*aggs).first()
+    candidates = []
+    for i, t in enumerate(targets):
+        if t.even:
+            mn, mx = sketch[f"mn{i}"], sketch[f"mx{i}"]
+            points = [] if mn is None else [mn, mx] + [mn + (mx - mn) * f for f in fracs]
+        else:
+            points = sketch[f"s{i}"] or []
+        candidates.append(sorted(set(x for x in points if x is not None)))
 
     exprs = []
     for i, t in enumerate(targets):
@@ -142,8 +154,10 @@ def _narrow(data: DataFrame, targets: list[_Target], by: str | None, splits: int
             if le >= t.rank and (t.hi is None or s < t.hi):
                 t.hi, t.upto = s, le
         if not t.done and (t.lo, t.hi, t.below, t.upto) == before:
-            # The sketch found no split inside the bracket: its values are few.
-            _finish_by_collect(data, [t], by)
+            # The sketch found no split inside the bracket (heavy ties): from now on
+            # split its value range evenly, which always narrows it. The bracket is
+            # collected only once it holds at most ``max_collect`` values.
+            t.even = True
 
 
 def quantile_columns(q: dict[float, float | None], names: dict[float, str]) -> dict[str, float | None]:

@@ -28,6 +28,16 @@ def test_exact_quantiles_against_brute_force(spark):
             assert by[g] == {p: _brute(part, p) for p in probs}
 
 
+def test_exact_quantiles_heavy_ties_never_collect_a_large_bracket(spark):
+    # Two huge tie groups and a thin spread tail: approximate splits land on the
+    # tie values, so the search must fall back to splitting the value range.
+    vals = [5.0] * 3000 + [7.0] * 3000 + [5.0 + i / 1000 for i in range(1, 1000)]
+    df = spark.createDataFrame([(v,) for v in vals], "x double")
+    probs = [0.1, 0.4, 0.5, 0.55, 0.9, 1.0]
+    got = exact_quantiles(df, "x", probs, max_collect=20, splits=4, accuracy=10)[None]
+    assert got == {p: _brute(vals, p) for p in probs}
+
+
 def test_target_stats_example(spark):
     df = spark.createDataFrame([(v,) for v in [10.0, 20.0, 30.0, 40.0, 100.0]], "y double")
     s = T.target_stats(df, "y")
