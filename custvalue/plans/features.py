@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from custvalue.operators import attributes as A
 from custvalue.operators import features as FE
+from custvalue.operators import splits as S
 from custvalue.operators import targets as T
 from custvalue.operators.ranking import top_categories, top_elements
 from custvalue.plans.attributes import customer_attributes, order_attributes, source
-from custvalue.plans.targets import TARGET, scored_customers, split_base, training_stats
+from custvalue.plans.targets import TARGET, split_base
 from custvalue.sources.storage import materialize, new_location, write_snapshot, read_snapshot
 from custvalue.sources.tables import KEY
 
@@ -39,10 +40,15 @@ def aligned_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FE.align_features(customer_attributes(spark, tables_dir), train_cols, ["email_sends", "no_such_column"])
 
 
+def split_attributes(attrs: DataFrame, rate: float = S.DEFAULT_RATE, seed: int = S.DEFAULT_SEED) -> DataFrame:
+    """Labelled attribute rows with their seeded split. The attribute table already
+    holds the target, so the order lines are not aggregated a second time."""
+    return S.random_split(S.labelled_rows(attrs, TARGET), KEY, rate, seed)
+
+
 def attributes_with_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attribute rows of the labelled base with their split."""
-    splits = split_base(spark, tables_dir).select(KEY, "split")
-    return customer_attributes(spark, tables_dir).join(splits, KEY, "inner")
+    return split_attributes(customer_attributes(spark, tables_dir))
 
 
 def training_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -147,7 +153,7 @@ def prepare_features(spark: SparkSession, tables_dir: str, scale_target: str | N
     train, test and scoring rows. The three tables are written as one snapshot with
     a ``split`` column (``train``, ``test``, ``score``) and returned read back."""
     attrs = materialize(customer_attributes(spark, tables_dir), "attributes")
-    splits = split_base(spark, tables_dir, rate, seed).select(KEY, "split")
+    splits = split_attributes(attrs, rate, seed).select(KEY, "split")
     labelled = attrs.join(splits, KEY, "inner")
     label = TARGET
     if scale_target:
