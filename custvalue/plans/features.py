@@ -147,12 +147,18 @@ def long_feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def prepare_features(spark: SparkSession, tables_dir: str, scale_target: str | None = None,
                      scale_features: bool = True, rate: float = 0.8, seed: int = 31,
-                     dest: str | None = None) -> tuple[DataFrame, FE.FeatureTransform]:
+                     dest: str | None = None, attributes: DataFrame | None = None
+                     ) -> tuple[DataFrame, FE.FeatureTransform]:
     """Labelled rows, seeded split, optional target scaling, column screening, top-k
     encodings and min-max scaling, fitted once on training rows and applied to the
     train, test and scoring rows. The three tables are written as one snapshot with
-    a ``split`` column (``train``, ``test``, ``score``) and returned read back."""
-    attrs = materialize(customer_attributes(spark, tables_dir), "attributes")
+    a ``split`` column (``train``, ``test``, ``score``) and returned read back.
+
+    ``attributes`` is a stored attribute table to start from; without it the table
+    is built from the behaviour tables of ``tables_dir``."""
+    if attributes is None:
+        attributes = materialize(customer_attributes(spark, tables_dir), "attributes")
+    attrs = attributes
     splits = split_attributes(attrs, rate, seed).select(KEY, "split")
     labelled = attrs.join(splits, KEY, "inner")
     label = TARGET

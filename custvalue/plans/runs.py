@@ -135,7 +135,8 @@ def in_database_linear_model_run(spark: SparkSession, tables_dir: str, out_dir:
     write_snapshot(weights.withColumn("session_id", F.lit(session_id).cast("long")), f"{out_dir}/weights")
     weights = read_snapshot(spark, f"{out_dir}/weights")
     scored = M.score_linear(vectors, weights, KEY)
-    pairs = scored.join(vectors.select(KEY, "split", F.col(label).alias("actual_target")), KEY)
+    pairs = materialize(scored.join(vectors.select(KEY, "split", F.col(label).alias("actual_target")), KEY),
+                        "scored_pairs")
     metrics = R.regression_metrics(pairs, session_id)
     append_history(metrics.drop("session_id"), _history(out_dir, "metrics"), session_id, run_ts)
     append_history(importance_frame(spark, [(r["feature"], r["weight"]) for r in weights.collect()],
@@ -207,8 +208,9 @@ def customer_value_end_to_end(spark: SparkSession, tables_dir: str, out_dir: str
     reports, then drift of this session's predictions against the previous sessions
     stored in the same ``out_dir``. Returns the run's metrics."""
     out_dir = out_dir or new_location(spark, "customer_value")
-    build_customer_attributes(spark, tables_dir, f"{out_dir}/attributes", as_of)
-    tables, fitted = prepare_features(spark, tables_dir, dest=f"{out_dir}/feature_tables/{session_id}")
+    attrs = build_customer_attributes(spark, tables_dir, f"{out_dir}/attributes", as_of)
+    tables, fitted = prepare_features(spark, tables_dir, dest=f"{out_dir}/feature_tables/{session_id}",
+                                      attributes=attrs)
     metrics = run_model(spark, tables, fitted, out_dir, session_id, run_ts, model)
     stats = read_history(spark, _history(out_dir, "prediction_stats")).select(
         "session_id", "run_ts", "dataset", "predicted_value", "mean", F.col("stdev"))
