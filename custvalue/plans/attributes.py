@@ -315,3 +315,95 @@ LEFT JOIN o ON s.canonical_id = o.canonical_id
 LEFT JOIN p ON s.canonical_id = p.canonical_id
 LEFT JOIN e ON s.canonical_id = e.canonical_id
 """
+
+RECENCY_TENURE_SQL = """
+SELECT canonical_id,
+  ((1735689600 - MAX(time)) // 86400)::BIGINT AS days_since_last,
+  ((MAX(time) - MIN(time)) // 86400)::BIGINT AS history_length
+FROM email_events WHERE canonical_id IS NOT NULL GROUP BY 1
+"""
+
+EVENT_COUNTS_SQL = """
+SELECT canonical_id, COUNT(*)::BIGINT AS total_events,
+  COUNT(*) FILTER (WHERE event_type = 'send')::BIGINT AS sends,
+  COUNT(*) FILTER (WHERE event_type = 'open')::BIGINT AS opens,
+  COUNT(*) FILTER (WHERE event_type = 'click')::BIGINT AS clicks,
+  COUNT(*) FILTER (WHERE event_type = 'bounce')::BIGINT AS bounces,
+  COUNT(*) FILTER (WHERE event_type = 'unsubscribe')::BIGINT AS unsubscribes
+FROM email_events WHERE canonical_id IS NOT NULL GROUP BY 1
+"""
+
+DISTINCT_COUNTS_SQL = """
+SELECT canonical_id, COUNT(DISTINCT order_id)::BIGINT AS orders, COUNT(DISTINCT item_name)::BIGINT AS items,
+  COUNT(DISTINCT item_category)::BIGINT AS categories, COUNT(DISTINCT coupon_used)::BIGINT AS coupons
+FROM order_events WHERE canonical_id IS NOT NULL GROUP BY 1
+"""
+
+SPEND_RATIOS_SQL = f"""
+WITH a AS (
+  SELECT canonical_id, SUM(unit_price::DECIMAL(38,6)) AS spend, COUNT(DISTINCT order_id) AS n_orders,
+         COUNT(DISTINCT item_name) AS n_items
+  FROM order_events WHERE canonical_id IS NOT NULL GROUP BY 1
+), m AS (SELECT *, (COALESCE(spend, 0) * 1000000)::HUGEINT AS spend_micro FROM a)
+SELECT canonical_id, COALESCE(ROUND(spend, 2), 0)::DOUBLE AS total_spend,
+  CASE WHEN n_orders = 0 OR spend IS NULL THEN 0.0
+       ELSE {_ratio2('spend_micro', '(n_orders * 1000000)')} END::DOUBLE AS avg_order_value,
+  CASE WHEN n_orders = 0 OR spend IS NULL THEN 0.0
+       ELSE {_ratio2('n_items', 'n_orders')} END::DOUBLE AS avg_order_size
+FROM m
+"""
+
+IDENTITY_SPINE_SQL = "SELECT DISTINCT canonical_id FROM profiles WHERE canonical_id IS NOT NULL"
+
+IDENTITY_ATTRIBUTES_SQL = "SELECT canonical_id, customer_tier, gender, age FROM profiles WHERE age BETWEEN 18 AND 100"
+
+SCORING_POPULATION_SQL = """
+SELECT DISTINCT canonical_id FROM order_events WHERE canonical_id IS NOT NULL AND time >= 1727740800
+"""
+
+MOST_FREQUENT_VALUE_SQL = """
+SELECT canonical_id, order_type AS top_order_type, n::BIGINT AS n_rows FROM (
+  SELECT canonical_id, order_type, COUNT(*) AS n,
+         ROW_NUMBER() OVER (PARTITION BY canonical_id ORDER BY COUNT(*) DESC, order_type IS NULL, order_type) AS rk
+  FROM order_events WHERE canonical_id IS NOT NULL GROUP BY 1, 2)
+WHERE rk = 1
+"""
+
+LATEST_VALUE_SQL = """
+WITH c AS (SELECT DISTINCT canonical_id FROM order_events WHERE canonical_id IS NOT NULL),
+q AS (
+  SELECT canonical_id, order_status,
+         ROW_NUMBER() OVER (PARTITION BY canonical_id
+                            ORDER BY time DESC, order_status IS NULL, order_status DESC) AS rk
+  FROM order_events
+  WHERE canonical_id IS NOT NULL AND order_type = 'Website' AND time IS NOT NULL)
+SELECT c.canonical_id, q.order_status AS latest_status
+FROM c LEFT JOIN q ON c.canonical_id = q.canonical_id AND q.rk = 1
+"""
+
+LATEST_VALUE_SET_SQL = f"""
+WITH b AS (SELECT canonical_id, time, {_n('path')} AS p FROM pageviews WHERE canonical_id IS NOT NULL),
+m AS (SELECT canonical_id, MAX(time) AS t FROM b GROUP BY 1),
+s AS (
+  SELECT b.canonical_id, string_agg(DISTINCT b.p, '_' ORDER BY b.p) AS latest_paths
+  FROM b JOIN m ON b.canonical_id = m.canonical_id AND b.time = m.t
+  WHERE b.p IS NOT NULL GROUP BY 1)
+SELECT m.canonical_id, s.latest_paths FROM m LEFT JOIN s ON m.canonical_id = s.canonical_id
+"""
+
+CATEGORY_ARRAYS_SQL = f"""
+SELECT canonical_id,
+  COALESCE(list_sort(list({_n('item_category')}) FILTER (WHERE item_category IS NOT NULL)), []::VARCHAR[])
+    AS categories
+FROM order_events WHERE canonical_id IS NOT NULL GROUP BY 1
+"""
+
+LABELLED_ROWS_SQL = """
+WITH o AS (
+  SELECT canonical_id, COALESCE(ROUND(SUM(unit_price::DECIMAL(38,6)), 2), 0)::DOUBLE AS total_spend
+  FROM order_events WHERE canonical_id IS NOT NULL GROUP BY 1)
+SELECT s.canonical_id, o.total_spend
+FROM (SELECT DISTINCT canonical_id FROM profiles WHERE canonical_id IS NOT NULL) s
+JOIN o ON s.canonical_id = o.canonical_id
+WHERE o.total_spend <> 0 AND NOT isnan(o.total_spend)
+"""
