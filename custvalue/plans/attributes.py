@@ -13,7 +13,7 @@ from custvalue.functions.columns import normalize
 from custvalue.operators import attributes as A
 from custvalue.operators.ranking import latest_value, latest_value_set, most_frequent_value
 from custvalue.sources.storage import new_location, read_snapshot, write_snapshot
-from custvalue.sources.tables import KEY, read_table, scan_source
+from custvalue.sources.tables import ACTIVITY_SHARE_COLUMNS, KEY, read_table, scan_source
 
 # End of the observation window used by the attribute jobs: 2025-01-01 00:00 UTC.
 DEFAULT_AS_OF = 1735689600
@@ -407,3 +407,52 @@ FROM (SELECT DISTINCT canonical_id FROM profiles WHERE canonical_id IS NOT NULL)
 JOIN o ON s.canonical_id = o.canonical_id
 WHERE o.total_spend <> 0 AND NOT isnan(o.total_spend)
 """
+
+CONDITIONAL_DISTINCT_COUNTS_SQL = """
+SELECT canonical_id,
+  COUNT(DISTINCT CASE WHEN order_type IN ('Website', 'Mobile App') THEN order_id END)::BIGINT AS online_orders,
+  COUNT(DISTINCT CASE WHEN order_type = 'In-Store' THEN order_id END)::BIGINT AS offline_orders,
+  COUNT(DISTINCT CASE WHEN order_status IN ('RETURN', 'CANCEL') THEN order_id END)::BIGINT AS canceled_orders
+FROM order_events WHERE canonical_id IS NOT NULL GROUP BY 1
+"""
+
+NORMALIZED_ORDER_LINES_SQL = f"""
+SELECT order_id, time AS line_time, {_n('item_name')} AS item_name, {_n('item_category')} AS item_category
+FROM order_events
+"""
+
+FILTERED_ORDER_SCAN_SQL = """
+SELECT canonical_id, time AS tstamp, order_id, order_status, order_type, coupon_used, item_name, item_category,
+       unit_price, ingest_time
+FROM order_events WHERE unit_price > 0 AND order_type = 'Website'
+"""
+
+FILLED_PAGEVIEW_FEATURES_SQL = f"""
+WITH s AS (SELECT DISTINCT canonical_id FROM profiles WHERE canonical_id IS NOT NULL),
+p AS ({PAGEVIEW_ATTRIBUTES_SQL})
+SELECT s.canonical_id,
+  COALESCE(p.days_since_last_pageview::DOUBLE, 0.0) AS days_since_last_pageview,
+  COALESCE(p.browsing_history_length::DOUBLE, 0.0) AS browsing_history_length,
+  COALESCE(p.total_pageviews::DOUBLE, 0.0) AS total_pageviews,
+  COALESCE(p.distinct_paths_visited::DOUBLE, 0.0) AS distinct_paths_visited
+FROM s LEFT JOIN p ON s.canonical_id = p.canonical_id
+"""
+
+ENRICHED_SPINE_SQL = f"""
+SELECT s.canonical_id, d.us_resident_flag, d.age, {', '.join(f'a.{c}' for c in ACTIVITY_SHARE_COLUMNS)}
+FROM (SELECT DISTINCT canonical_id FROM profiles WHERE canonical_id IS NOT NULL) s
+LEFT JOIN demographics d ON s.canonical_id = d.canonical_id
+LEFT JOIN activity_shares a ON s.canonical_id = a.canonical_id
+"""
+
+SCORING_FEATURES_SQL = f"""
+WITH pop AS ({SCORING_POPULATION_SQL}),
+r AS ({SPEND_RATIOS_SQL})
+SELECT pop.canonical_id,
+  COALESCE(r.total_spend, 0.0)::DOUBLE AS total_spend,
+  COALESCE(r.avg_order_value, 0.0)::DOUBLE AS avg_order_value,
+  COALESCE(a.email_activity_perc, 0.0)::DOUBLE AS email_activity_perc,
+  COALESCE(a.cpc_activity_perc, 0.0)::DOUBLE AS cpc_activity_perc
+FROM pop LEFT JOIN r ON pop.canonical_id = r.canonical_id
+LEFT JOIN activity_shares a ON pop.canonical_id = a.canonical_id
+"""
