@@ -108,3 +108,110 @@ def scaled_scoring_target(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clipped_spend(spark: SparkSession, tables_dir: str, ratio: float = 1.5) -> DataFrame:
     attrs = customer_attributes(spark, tables_dir).select(KEY, TARGET)
     return T.clip_outliers(attrs, TARGET, ratio)
+
+
+# ---------------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the target jobs return; tests compare the
+# Spark results with it. Rounding goes through DECIMAL so that it is half away from
+# zero on the decimal value, as the jobs do.
+# ---------------------------------------------------------------------------------
+
+def _r(x: str, places: int) -> str:
+    return f"ROUND(({x})::DECIMAL(38,10), {places})::DOUBLE"
+
+
+def _quartile(p: float) -> str:
+    return f"MAX(CASE WHEN rn = GREATEST(1, CEIL({p} * n)) THEN y END)"
+
+
+# scored: every spine customer with its target; labelled: usable targets; rnd and
+# splits: the seeded number (seed 31) and the 0.8 split; stats: training statistics.
+_TARGET_CTES = f"""
+scored AS (
+  SELECT s.canonical_id, o.total_spend
+  FROM (SELECT DISTINCT canonical_id FROM profiles WHERE canonical_id IS NOT NULL) s
+  LEFT JOIN (SELECT canonical_id, COALESCE(ROUND(SUM(unit_price::DECIMAL(38,6)), 2), 0)::DOUBLE AS total_spend
+             FROM order_events WHERE canonical_id IS NOT NULL GROUP BY 1) o
+  ON s.canonical_id = o.canonical_id
+), labelled AS (
+  SELECT * FROM scored WHERE total_spend IS NOT NULL AND NOT isnan(total_spend) AND total_spend <> 0
+), rnd AS (
+  SELECT *, ('0x' || substr(md5('31:' || canonical_id), 1, 8))::UBIGINT / 4294967296.0 AS rnd FROM labelled
+), splits AS (
+  SELECT canonical_id, total_spend, CASE WHEN rnd <= 0.8 THEN 'train' ELSE 'test' END AS split FROM rnd
+), ranked AS (
+  SELECT total_spend AS y, ROW_NUMBER() OVER (ORDER BY total_spend) AS rn, COUNT(*) OVER () AS n
+  FROM splits WHERE split = 'train'
+), stats AS (
+  SELECT MIN(y) AS min_val, MAX(y) AS max_val, {_r('AVG(y)', 3)} AS avg_val, {_r('STDDEV_SAMP(y)', 3)} AS stdev_val,
+         {_r(_quartile(0.25), 3)} AS q1, {_r(_quartile(0.5), 3)} AS median, {_r(_quartile(0.75), 3)} AS q3
+  FROM ranked
+)"""
+
+def _scaling(method: str, y: str) -> str:
+    """SQL text of one target scaling of ``y`` with the ``stats`` columns."""
+    return {
+        "minmax": f"CASE WHEN max_val = min_val THEN NULL ELSE {_r(f'({y} - min_val) / (max_val - min_val)', 5)} END",
+        "zscore": f"CASE WHEN stdev_val = 0 THEN NULL ELSE {_r(f'({y} - avg_val) / stdev_val', 5)} END",
+        "ln": f"CASE WHEN {y} > -1 THEN {_r(f'ln({y} + 1)', 5)} WHEN {y} < -1 THEN 0.0 END",
+        "robust": f"CASE WHEN q3 = q1 THEN NULL ELSE {_r(f'({y} - median) / (q3 - q1)', 5)} END",
+    }[method]
+
+
+def _scaled_split_sql(method: str) -> str:
+    return f"""WITH {_TARGET_CTES}
+SELECT canonical_id, split, total_spend, {_scaling(method, 'total_spend')} AS total_spend_{method}
+FROM splits, stats
+"""
+
+
+SCALED_TARGET_MINMAX_SQL = _scaled_split_sql("minmax")
+SCALED_TARGET_ZSCORE_SQL = _scaled_split_sql("zscore")
+SCALED_TARGET_LOG_SQL = _scaled_split_sql("ln")
+SCALED_TARGET_ROBUST_SQL = _scaled_split_sql("robust")
+
+SCALED_SCORING_TARGET_SQL = f"""WITH {_TARGET_CTES}
+SELECT canonical_id, total_spend,
+  {', '.join(f"{_scaling(m, 'total_spend')} AS total_spend_{m}" for m in ('minmax', 'zscore', 'ln', 'robust'))}
+FROM scored, stats
+"""
+
+SEEDED_SHUFFLE_SQL = f"WITH {_TARGET_CTES} SELECT canonical_id, total_spend, rnd FROM rnd"
+
+RANDOM_SPLIT_SQL = f"WITH {_TARGET_CTES} SELECT canonical_id, total_spend, split FROM splits"
+
+TARGET_STATS_SQL = f"WITH {_TARGET_CTES} SELECT min_val, max_val, avg_val, stdev_val, q1, median, q3 FROM stats"
+
+ATTACH_TARGET_STATS_SQL = f"""WITH {_TARGET_CTES}
+SELECT canonical_id, split, min_val AS total_spend_min, max_val AS total_spend_max, avg_val AS total_spend_avg,
+       stdev_val AS total_spend_stdev, q1 AS total_spend_q1, median AS total_spend_median, q3 AS total_spend_q3
+FROM splits, stats
+"""
+
+UNION_SPLITS_SQL = f"""WITH {_TARGET_CTES}
+SELECT canonical_id, split AS source, total_spend FROM splits
+UNION ALL
+SELECT canonical_id, 'score' AS source, total_spend FROM scored
+"""
+
+HOLDOUT_SPLIT_SQL = f"""WITH {_TARGET_CTES}
+SELECT canonical_id, 'train' AS split, total_spend FROM labelled
+UNION ALL
+SELECT s.canonical_id, 'test' AS split, s.total_spend FROM scored s
+WHERE s.canonical_id IN (SELECT canonical_id FROM validation_customers WHERE canonical_id IS NOT NULL)
+"""
+
+CLIPPED_SPEND_SQL = f"""WITH {_TARGET_CTES},
+ranked_all AS (
+  SELECT total_spend AS y, ROW_NUMBER() OVER (ORDER BY total_spend) AS rn, COUNT(*) OVER () AS n
+  FROM scored WHERE total_spend IS NOT NULL
+), bounds AS (
+  SELECT {_quartile(0.5)} - 1.5 * ({_quartile(0.75)} - {_quartile(0.25)}) AS lower_bound,
+         {_quartile(0.5)} + 1.5 * ({_quartile(0.75)} - {_quartile(0.25)}) AS upper_bound
+  FROM ranked_all
+)
+SELECT canonical_id,
+  CASE WHEN total_spend < lower_bound THEN lower_bound WHEN total_spend > upper_bound THEN upper_bound
+       ELSE total_spend END AS total_spend
+FROM scored, bounds
+"""
