@@ -170,7 +170,7 @@ def recent_buyer_scoring_features(spark: SparkSession, tables_dir: str, since: i
 # arithmetic so that the reference never suffers binary rounding.
 # ---------------------------------------------------------------------------------
 
-def _n(col: str) -> str:
+def normalized_sql(col: str) -> str:
     """SQL text of the normalisation of one column (trim Unicode space, lower-case,
     one '_' per code point outside a-z0-9)."""
     trimmed = f"regexp_replace({col}, '^[\\s\\pZ\\x0B\\x{{85}}]+|[\\s\\pZ\\x0B\\x{{85}}]+$', '', 'g')"
@@ -185,7 +185,7 @@ def _ratio2(num: str, den: str) -> str:
 ORDER_ATTRIBUTES_SQL = f"""
 WITH base AS (
   SELECT canonical_id, time AS tstamp, order_id, order_status, order_type, coupon_used,
-         {_n('item_name')} AS item, {_n('item_category')} AS category, unit_price
+         {normalized_sql('item_name')} AS item, {normalized_sql('item_category')} AS category, unit_price
   FROM order_events WHERE canonical_id IS NOT NULL
 ), aggs AS (
   SELECT canonical_id,
@@ -236,7 +236,7 @@ LEFT JOIN lastc ON m.canonical_id = lastc.canonical_id
 
 PAGEVIEW_ATTRIBUTES_SQL = f"""
 WITH base AS (
-  SELECT canonical_id, time AS tstamp, {_n('path')} AS page FROM pageviews WHERE canonical_id IS NOT NULL
+  SELECT canonical_id, time AS tstamp, {normalized_sql('path')} AS page FROM pageviews WHERE canonical_id IS NOT NULL
 ), aggs AS (
   SELECT canonical_id, MAX(tstamp) AS last_t, MIN(tstamp) AS first_t, COUNT(*) AS total_pageviews,
          COUNT(DISTINCT page) AS distinct_paths_visited
@@ -267,8 +267,8 @@ LEFT JOIN lastp ON a.canonical_id = lastp.canonical_id
 
 EMAIL_ATTRIBUTES_SQL = f"""
 WITH base AS (
-  SELECT canonical_id, time AS tstamp, event_type, {_n('email_name')} AS mail,
-         COALESCE({_n('campaign_name')}, {_n('email_name')}) AS campaign
+  SELECT canonical_id, time AS tstamp, event_type, {normalized_sql('email_name')} AS mail,
+         COALESCE({normalized_sql('campaign_name')}, {normalized_sql('email_name')}) AS campaign
   FROM email_events WHERE canonical_id IS NOT NULL
 ), aggs AS (
   SELECT canonical_id,
@@ -382,7 +382,7 @@ FROM c LEFT JOIN q ON c.canonical_id = q.canonical_id AND q.rk = 1
 """
 
 LATEST_VALUE_SET_SQL = f"""
-WITH b AS (SELECT canonical_id, time, {_n('path')} AS p FROM pageviews WHERE canonical_id IS NOT NULL),
+WITH b AS (SELECT canonical_id, time, {normalized_sql('path')} AS p FROM pageviews WHERE canonical_id IS NOT NULL),
 m AS (SELECT canonical_id, MAX(time) AS t FROM b GROUP BY 1),
 s AS (
   SELECT b.canonical_id, string_agg(DISTINCT b.p, '_' ORDER BY b.p) AS latest_paths
@@ -393,7 +393,7 @@ SELECT m.canonical_id, s.latest_paths FROM m LEFT JOIN s ON m.canonical_id = s.c
 
 CATEGORY_ARRAYS_SQL = f"""
 SELECT canonical_id,
-  COALESCE(list_sort(list({_n('item_category')}) FILTER (WHERE item_category IS NOT NULL)), []::VARCHAR[])
+  COALESCE(list_sort(list({normalized_sql('item_category')}) FILTER (WHERE item_category IS NOT NULL)), []::VARCHAR[])
     AS categories
 FROM order_events WHERE canonical_id IS NOT NULL GROUP BY 1
 """
@@ -417,7 +417,7 @@ FROM order_events WHERE canonical_id IS NOT NULL GROUP BY 1
 """
 
 NORMALIZED_ORDER_LINES_SQL = f"""
-SELECT order_id, time AS line_time, {_n('item_name')} AS item_name, {_n('item_category')} AS item_category
+SELECT order_id, time AS line_time, {normalized_sql('item_name')} AS item_name, {normalized_sql('item_category')} AS item_category
 FROM order_events
 """
 

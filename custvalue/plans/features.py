@@ -11,8 +11,15 @@ from custvalue.operators import features as FE
 from custvalue.operators import splits as S
 from custvalue.operators import targets as T
 from custvalue.operators.ranking import top_categories, top_elements
-from custvalue.plans.attributes import customer_attributes, order_attributes, source
-from custvalue.plans.targets import TARGET, split_base
+from custvalue.plans.attributes import (
+    CUSTOMER_ATTRIBUTES_SQL,
+    ORDER_ATTRIBUTES_SQL,
+    customer_attributes,
+    normalized_sql,
+    order_attributes,
+    source,
+)
+from custvalue.plans.targets import TARGET, TARGET_CTES_SQL, split_base
 from custvalue.sources.storage import materialize, new_location, write_snapshot, read_snapshot
 from custvalue.sources.tables import KEY
 
@@ -185,3 +192,120 @@ def feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     the training rows."""
     tables, _ = prepare_features(spark, tables_dir)
     return tables.where(F.col("split") == "score").drop("split")
+
+
+# ---------------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the feature jobs return; tests compare the
+# Spark results with it.
+# ---------------------------------------------------------------------------------
+
+def _sql_round(x: str, places: int) -> str:
+    return f"ROUND(({x})::DECIMAL(38,10), {places})::DOUBLE"
+
+
+NUMERIC_FEATURES = [c for c in A.ATTRIBUTE_COLUMNS if c != TARGET and c not in CATEGORICAL and EXCLUDE not in c]
+
+# attrs: the attribute table; train_attrs: its rows of training customers.
+_FEATURE_CTES = f"""{TARGET_CTES_SQL},
+attrs AS ({CUSTOMER_ATTRIBUTES_SQL}),
+train_attrs AS (
+  SELECT a.* FROM attrs a JOIN splits s ON a.canonical_id = s.canonical_id WHERE s.split = 'train'
+)"""
+
+LOG_ORDER_FEATURES_SQL = f"""WITH o AS ({ORDER_ATTRIBUTES_SQL})
+SELECT canonical_id,
+  {', '.join(f'CASE WHEN {c} > -1 THEN ln({c} + 1) END::DOUBLE AS {c}'
+             for c in ('total_orders', 'distinct_items_ordered', 'avg_order_value'))}
+FROM o
+"""
+
+RESCALED_ORDER_ATTRIBUTES_SQL = f"""WITH o AS ({ORDER_ATTRIBUTES_SQL}),
+r AS (SELECT MIN(total_orders) AS mn1, MAX(total_orders) AS mx1,
+             MIN(avg_order_value) AS mn2, MAX(avg_order_value) AS mx2 FROM o)
+SELECT canonical_id,
+  CASE WHEN mx1 = mn1 THEN 0.5 ELSE (total_orders - mn1)::DOUBLE / (mx1 - mn1) END AS total_orders,
+  CASE WHEN mx2 = mn2 THEN 0.5 ELSE (avg_order_value - mn2)::DOUBLE / (mx2 - mn2) END AS avg_order_value,
+  most_ordered_category
+FROM o, r
+"""
+
+LONG_FEATURE_VECTORS_SQL = f"""WITH attrs AS ({CUSTOMER_ATTRIBUTES_SQL})
+SELECT canonical_id, '0' AS feature, 1.0::DOUBLE AS value FROM attrs
+{''.join(f'''UNION ALL
+SELECT canonical_id, '{c}', {c}::DOUBLE FROM attrs WHERE {c} IS NOT NULL AND {c} <> 0
+''' for c in VECTOR_FEATURES)}"""
+
+NUMERIC_SCREEN_SQL = f"""WITH {_FEATURE_CTES},
+ranges AS (
+  {' UNION ALL '.join(f"SELECT '{c}' AS column_name, MIN({c})::DOUBLE AS min_val, MAX({c})::DOUBLE AS max_val "
+                      f"FROM train_attrs" for c in NUMERIC_FEATURES)}
+)
+SELECT column_name, min_val, max_val, COALESCE(min_val < max_val, false) AS kept FROM ranges
+"""
+
+CATEGORICAL_SCREEN_SQL = f"""WITH {_FEATURE_CTES},
+counts AS (
+  {' UNION ALL '.join(f"SELECT '{c}' AS column_name, COUNT(DISTINCT {c})::BIGINT AS distinct_values "
+                      f"FROM train_attrs" for c in CATEGORICAL)}
+)
+SELECT column_name, distinct_values, distinct_values > 1 AS kept FROM counts
+"""
+
+_TOP_CATEGORY_CTES = f"""{_FEATURE_CTES},
+freq AS (
+  {' UNION ALL '.join(f"SELECT '{c}' AS column_name, {c} AS value, COUNT(*) AS cnt FROM train_attrs GROUP BY {c}"
+                      for c in CATEGORICAL)}
+), top AS (
+  SELECT column_name, ROW_NUMBER() OVER (PARTITION BY column_name
+                                         ORDER BY cnt DESC, value IS NULL, value) AS rank, value, cnt
+  FROM freq
+)"""
+
+CATEGORY_VOCABULARIES_SQL = f"""WITH {_TOP_CATEGORY_CTES}
+SELECT column_name, rank::INTEGER AS rank, value, cnt::BIGINT AS cnt FROM top WHERE rank <= {TOP_K}
+"""
+
+ONE_HOT_MOST_ORDERED_CATEGORY_SQL = f"""WITH {_TOP_CATEGORY_CTES},
+vocab AS (
+  SELECT value FROM top WHERE column_name = 'most_ordered_category' AND rank <= {TOP_K} AND value IS NOT NULL
+)
+SELECT a.canonical_id,
+  regexp_replace(lower('most_ordered_category_' || v.value), '[\\s\\-]', '_', 'g') AS feature,
+  CASE WHEN a.most_ordered_category = v.value THEN 1.0 ELSE 0.0 END::DOUBLE AS indicator
+FROM attrs a, vocab v
+"""
+
+_ELEMENT_CTES = f"""{TARGET_CTES_SQL},
+lines AS (
+  SELECT canonical_id, {normalized_sql('item_category')} AS element FROM order_events
+  WHERE canonical_id IS NOT NULL AND item_category IS NOT NULL
+), elements AS (
+  SELECT element, COUNT(*) AS cnt FROM lines
+  WHERE canonical_id IN (SELECT canonical_id FROM splits WHERE split = 'train') GROUP BY 1
+), top AS (
+  SELECT ROW_NUMBER() OVER (ORDER BY cnt DESC, element) AS rank, element, cnt FROM elements
+)"""
+
+CATEGORY_ARRAY_VOCABULARY_SQL = f"""WITH {_ELEMENT_CTES}
+SELECT rank::INTEGER AS rank, element, cnt::BIGINT AS cnt FROM top WHERE rank <= {TOP_K}
+"""
+
+MULTI_HOT_CATEGORIES_SQL = f"""WITH {_ELEMENT_CTES},
+customers AS (SELECT DISTINCT canonical_id FROM order_events WHERE canonical_id IS NOT NULL),
+held AS (SELECT DISTINCT canonical_id, element FROM lines)
+SELECT c.canonical_id, 'categories_' || t.element AS feature,
+  CASE WHEN h.canonical_id IS NULL THEN 0.0 ELSE 1.0 END::DOUBLE AS indicator
+FROM customers c CROSS JOIN (SELECT element FROM top WHERE rank <= {TOP_K}) t
+LEFT JOIN held h ON h.canonical_id = c.canonical_id AND h.element = t.element
+"""
+
+_MINMAX_COLUMNS = ["total_orders", "days_since_last_order", "total_pageviews"]
+
+MINMAX_SCALED_FEATURES_SQL = f"""WITH {_FEATURE_CTES},
+r AS (SELECT {', '.join(f'MIN({c})::DOUBLE AS mn_{c}, MAX({c})::DOUBLE AS mx_{c}' for c in _MINMAX_COLUMNS)}
+      FROM train_attrs)
+SELECT s.canonical_id, s.split,
+  {', '.join(f'CASE WHEN mx_{c} = mn_{c} THEN NULL ELSE '
+             f'{_sql_round(f"(a.{c} - mn_{c}) / (mx_{c} - mn_{c})", 3)} END AS {c}' for c in _MINMAX_COLUMNS)}
+FROM splits s JOIN attrs a ON s.canonical_id = a.canonical_id, r
+"""

@@ -126,7 +126,7 @@ def _quartile(p: float) -> str:
 
 # scored: every spine customer with its target; labelled: usable targets; rnd and
 # splits: the seeded number (seed 31) and the 0.8 split; stats: training statistics.
-_TARGET_CTES = f"""
+TARGET_CTES_SQL = f"""
 scored AS (
   SELECT s.canonical_id, o.total_spend
   FROM (SELECT DISTINCT canonical_id FROM profiles WHERE canonical_id IS NOT NULL) s
@@ -159,7 +159,7 @@ def _scaling(method: str, y: str) -> str:
 
 
 def _scaled_split_sql(method: str) -> str:
-    return f"""WITH {_TARGET_CTES}
+    return f"""WITH {TARGET_CTES_SQL}
 SELECT canonical_id, split, total_spend, {_scaling(method, 'total_spend')} AS total_spend_{method}
 FROM splits, stats
 """
@@ -170,38 +170,38 @@ SCALED_TARGET_ZSCORE_SQL = _scaled_split_sql("zscore")
 SCALED_TARGET_LOG_SQL = _scaled_split_sql("ln")
 SCALED_TARGET_ROBUST_SQL = _scaled_split_sql("robust")
 
-SCALED_SCORING_TARGET_SQL = f"""WITH {_TARGET_CTES}
+SCALED_SCORING_TARGET_SQL = f"""WITH {TARGET_CTES_SQL}
 SELECT canonical_id, total_spend,
   {', '.join(f"{_scaling(m, 'total_spend')} AS total_spend_{m}" for m in ('minmax', 'zscore', 'ln', 'robust'))}
 FROM scored, stats
 """
 
-SEEDED_SHUFFLE_SQL = f"WITH {_TARGET_CTES} SELECT canonical_id, total_spend, rnd FROM rnd"
+SEEDED_SHUFFLE_SQL = f"WITH {TARGET_CTES_SQL} SELECT canonical_id, total_spend, rnd FROM rnd"
 
-RANDOM_SPLIT_SQL = f"WITH {_TARGET_CTES} SELECT canonical_id, total_spend, split FROM splits"
+RANDOM_SPLIT_SQL = f"WITH {TARGET_CTES_SQL} SELECT canonical_id, total_spend, split FROM splits"
 
-TARGET_STATS_SQL = f"WITH {_TARGET_CTES} SELECT min_val, max_val, avg_val, stdev_val, q1, median, q3 FROM stats"
+TARGET_STATS_SQL = f"WITH {TARGET_CTES_SQL} SELECT min_val, max_val, avg_val, stdev_val, q1, median, q3 FROM stats"
 
-ATTACH_TARGET_STATS_SQL = f"""WITH {_TARGET_CTES}
+ATTACH_TARGET_STATS_SQL = f"""WITH {TARGET_CTES_SQL}
 SELECT canonical_id, split, min_val AS total_spend_min, max_val AS total_spend_max, avg_val AS total_spend_avg,
        stdev_val AS total_spend_stdev, q1 AS total_spend_q1, median AS total_spend_median, q3 AS total_spend_q3
 FROM splits, stats
 """
 
-UNION_SPLITS_SQL = f"""WITH {_TARGET_CTES}
+UNION_SPLITS_SQL = f"""WITH {TARGET_CTES_SQL}
 SELECT canonical_id, split AS source, total_spend FROM splits
 UNION ALL
 SELECT canonical_id, 'score' AS source, total_spend FROM scored
 """
 
-HOLDOUT_SPLIT_SQL = f"""WITH {_TARGET_CTES}
+HOLDOUT_SPLIT_SQL = f"""WITH {TARGET_CTES_SQL}
 SELECT canonical_id, 'train' AS split, total_spend FROM labelled
 UNION ALL
 SELECT s.canonical_id, 'test' AS split, s.total_spend FROM scored s
 WHERE s.canonical_id IN (SELECT canonical_id FROM validation_customers WHERE canonical_id IS NOT NULL)
 """
 
-CLIPPED_SPEND_SQL = f"""WITH {_TARGET_CTES},
+CLIPPED_SPEND_SQL = f"""WITH {TARGET_CTES_SQL},
 ranked_all AS (
   SELECT total_spend AS y, ROW_NUMBER() OVER (ORDER BY total_spend) AS rn, COUNT(*) OVER () AS n
   FROM scored WHERE total_spend IS NOT NULL
