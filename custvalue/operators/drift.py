@@ -28,12 +28,12 @@ def attributes_as_of_cutoffs(orders: DataFrame, cutoffs: dict[int, int], key: st
     count by event time.
     """
     sessions = sorted(cutoffs)
-    tag = F.filter(F.array(*[F.when(F.col("tstamp") < F.lit(cutoffs[s]), F.lit(s).cast("long")) for s in sessions]),
-                   lambda x: x.isNotNull())
+    tag = F.array(*[F.when(F.col("tstamp") < F.lit(cutoffs[s]), F.lit(s).cast("long")) for s in sessions])
     cut_map = F.create_map(*[x for s in sessions for x in (F.lit(s), F.lit(cutoffs[s]))])
     rows = (orders.where(F.col(key).isNotNull() & F.col("tstamp").isNotNull())
             .select(F.explode(tag).alias("session_id"), key, "tstamp", "order_id", "unit_price",
-                    normalize("item_name").alias("item")))
+                    normalize("item_name").alias("item"))
+            .where(F.col("session_id").isNotNull()))
     agg = rows.groupBy("session_id", key).agg(
         F.sum(F.col("unit_price").cast(MONEY)).alias("_spend"),
         F.count_distinct("order_id").alias("total_orders"),

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custvalue.operators import drift as D
-from custvalue.plans.attributes import source
+from custvalue.plans.attributes import CUSTOMER_ATTRIBUTES_SQL, normalized_sql, source
 from custvalue.plans.models import MODEL_FEATURES
-from custvalue.plans.targets import TARGET
+from custvalue.plans.targets import TARGET, TARGET_CTES_SQL
 from custvalue.sources.storage import append_history, new_location, read_history
 from custvalue.sources.tables import KEY
 
@@ -79,3 +79,65 @@ def prediction_drift(stats: DataFrame, spread_as_variance: bool = False) -> Data
     drift = D.kl_drift(paired, "mean", "mean_lag", "stdev", "stdev_lag", spread_as_variance)
     return drift.select("session_id", "dataset", "predicted_value", "mean", "mean_lag", "stdev", "stdev_lag",
                         "kld_drift_coeff")
+
+
+# ---------------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the monitoring jobs return; tests compare the
+# Spark results with it.
+# ---------------------------------------------------------------------------------
+
+def _sql_round(x: str, places: int) -> str:
+    return f"ROUND(({x})::DECIMAL(38,10), {places})::DOUBLE"
+
+
+ATTRIBUTES_AS_OF_CUTOFFS_SQL = f"""
+WITH cut(session_id, cutoff) AS (VALUES {', '.join(f'({s}, {c})' for s, c in sorted(DEFAULT_CUTOFFS.items()))}),
+seen AS (
+  SELECT c.session_id, c.cutoff, o.canonical_id, o.time, o.order_id, o.unit_price,
+         {normalized_sql('o.item_name')} AS item
+  FROM order_events o JOIN cut c ON o.time < c.cutoff
+  WHERE o.canonical_id IS NOT NULL AND o.time IS NOT NULL
+)
+SELECT session_id::BIGINT AS session_id, canonical_id,
+  COALESCE(ROUND(SUM(unit_price::DECIMAL(38,6)), 2), 0)::DOUBLE AS total_spend,
+  COUNT(DISTINCT order_id)::BIGINT AS total_orders,
+  COUNT(DISTINCT item)::BIGINT AS distinct_items_ordered,
+  ((MAX(cutoff) - MAX(time)) // 86400)::BIGINT AS days_since_last_order
+FROM seen GROUP BY session_id, canonical_id
+"""
+
+LATEST_ATTRIBUTE_RUN_SQL = f"""
+WITH runs AS ({ATTRIBUTES_AS_OF_CUTOFFS_SQL})
+SELECT * FROM runs WHERE session_id = (SELECT MAX(session_id) FROM runs)
+"""
+
+PAIRED_FEATURE_STATS_SQL = f"""
+WITH runs AS ({ATTRIBUTES_AS_OF_CUTOFFS_SQL}),
+stats AS (
+  {' UNION ALL '.join(f"SELECT session_id, '{c}' AS column_name, {_sql_round(f'AVG({c})', 3)} AS avg_val, "
+                      f"{_sql_round(f'STDDEV_SAMP({c})', 3)} AS stdev_val FROM runs GROUP BY session_id"
+                      for c in DRIFT_FEATURES)}
+)
+SELECT session_id, column_name, avg_val,
+  LAG(avg_val) OVER (PARTITION BY column_name ORDER BY session_id) AS mean_lag, stdev_val,
+  LAG(stdev_val) OVER (PARTITION BY column_name ORDER BY session_id) AS stdev_lag
+FROM stats
+"""
+
+_KLD = ("CASE WHEN stdev_val = 0 OR stdev_lag = 0 THEN NULL ELSE "
+        + _sql_round("ln(stdev_lag / stdev_val) + (stdev_val * stdev_val + (avg_val - mean_lag) * (avg_val - mean_lag))"
+                     " / (2 * stdev_lag * stdev_lag) - 0.5", 4) + " END")
+
+FEATURE_DRIFT_SQL = f"""
+WITH paired AS ({PAIRED_FEATURE_STATS_SQL})
+SELECT *, {_KLD} AS kld_drift_coeff FROM paired
+WHERE avg_val IS NOT NULL AND mean_lag IS NOT NULL AND stdev_val IS NOT NULL AND stdev_lag IS NOT NULL
+"""
+
+LABELLED_FEATURE_STATS_SQL = f"""
+WITH {TARGET_CTES_SQL},
+attrs AS ({CUSTOMER_ATTRIBUTES_SQL}),
+rows AS (SELECT a.* FROM splits s JOIN attrs a ON s.canonical_id = a.canonical_id)
+{' UNION ALL '.join(f"SELECT 1::BIGINT AS session_id, '{c}' AS column_name, {_sql_round(f'AVG({c})', 3)} AS avg_val, "
+                    f"{_sql_round(f'STDDEV_SAMP({c})', 3)} AS stdev_val FROM rows" for c in MODEL_FEATURES)}
+"""
