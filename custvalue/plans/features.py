@@ -309,3 +309,28 @@ SELECT s.canonical_id, s.split,
              f'{_sql_round(f"(a.{c} - mn_{c}) / (mx_{c} - mn_{c})", 3)} END AS {c}' for c in _MINMAX_COLUMNS)}
 FROM splits s JOIN attrs a ON s.canonical_id = a.canonical_id, r
 """
+
+ALIGNED_ATTRIBUTES_SQL = f"""WITH attrs AS ({CUSTOMER_ATTRIBUTES_SQL})
+SELECT canonical_id, total_orders, days_since_last_order, total_pageviews, total_spend FROM attrs
+"""
+
+# The attribute table's columns and DuckDB types, from its reference SQL.
+_ATTRIBUTE_COLUMNS_SQL = f"SELECT column_name, column_type FROM (DESCRIBE {CUSTOMER_ATTRIBUTES_SQL})"
+
+FEATURES_BY_TYPE_SQL = f"""
+SELECT column_name,
+  CASE WHEN column_type = 'VARCHAR' THEN 'categorical' WHEN column_type LIKE '%[]' THEN 'array'
+       ELSE 'numeric' END AS kind
+FROM ({_ATTRIBUTE_COLUMNS_SQL})
+WHERE column_name NOT IN ('canonical_id', 'total_spend', 'time', 'shuf', 'rnd')
+  AND NOT regexp_matches(column_name, 'campaign')
+"""
+
+FEATURES_BY_PATTERN_SQL = f"""
+SELECT column_name,
+  CASE WHEN regexp_matches(column_name, '_category$|_path$') THEN 'categorical' ELSE 'quantitative' END AS kind
+FROM ({_ATTRIBUTE_COLUMNS_SQL})
+WHERE column_name NOT IN ('canonical_id', 'time')
+  AND (regexp_matches(column_name, '_category$|_path$')
+       OR NOT regexp_matches(column_name, 'campaign|_category$|_path$|^total_spend$'))
+"""
