@@ -55,18 +55,18 @@ def value_summaries(freq: DataFrame, key: str, prefix: str, latest_set: bool = T
     * ``<prefix>_latest_set``: distinct non-NULL values seen at the key's newest time,
       sorted and joined with ``sep`` (NULL when none).
     """
-    if latest_set:
-        # Partitioned by customer over the already reduced (key, value) rows; the
-        # window buffer spills, and only values at the newest time are collected.
-        freq = freq.withColumn("_t_last", F.max("tmax").over(Window.partitionBy(key)))
     best = F.min(mode_struct())
     aggs = [best.alias("_best")]
     if distinct:
         aggs.append(F.count("value").alias(f"{prefix}_distinct"))
-    if latest_set:
-        at_last = F.collect_list(F.when(F.col("tmax") == F.col("_t_last"), F.col("value")))
-        aggs.append(at_last.alias("_at_last"))
     out = freq.groupBy(key).agg(*aggs)
+    if latest_set:
+        # Values are first grouped by (key, time), which spreads a customer with many
+        # distinct values over its distinct times; then the newest time's list wins
+        # in a partial aggregate, so no task ever holds all values of one customer.
+        at_time = freq.groupBy(key, "tmax").agg(F.collect_list("value").alias("_values"))
+        at_last = at_time.groupBy(key).agg(F.max_by("_values", "tmax").alias("_at_last"))
+        out = out.join(at_last, key, "left")
     cols = [F.col(key), F.col("_best.value").alias(f"{prefix}_mode"), (-F.col("_best.neg_n")).alias(f"{prefix}_mode_n")]
     if distinct:
         cols.append(F.col(f"{prefix}_distinct"))
