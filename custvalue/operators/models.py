@@ -29,9 +29,10 @@ from custvalue.functions.columns import seeded_uniform
 from custvalue.operators.features import INTERCEPT_FEATURE
 
 # Boosting presets named after the single-machine boosters they stand in for:
-# rounds, learning rate and tree depth.
+# rounds, learning rate and tree depth, and each booster's default smallest leaf
+# (20 rows for lgb; one row, the squared-loss weight of 1, for xgb and cb).
 BOOSTING_PRESETS = {
-    "lgb": {"maxIter": 100, "stepSize": 0.1, "maxDepth": 5},
+    "lgb": {"maxIter": 100, "stepSize": 0.1, "maxDepth": 5, "minInstancesPerNode": 20},
     "xgb": {"maxIter": 100, "stepSize": 0.3, "maxDepth": 6},
     "cb": {"maxIter": 1000, "stepSize": 0.03, "maxDepth": 6},
 }
