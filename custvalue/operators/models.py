@@ -199,7 +199,7 @@ def average_weights(shard_weights: DataFrame) -> DataFrame:
 
 def score_linear(vectors: DataFrame, weights: DataFrame, key: str, features_col: str = "features",
                  intercept: str = INTERCEPT_FEATURE, inline_limit: int = 1000,
-                 broadcast_limit: int = 2_000_000, salts: int = 64, keep: list[str] = ()) -> DataFrame:
+                 broadcast_limit: int = 200_000, salts: int = 64, keep: list[str] = ()) -> DataFrame:
     """``key, [keep], predicted_target``: the intercept weight plus the sum of weight x
     value over each row's feature map. Unknown features add nothing; every row keeps
     its place (an empty map scores the intercept). ``(key, *keep)`` identifies a row."""
