@@ -20,7 +20,7 @@ _U64 = np.uint64
 _rng = np.random.default_rng(20240229)
 _TABLE = _rng.integers(1, 2**63, 256, dtype=np.uint64) * _U64(2) + _U64(1)
 _SPAN = 4096
-_POWERS = np.cumprod(np.full(_SPAN, 0x9E3779B97F4A7C15, np.uint64))
+POWERS = np.cumprod(np.full(_SPAN, 0x9E3779B97F4A7C15, np.uint64))
 
 #: Space, tab, line feed, vertical tab, form feed and carriage return separate words.
 WHITE = np.zeros(256, bool)
@@ -89,7 +89,7 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     place = np.arange(int(sizes.sum()))
     within = place - np.repeat(firsts, sizes)
     inside = data[within + np.repeat(starts, sizes)]
-    total = np.add.reduceat(_TABLE[inside] * _POWERS[within % _SPAN], firsts)
+    total = np.add.reduceat(_TABLE[inside] * POWERS[within & (_SPAN - 1)], firsts)
     return mix(total + sizes.astype(np.uint64))
 
 
