@@ -117,7 +117,7 @@ def solve(counts: np.ndarray, capacity: int = CAPACITY) -> list[tuple[dict[int,
             whole = min(int(times + 1e-9), *(int(left[k] // n) for k, n in filling.items()))
             if whole:
                 use(filling, whole)
-        if left.sum() > 0.98 * before:
+        if left.sum() > 0.8 * before:
             break
     while left.any():
         # the longest piece goes first, with the filling that leaves the least room beside it
