@@ -10,9 +10,11 @@ bands with enough of them are kept, and a banded alignment verifies each.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -163,25 +165,28 @@ class ItemIndex:
         return out
 
 
+def _indexes(benchmark: DataFrame) -> Iterator[Broadcast]:
+    """Indexes of parts of the benchmark with about ``ITEMS_AT_ONCE`` characters each, so
+    that what tasks hold of it is bounded."""
+    items = benchmark.where(F.length("text") >= Q).select(F.coalesce(F.col("item_id").cast("long"), F.lit(-1)).alias("item_id"), "text").distinct()
+    total = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    parts = 1 + int(total) // ITEMS_AT_ONCE
+    for part in range(parts):
+        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).collect()
+        yield benchmark.sparkSession.sparkContext.broadcast(ItemIndex(sorted((r["item_id"], r["text"]) for r in rows)))
+
+
 def benchmark_matches(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``(doc_id, item_id, score, start, end)`` for every document and benchmark item that
     share a passage; ``start`` and ``end`` count the document's characters.
 
     A passage is ``WINDOW`` characters of an item (a shorter item as a whole) with at most
     ``EDITS`` edits; A-Z count as lower case. Items of fewer than ``Q`` characters and
-    NULL texts match nothing. The benchmark is searched in parts of ``ITEMS_AT_ONCE``
-    characters, so what tasks hold of it is bounded.
+    NULL texts match nothing; an item without an id is number -1.
     """
-    items = benchmark.where(F.length("text") >= Q).select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()
-    total = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    parts = 1 + int(total) // ITEMS_AT_ONCE
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    spark: SparkSession = documents.sparkSession
-
-    def search(part: int) -> DataFrame:
-        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).collect()
-        index = spark.sparkContext.broadcast(ItemIndex(sorted((r["item_id"] if r["item_id"] is not None else -1, r["text"]) for r in rows)))
 
+    def search(index: Broadcast) -> DataFrame:
         def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 ids, out = batch.column("doc_id"), []
@@ -196,10 +201,23 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         return documents.mapInArrow(found, "doc_id long, item_id long, score long, start long, end long")
 
-    out = search(0)
-    for part in range(1, parts):
-        out = out.union(search(part))
-    return out
+    return reduce(DataFrame.union, map(search, _indexes(benchmark)))
+
+
+def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``documents``, with all their columns, without those that hold a benchmark passage."""
+
+    def search(left: DataFrame, index: Broadcast) -> DataFrame:
+        def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                keep = np.ones(len(batch), bool)
+                for first, data, bounds in tb.slices(batch.column("text")):
+                    keep[[first + text for text, _ in index.value.matches(data, bounds)]] = False
+                yield batch.filter(pa.array(keep))
+
+        return left.mapInArrow(clean, left.schema)
+
+    return reduce(search, _indexes(benchmark), documents)
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

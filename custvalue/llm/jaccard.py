@@ -125,23 +125,6 @@ def _prefix_rows(documents: DataFrame, cells: np.ndarray, percent: int) -> DataF
     return documents.mapInArrow(prefixes, "shingle long, doc_id long, size_place long")
 
 
-def _met_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by shingle, those whose shingle another row has too."""
-    held = None
-    for batch in batches:
-        batch = pa.Table.from_batches(([held] if held is not None else []) + [batch]).combine_chunks().to_batches()[0]
-        shingle = batch.column("shingle").to_numpy()
-        same = shingle[1:] == shingle[:-1]
-        keep = np.concatenate([[False], same]) | np.concatenate([same, [False]])
-        # the last row waits for the next batch, and takes a row of its run along
-        last = max(len(batch) - 2, 0) if len(batch) > 1 and same[-1] else len(batch) - 1
-        held = batch.slice(last)
-        if last:
-            yield batch.slice(0, last).filter(pa.array(keep[:last]))
-    if held is not None and len(held) > 1:
-        yield held
-
-
 def _may_link(percent: int) -> str:
     """Length filter and positional filter for rows of two documents that share a shingle
     (``n, place`` and ``n2, place2``): enough shingles must remain from there on."""
@@ -228,7 +211,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
     classes, cells = shingle_classes(documents)
     heads = classes.where("doc_id = class_id and n_shingles > 0").select("doc_id")
     met = (_prefix_rows(documents, cells, percent).repartition("shingle").sortWithinPartitions("shingle")
-           .mapInArrow(_met_again, "shingle long, doc_id long, size_place long"))
+           .mapInArrow(tb.repeated("shingle"), "shingle long, doc_id long, size_place long"))
     rows = materialize(met.join(heads, "doc_id", "left_semi").select(
         "shingle", "doc_id", F.shiftright("size_place", 32).cast("int").alias("n"),
         F.col("size_place").bitwiseAND(2**32 - 1).cast("int").alias("place")), "shared-shingles")

@@ -231,6 +231,22 @@ def _joined(spans: list[tuple[int, int, int]]) -> str:
     return ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in spans)
 
 
+def _all_spans(batch: pa.RecordBatch, network: CharNetwork | None) -> tuple[list[list[tuple[int, int, int]]], list[list[tuple[int, int, int]]]]:
+    """The fixed patterns' findings of each row, and all findings."""
+    base_of, extra, windows, where = [], [[] for _ in range(len(batch))], [], []
+    for row, text, base, others in _found(batch):
+        base_of.append(base)
+        if network is not None:
+            for a, b in others:
+                windows.append(window(text, a, b))
+                where.append((row, a, b))
+    if windows:
+        for (row, a, b), p in zip(where, network.probability(np.stack(windows)), strict=True):
+            if p >= network.threshold:
+                extra[row].append((a, 3, b))
+    return base_of, [sorted(b + e) for b, e in zip(base_of, extra, strict=True)]
+
+
 def find_secrets(documents: DataFrame, network: CharNetwork | None) -> DataFrame:
     """One row for each document with the number of findings of each fixed pattern, a
     digest of those findings and all findings as ``kind:start:end`` (characters, end
@@ -238,28 +254,49 @@ def find_secrets(documents: DataFrame, network: CharNetwork | None) -> DataFrame
 
     def scan(batches):
         for batch in batches:
-            base_of, extra, windows, where = [], [[] for _ in range(len(batch))], [], []
-            for row, text, base, others in _found(batch):
-                base_of.append(base)
-                if network is not None:
-                    for a, b in others:
-                        windows.append(window(text, a, b))
-                        where.append((row, a, b))
-            if windows:
-                for (row, a, b), p in zip(where, network.probability(np.stack(windows)), strict=True):
-                    if p >= network.threshold:
-                        extra[row].append((a, 3, b))
+            base_of, spans = _all_spans(batch, network)
             n = [[sum(k == kind for _, k, _ in base) for base in base_of] for kind in range(3)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *(pa.array(x, pa.int64()) for x in n),
                  pa.array([hashlib.sha256(_joined(b).encode()).hexdigest() for b in base_of], pa.string()),
-                 pa.array([_joined(sorted(b + e)) for b, e in zip(base_of, extra, strict=True)], pa.string())],
+                 pa.array([_joined(b) for b in spans], pa.string())],
                 names=["doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans"])
 
-    return documents.mapInArrow(scan, "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string")
+    return (documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+            .mapInArrow(scan, "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string"))
+
+
+def masked(text: str, spans: list[tuple[int, int, int]], mask: str = "[secret]") -> str:
+    """``text`` with every stretch of touching or overlapping findings replaced once."""
+    out, at = [], 0
+    for start, _, end in spans:
+        if start > at or not out:
+            out += [text[at:start], mask]
+        at = max(at, end)
+    return "".join([*out, text[at:]])
+
+
+def mask_secrets(documents: DataFrame, network: CharNetwork | None) -> DataFrame:
+    """``documents``, with all their columns, with findings masked in ``text``; a column
+    ``n_chars`` follows the text."""
+
+    def mask(batches):
+        for batch in batches:
+            _, spans = _all_spans(batch, network)
+            rows = {i: masked(batch.column("text")[i].as_py(), s) for i, s in enumerate(spans) if s}
+            for name, value in (("text", lambda t: t), ("n_chars", len)) if rows else ():
+                if name in batch.schema.names:
+                    k = batch.schema.names.index(name)
+                    values = batch.column(k).to_pylist()
+                    for i, text in rows.items():
+                        values[i] = value(text)
+                    batch = batch.set_column(k, batch.schema.field(k), pa.array(values, batch.schema.field(k).type))
+            yield batch
+
+    return documents.mapInArrow(mask, documents.schema)
 
 
 def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credentials in every document."""
-    documents = spark.read.parquet(f"{tables_dir}/documents.parquet").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    documents = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     return find_secrets(documents, fit(documents))

@@ -8,7 +8,7 @@ slice always holds whole texts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -122,3 +122,28 @@ def word_shingles(data: np.ndarray, bounds: np.ndarray, size: int = 5) -> tuple[
     made = np.where(n > 0, np.maximum(n - size + 1, 1), 0)
     keep = place - np.repeat(firsts[:-1], n) < np.repeat(made, n)
     return mix(shingles[keep]), np.concatenate([[0], np.cumsum(made)])
+
+
+def repeated(key: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function for ``mapInArrow`` that keeps, of rows sorted by the integer column
+    ``key``, those whose key another row of the partition has too."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            if held is not None:
+                batch = pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
+            if not len(batch):
+                continue
+            keys = batch.column(key).to_numpy()
+            same = keys[1:] == keys[:-1]
+            met = np.concatenate([[False], same]) | np.concatenate([same, [False]])
+            # the last row waits for the next batch, with one of its run if it has met any
+            last = len(batch) - 1 - bool(len(batch) > 1 and same[-1])
+            held = batch.slice(last)
+            if last:
+                yield batch.slice(0, last).filter(pa.array(met[:last]))
+        if held is not None and len(held) > 1:
+            yield held
+
+    return keep

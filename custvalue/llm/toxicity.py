@@ -271,6 +271,18 @@ def score(documents: DataFrame, model: ToxicityModel, threshold: float = 0.7) ->
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(scored, "doc_id long, score double, predicted int")
 
 
+def keep_clean(documents: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
+    """``documents``, with all their columns, without those that score ``threshold`` or more."""
+
+    def clean(batches):
+        for batch in batches:
+            made = [model.score(event_counts(data, bounds, model.lexicon)) for _, data, bounds in _texts(batch)]
+            if made:
+                yield batch.filter(pa.array(np.concatenate(made) < threshold))
+
+    return documents.mapInArrow(clean, documents.schema)
+
+
 def held_out(doc_id: str = "doc_id"):
     """Whether a document is kept from training: a third of all ids, by checksum."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1
