@@ -28,14 +28,14 @@ from custvalue.llm.components import connected_components
 from custvalue.sources.storage import materialize
 
 #: Shingle frequencies are counted in a table of so many cells, whatever the corpus size.
-CELLS = 1 << 18
+CELLS = 1 << 20
 _BLOCK = 1 << 12
 #: Bits of the table that tells which sets are needed.
 FILTER_BITS = 1 << 23
 
 
 def _cell(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(46)).astype(np.int64)
+    return (shingles >> np.uint64(44)).astype(np.int64)
 
 
 def _sets(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
@@ -47,7 +47,7 @@ def _sets(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
             yield first + i, own[np.concatenate([[True], own[1:] != own[:-1]])] if len(own) else own
 
 
-def _combined(rows: DataFrame, kind: type, how: np.ufunc) -> Iterator[tuple[int, np.ndarray]]:
+def _combined(rows: DataFrame, kind: type, out: type, how: np.ufunc) -> Iterator[tuple[int, np.ndarray]]:
     """Blocks of a table of fixed size that each task filled for its own rows, combined on
     the executors; the driver gets one row for each block."""
 
@@ -55,13 +55,13 @@ def _combined(rows: DataFrame, kind: type, how: np.ufunc) -> Iterator[tuple[int,
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for block, counts in zip(batch.column("block").to_pylist(), batch.column("counts").to_pylist(), strict=True):
-                own = np.frombuffer(counts, kind)
+                own = np.frombuffer(counts, kind).astype(out)
                 total[block] = how(total[block], own) if block in total else own
         yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array([c.tobytes() for c in total.values()], pa.binary())],
                                          names=["block", "counts"])
 
     for row in rows.repartition("block").mapInArrow(combine, "block int, counts binary").toLocalIterator():
-        yield row["block"], np.frombuffer(row["counts"], kind)
+        yield row["block"], np.frombuffer(row["counts"], out)
 
 
 def shingle_classes(documents: DataFrame) -> tuple[DataFrame, np.ndarray]:
@@ -72,7 +72,7 @@ def shingle_classes(documents: DataFrame) -> tuple[DataFrame, np.ndarray]:
     """
 
     def scan(batches):
-        cells = np.zeros(CELLS, np.uint64)
+        cells = np.zeros(CELLS, np.uint32)
         for batch in batches:
             ids, sizes, digests = batch.column("doc_id"), [], []
             for _, own in _sets(batch):
@@ -85,13 +85,13 @@ def shingle_classes(documents: DataFrame) -> tuple[DataFrame, np.ndarray]:
         n = CELLS // _BLOCK
         yield pa.RecordBatch.from_arrays(
             [pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.binary()), pa.array(range(n), pa.int32()),
-             pa.array([c.tobytes() for c in cells.reshape(n, _BLOCK)], pa.binary())],
+             pa.array([c.astype(np.uint16).tobytes() for c in np.minimum(cells, 65_535).reshape(n, _BLOCK)], pa.binary())],
             names=["doc_id", "n_shingles", "digest", "block", "counts"])
 
     seen = materialize(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         scan, "doc_id long, n_shingles long, digest binary, block int, counts binary"), "shingle-sets")
-    cells = np.zeros((CELLS // _BLOCK, _BLOCK), np.uint64)
-    for block, counts in _combined(seen.where("block is not null").select("block", "counts"), np.uint64, np.add):
+    cells = np.zeros((CELLS // _BLOCK, _BLOCK), np.uint32)
+    for block, counts in _combined(seen.where("block is not null").select("block", "counts"), np.uint16, np.uint32, np.add):
         cells[block] = counts
     sets = seen.where("block is null and doc_id is not null").select("doc_id", "n_shingles", "digest")
     first = sets.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("class_id"))
@@ -101,7 +101,7 @@ def shingle_classes(documents: DataFrame) -> tuple[DataFrame, np.ndarray]:
 
 
 def _prefix_rows(documents: DataFrame, cells: np.ndarray, percent: int) -> DataFrame:
-    """``(shingle, doc_id, n, place)``: the rare-first prefix of every set."""
+    """``(shingle, doc_id, n)``: the rare-first prefix of every set of ``n`` shingles."""
     shared = documents.sparkSession.sparkContext.broadcast(cells)
 
     def prefixes(batches):
@@ -116,20 +116,24 @@ def _prefix_rows(documents: DataFrame, cells: np.ndarray, percent: int) -> DataF
                     sizes.append(n)
             if parts:
                 lengths = np.array([len(p) for p in parts])
-                place = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(parts).view(np.int64)), pa.array(np.repeat(np.array(docs, np.int64), lengths)),
-                     pa.array((np.repeat(np.array(sizes, np.int64), lengths) << 32) + place)],
-                    names=["shingle", "doc_id", "size_place"])
+                     pa.array(np.repeat(np.array(sizes, np.int32), lengths))], names=["shingle", "doc_id", "n"])
 
-    return documents.mapInArrow(prefixes, "shingle long, doc_id long, size_place long")
+    return documents.mapInArrow(prefixes, "shingle long, doc_id long, n int")
 
 
-def _may_link(percent: int) -> str:
-    """Length filter and positional filter for rows of two documents that share a shingle
-    (``n, place`` and ``n2, place2``): enough shingles must remain from there on."""
-    return (f"least(n, n2) * 100 >= {percent} * greatest(n, n2) and "
-            f"(1 + least(n - place, n2 - place2)) * {100 + percent} >= {percent} * (n + n2)")
+def _similar_sizes(percent: int) -> str:
+    """Length filter for two sets of ``n`` and ``n2`` shingles."""
+    return f"least(n, n2) * 100 >= {percent} * greatest(n, n2)"
+
+
+def _may_link(percent: int, common: str) -> str:
+    """Positional filter for two documents with so many shingles in common among their
+    prefixes. Of the one whose prefix ends first, all other common shingles are behind the
+    prefix, so their number bounds the overlap."""
+    behind = [f"({percent} * {n} + 99) div 100 - 1" for n in ("n", "n2")]
+    return f"({common} + greatest({', '.join(behind)})) * {100 + percent} >= {percent} * (n + n2)"
 
 
 def overlap_at_least(x: np.ndarray, y: np.ndarray, needed: int, depth: int = 2) -> bool:
@@ -151,8 +155,10 @@ def overlap_at_least(x: np.ndarray, y: np.ndarray, needed: int, depth: int = 2)
     return int((y[np.minimum(at, len(y) - 1)] == x).sum()) >= needed
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sets reach the similarity."""
+def _verified(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` whose sets reach the similarity."""
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sets = materialize(_sets_of(documents, ids), "candidate-sets")
 
     def check(batches):
         for batch in batches:
@@ -184,7 +190,7 @@ def _sets_of(documents: DataFrame, ids: DataFrame) -> DataFrame:
                                          names=["block", "counts"])
 
     bits = np.zeros((FILTER_BITS // 8 // _BLOCK, _BLOCK), np.uint8)
-    for block, found in _combined(ids.select("doc_id").mapInArrow(mark, "block int, counts binary"), np.uint8, np.bitwise_or):
+    for block, found in _combined(ids.select("doc_id").mapInArrow(mark, "block int, counts binary"), np.uint8, np.uint8, np.bitwise_or):
         bits[block] = found
     needed = documents.sparkSession.sparkContext.broadcast(np.unpackbits(bits.ravel()).astype(bool))
 
@@ -211,35 +217,36 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
     classes, cells = shingle_classes(documents)
     heads = classes.where("doc_id = class_id and n_shingles > 0").select("doc_id")
     met = (_prefix_rows(documents, cells, percent).repartition("shingle").sortWithinPartitions("shingle")
-           .mapInArrow(tb.repeated("shingle"), "shingle long, doc_id long, size_place long"))
-    rows = materialize(met.join(heads, "doc_id", "left_semi").select(
-        "shingle", "doc_id", F.shiftright("size_place", 32).cast("int").alias("n"),
-        F.col("size_place").bitwiseAND(2**32 - 1).cast("int").alias("place")), "shared-shingles")
+           .mapInArrow(tb.repeated("shingle"), "shingle long, doc_id long, n int"))
+    rows = materialize(met.join(heads, "doc_id", "left_semi"), "shared-shingles")
 
     # first round: for each document, the neighbour it meets most often in its shingles
     order = Window.partitionBy("shingle").orderBy("n", "doc_id")
-    beside = (rows.select("shingle", "doc_id", "n", "place", *[F.lag(c).over(order).alias(f"{c}2") for c in ("doc_id", "n", "place")])
-              .where("doc_id2 is not null").where(_may_link(percent)))
-    best = (beside.groupBy(F.col("doc_id").alias("a"), F.col("doc_id2").alias("b")).count()
+    beside = (rows.select("doc_id", "n", F.lag("doc_id").over(order).alias("doc_id2"), F.lag("n").over(order).alias("n2"))
+              .where("doc_id2 is not null").where(_similar_sizes(percent)))
+    best = (beside.groupBy(F.col("doc_id").alias("a"), F.col("doc_id2").alias("b"), "n", "n2").count()
+            .where(_may_link(percent, "2 * count"))  # neighbours aren't side by side in every shingle
             .groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")))
     tried = materialize(best, "first-pairs")
-    sets = materialize(_sets_of(documents, rows.select("doc_id").distinct()), "candidate-sets")
-    links = materialize(_verified(tried, sets, percent), "first-links")
+    links = materialize(_verified(tried, documents, percent), "first-links")
     groups = materialize(connected_components(links), "first-groups")
 
-    # second round: pairs that meet in a shingle but are in different groups so far
+    # second round: pairs that meet in shingles but are in different groups so far
     grouped = rows.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     sizes = grouped.groupBy("shingle", "component").count()
     main = (sizes.groupBy("shingle").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("groups"))
             .where("groups > 1").select("shingle", "main"))
     open_rows = materialize(grouped.join(main, "shingle"), "open-shingles")
-    # one end of such a pair is outside the shingle's largest group
-    outside = open_rows.where("component != main").select("shingle", "doc_id", "n", "place", "component")
-    other = open_rows.select("shingle", *[F.col(c).alias(f"{c}2") for c in ("doc_id", "n", "place", "component")])
-    pairs = (outside.join(other, "shingle").where("component != component2").where(_may_link(percent))
-             .select(F.greatest("doc_id", "doc_id2").alias("a"), F.least("doc_id", "doc_id2").alias("b")).distinct())
+    # one end of such a pair is outside the shingle's largest group; where both are, the
+    # pair is taken from the smaller id only
+    outside = open_rows.where("component != main").select("shingle", "doc_id", "n", "component")
+    other = open_rows.select("shingle", F.col("doc_id").alias("doc_id2"), F.col("n").alias("n2"), F.col("component").alias("component2"), (F.col("component") == F.col("main")).alias("in_main"))
+    pairs = (outside.join(other, "shingle").where("component != component2 and (in_main or doc_id < doc_id2)").where(_similar_sizes(percent))
+             .groupBy(F.greatest("doc_id", "doc_id2").alias("a"), F.least("doc_id", "doc_id2").alias("b"))
+             .agg(F.count("*").alias("common"), F.first("n").alias("n"), F.first("n2").alias("n2"))
+             .where(_may_link(percent, "common")).select("a", "b"))
     done = tried.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    more = _verified(pairs.join(done, ["a", "b"], "left_anti"), sets, percent)
+    more = _verified(materialize(pairs.join(done, ["a", "b"], "left_anti"), "second-pairs"), documents, percent)
     joined = materialize(connected_components(links.union(more)), "groups")
 
     of_class = classes.join(joined.withColumnRenamed("node", "class_id"), "class_id", "left")
