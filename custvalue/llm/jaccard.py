@@ -5,8 +5,8 @@ then share one of the first ``n - ceil(t n) + 1`` shingles of each, so only thos
 prefixes are shuffled. Pairs that meet in a shingle pass a length filter and a
 positional filter; the remaining ones are verified once, behind a suffix filter.
 
-Groups of near copies are not expanded into all pairs. A first round verifies one
-promising partner for each document, which links most of a group; a second round
+Groups of near copies are not expanded into all pairs. The first rounds verify one
+promising partner for each document, which links most of a group; the last round
 verifies every remaining pair whose ends are still in different groups. No link between
 groups is lost, so the components are those of the full join. Documents with equal sets
 are one class and stand for one another.
@@ -30,6 +30,8 @@ from custvalue.sources.storage import materialize
 #: Shingle frequencies are counted in a table of so many cells, whatever the corpus size.
 CELLS = 1 << 20
 _BLOCK = 1 << 12
+#: Rounds in which each document tries one promising partner, at most.
+FIRST_ROUNDS = 4
 #: Bits of the table that tells which sets are needed.
 FILTER_BITS = 1 << 23
 
@@ -155,10 +157,8 @@ def overlap_at_least(x: np.ndarray, y: np.ndarray, needed: int, depth: int = 2)
     return int((y[np.minimum(at, len(y) - 1)] == x).sum()) >= needed
 
 
-def _verified(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose sets reach the similarity."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = materialize(_sets_of(documents, ids), "candidate-sets")
 
     def check(batches):
         for batch in batches:
@@ -172,8 +172,8 @@ def _verified(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame
             .select("a", "b", "set_a", "set_b").mapInArrow(check, "a long, b long"))
 
 
-def _sets_of(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """``(doc_id, shingles)`` of the given documents. Texts aren't shuffled: a bit table of
+def _sets_of(documents: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``(doc_id, shingles)`` of the documents in the pairs ``(a, b)``. Texts aren't shuffled: a bit table of
     fixed size tells, while they are read, which sets may be needed. Sets that it lets
     through needlessly fall away in later joins."""
 
@@ -190,7 +190,7 @@ def _sets_of(documents: DataFrame, ids: DataFrame) -> DataFrame:
                                          names=["block", "counts"])
 
     bits = np.zeros((FILTER_BITS // 8 // _BLOCK, _BLOCK), np.uint8)
-    for block, found in _combined(ids.select("doc_id").mapInArrow(mark, "block int, counts binary"), np.uint8, np.uint8, np.bitwise_or):
+    for block, found in _combined(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).mapInArrow(mark, "block int, counts binary"), np.uint8, np.uint8, np.bitwise_or):
         bits[block] = found
     needed = documents.sparkSession.sparkContext.broadcast(np.unpackbits(bits.ravel()).astype(bool))
 
@@ -202,7 +202,22 @@ def _sets_of(documents: DataFrame, ids: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(k, 1000), pa.array(made[k:k + 1000], pa.binary())],
                                                  names=["doc_id", "shingles"])
 
-    return documents.mapInArrow(sets, "doc_id long, shingles binary")
+    return materialize(documents.mapInArrow(sets, "doc_id long, shingles binary"), "candidate-sets")
+
+
+def _open_rows(rows: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """Rows of shingles that documents of several groups share, with each row's
+    ``component``, the shingle's largest group ``main``, the document ``hub`` of that group
+    with most shared shingles, and the shingle's number of rows ``met``."""
+    own = F.col("doc_id")
+    if groups is None:
+        grouped = rows.withColumn("component", own)
+    else:
+        grouped = rows.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", own))
+    sizes = grouped.groupBy("shingle", "component").agg(F.count("*").alias("size"), F.max(F.struct("shared", "doc_id", "n")).alias("hub"))
+    main = (sizes.groupBy("shingle").agg(F.max(F.struct("size", "hub", "component")).alias("main"), F.count("*").alias("groups"), F.sum("size").alias("met"))
+            .where("groups > 1").select("shingle", F.col("main.component").alias("main"), "main.hub", "met"))
+    return grouped.join(main, "shingle")
 
 
 def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
@@ -218,36 +233,46 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
     heads = classes.where("doc_id = class_id and n_shingles > 0").select("doc_id")
     met = (_prefix_rows(documents, cells, percent).repartition("shingle").sortWithinPartitions("shingle")
            .mapInArrow(tb.repeated("shingle"), "shingle long, doc_id long, n int"))
-    rows = materialize(met.join(heads, "doc_id", "left_semi"), "shared-shingles")
-
-    # first round: for each document, the neighbour it meets most often in its shingles
-    order = Window.partitionBy("shingle").orderBy("n", "doc_id")
-    beside = (rows.select("doc_id", "n", F.lag("doc_id").over(order).alias("doc_id2"), F.lag("n").over(order).alias("n2"))
-              .where("doc_id2 is not null").where(_similar_sizes(percent)))
-    best = (beside.groupBy(F.col("doc_id").alias("a"), F.col("doc_id2").alias("b"), "n", "n2").count()
-            .where(_may_link(percent, "2 * count"))  # neighbours aren't side by side in every shingle
-            .groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")))
-    tried = materialize(best, "first-pairs")
-    links = materialize(_verified(tried, documents, percent), "first-links")
-    groups = materialize(connected_components(links), "first-groups")
-
-    # second round: pairs that meet in shingles but are in different groups so far
-    grouped = rows.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    sizes = grouped.groupBy("shingle", "component").count()
-    main = (sizes.groupBy("shingle").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("groups"))
-            .where("groups > 1").select("shingle", "main"))
-    open_rows = materialize(grouped.join(main, "shingle"), "open-shingles")
+    met = materialize(met.join(heads, "doc_id", "left_semi"), "prefix-shingles")
+    rows = materialize(met.join(met.groupBy("doc_id").agg(F.count("*").alias("shared")), "doc_id"), "shared-shingles")
+
+    # first rounds: documents outside a shingle's largest group try the document of that
+    # group that shares most shingles, which is the original where there is one
+    links = tried = groups = sets = None
+    for _ in range(FIRST_ROUNDS):
+        outside = _open_rows(rows, groups).where("component != main").withColumns({"doc_id2": F.col("hub.doc_id"), "n2": F.col("hub.n")})
+        best = (outside.where(_similar_sizes(percent)).groupBy(F.col("doc_id").alias("a"), F.col("doc_id2").alias("b"), "n", "n2").count()
+                .where(_may_link(percent, "2 * count"))  # a pair may have other shingles, too
+                .groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")))
+        if sets is None:
+            pairs = materialize(best, "first-pairs")
+            sets = _sets_of(documents, pairs)
+        else:
+            known = sets.select("doc_id")
+            pairs = materialize(best.join(known.withColumnRenamed("doc_id", "a"), "a", "left_semi")
+                                .join(known.withColumnRenamed("doc_id", "b"), "b", "left_semi").select("a", "b"), "first-pairs")
+        found = materialize(_verified(pairs, sets, percent), "first-links")
+        links = found if links is None else links.union(found)
+        tried = pairs if tried is None else tried.union(pairs)
+        groups = materialize(connected_components(links), "first-groups")
+        if found.count() * 20 < groups.count():
+            break  # few documents still find a group this way
+
+    # last round: all pairs that meet in shingles but are in different groups so far. Of the
+    # shingles that both have, the rarest shows how many more there can be.
+    rest = materialize(_open_rows(rows, groups), "open-shingles")
+    own = Window.partitionBy("doc_id")
+    ranked = rest.withColumn("left", F.count("*").over(own) - F.row_number().over(own.orderBy("met", "shingle")) + 1)
     # one end of such a pair is outside the shingle's largest group; where both are, the
     # pair is taken from the smaller id only
-    outside = open_rows.where("component != main").select("shingle", "doc_id", "n", "component")
-    other = open_rows.select("shingle", F.col("doc_id").alias("doc_id2"), F.col("n").alias("n2"), F.col("component").alias("component2"), (F.col("component") == F.col("main")).alias("in_main"))
+    outside = ranked.where("component != main").select("shingle", "doc_id", "n", "component", "left")
+    other = ranked.select("shingle", *[F.col(c).alias(f"{c}2") for c in ("doc_id", "n", "component", "left")], (F.col("component") == F.col("main")).alias("in_main"))
     pairs = (outside.join(other, "shingle").where("component != component2 and (in_main or doc_id < doc_id2)").where(_similar_sizes(percent))
-             .groupBy(F.greatest("doc_id", "doc_id2").alias("a"), F.least("doc_id", "doc_id2").alias("b"))
-             .agg(F.count("*").alias("common"), F.first("n").alias("n"), F.first("n2").alias("n2"))
-             .where(_may_link(percent, "common")).select("a", "b"))
+             .where(_may_link(percent, "least(left, left2)"))
+             .select(F.greatest("doc_id", "doc_id2").alias("a"), F.least("doc_id", "doc_id2").alias("b")).distinct())
     done = tried.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    more = _verified(materialize(pairs.join(done, ["a", "b"], "left_anti"), "second-pairs"), documents, percent)
-    joined = materialize(connected_components(links.union(more)), "groups")
+    pairs = materialize(pairs.join(done, ["a", "b"], "left_anti"), "last-pairs")
+    joined = materialize(connected_components(links.union(_verified(pairs, _sets_of(documents, pairs), percent))), "groups")
 
     of_class = classes.join(joined.withColumnRenamed("node", "class_id"), "class_id", "left")
     return of_class.select("doc_id", "n_shingles", F.coalesce("component", "class_id").alias("component_id"))
