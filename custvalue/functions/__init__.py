@@ -1,31 +0,0 @@
-"""Column-level helpers (normalisation, rounding, day arithmetic, seeded hashing, KL)."""
-
-from custvalue.functions.columns import (
-    MONEY,
-    SECONDS_PER_DAY,
-    epoch_to_timestamp,
-    gaussian_kld,
-    is_usable_target,
-    nan_to_null,
-    normalize,
-    round_half_away,
-    safe_ratio,
-    seeded_uniform,
-    utc_text,
-    whole_days,
-)
-
-__all__ = [
-    "MONEY",
-    "SECONDS_PER_DAY",
-    "epoch_to_timestamp",
-    "gaussian_kld",
-    "is_usable_target",
-    "nan_to_null",
-    "normalize",
-    "round_half_away",
-    "safe_ratio",
-    "seeded_uniform",
-    "utc_text",
-    "whole_days",
-]

@@ -62,14 +62,6 @@ def seeded_uniform(key: str | Column, seed: int) -> Column:
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") / F.lit(4294967296.0)
 
 
-def safe_ratio(num: str | Column, den: str | Column) -> Column:
-    """``num / den`` as a double, NULL when the denominator is 0 or NULL."""
-    return F.try_divide(col_of(num).cast("double"), col_of(den).cast("double"))
-
-
-def nan_to_null(c: str | Column) -> Column:
-    c = col_of(c)
-    return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
 
 
 def is_usable_target(c: str | Column) -> Column:
@@ -102,7 +94,3 @@ def utc_text(ts: str | Column, fmt: str, session_time_zone: str) -> Column:
     local = col_of(ts).cast("timestamp_ntz")
     utc = F.convert_timezone(F.lit(session_time_zone), F.lit("UTC"), local)
     return F.date_format(utc, fmt)
-
-
-def epoch_to_timestamp(seconds: str | Column) -> Column:
-    return F.timestamp_seconds(col_of(seconds))

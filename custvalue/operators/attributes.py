@@ -109,7 +109,8 @@ def distinct_counts(df: DataFrame, cols: dict[str, str | Column], key: str = KEY
     if exact:
         aggs = [F.count_distinct(col_of(c)).alias(name) for name, c in cols.items()]
         return _keyed(df, key).groupBy(key).agg(*aggs)
-    aggs = [F.hll_sketch_agg(col_of(c), lg_config_k).alias(name) for name, c in cols.items()]
+    # a sketch ignores empty strings, so every value gets a prefix
+    aggs = [F.hll_sketch_agg(F.concat(F.lit("="), col_of(c).cast("string")), lg_config_k).alias(name) for name, c in cols.items()]
     sk = _keyed(df, key).groupBy(key).agg(*aggs)
     return sk.select(key, *[F.coalesce(F.hll_sketch_estimate(name), F.lit(0)).cast("long").alias(name)
                             for name in cols])

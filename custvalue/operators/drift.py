@@ -71,8 +71,7 @@ def previous_run_values(history: DataFrame, by: list[str], cols: dict[str, str])
     """Put the previous run's values beside each row: ``cols`` maps a column to the
     name of its lagged copy. A group missing from a run pairs with its last
     appearance; the first run gets NULL."""
-    order = [F.col("run_ts"), F.col("session_id")] if "run_ts" in history.columns else [F.col("session_id")]
-    w = Window.partitionBy(*by).orderBy(*order)
+    w = Window.partitionBy(*by).orderBy("session_id")
     return history.select("*", *[F.lag(c).over(w).alias(lag) for c, lag in cols.items()])
 
 

@@ -198,36 +198,19 @@ def average_weights(shard_weights: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------------
 
 def score_linear(vectors: DataFrame, weights: DataFrame, key: str, features_col: str = "features",
-                 intercept: str = INTERCEPT_FEATURE, inline_limit: int = 1000,
-                 broadcast_limit: int = 200_000, salts: int = 64, keep: list[str] = ()) -> DataFrame:
+                 intercept: str = INTERCEPT_FEATURE, salts: int = 64, keep: list[str] = ()) -> DataFrame:
     """``key, [keep], predicted_target``: the intercept weight plus the sum of weight x
-    value over each row's feature map. Unknown features add nothing; every row keeps
-    its place (an empty map scores the intercept). ``(key, *keep)`` identifies a row."""
+    value over each row's feature map. Unknown features add nothing, and an empty map
+    scores the intercept. Rows are scored each for itself, also where ids repeat."""
     ids = [key, *keep]
-    n = weights.count()
-    if n <= inline_limit:
-        table = {r["feature"]: float(r["weight"]) for r in weights.collect()}
-        bias = table.pop(intercept, 0.0)
-        if not table:
-            return vectors.select(*ids, F.lit(bias).alias("predicted_target"))
-        wmap = F.create_map(*[x for f, w in table.items() for x in (F.lit(f), F.lit(w))])
-        total = F.aggregate(F.map_entries(features_col), F.lit(0.0),
-                            lambda acc, e: acc + F.coalesce(F.try_element_at(wmap, e["key"]), F.lit(0.0)) * e["value"])
-        return vectors.select(*ids, (F.lit(bias) + total).alias("predicted_target"))
-
-    bias_row = weights.where(F.col("feature") == intercept).agg(F.sum("weight")).first()[0]
-    bias = float(bias_row) if bias_row is not None else 0.0
-    long = (vectors.select(*ids, F.explode(features_col).alias("feature", "value"))
-            .where(F.col("feature") != intercept))
-    w = weights.where(F.col("feature") != intercept).select("feature", F.col("weight").alias("_w"))
-    if n <= broadcast_limit:
-        joined = long.join(F.broadcast(w), "feature")
-    else:
-        # Every customer carries the same feature names, so spread each feature over
-        # `salts` tasks by replicating the weight rows.
-        long = long.withColumn("_salt", F.pmod(F.xxhash64(key), F.lit(salts)))
-        w = w.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
-        joined = long.join(w, ["feature", "_salt"])
-    sums = joined.groupBy(*ids).agg(F.sum(F.col("_w") * F.col("value")).alias("_s"))
-    return (vectors.select(*ids).join(sums, ids, "left")
-            .select(*ids, (F.lit(bias) + F.coalesce("_s", F.lit(0.0))).alias("predicted_target")))
+    bias = weights.where(F.col("feature") == intercept).agg(F.sum("weight")).first()[0] or 0.0
+    rows = vectors.withColumn("_row", F.xxhash64(*ids, F.array_sort(F.map_entries(features_col))))
+    # Every customer carries the same feature names, so spread each feature over `salts`
+    # tasks by replicating the weight rows.
+    long = (rows.dropDuplicates(["_row"]).select("_row", F.explode(features_col).alias("feature", "value"))
+            .where(F.col("feature") != intercept).withColumn("_salt", F.pmod("_row", F.lit(salts)).cast("int")))
+    w = (weights.where(F.col("feature") != intercept)
+         .select("feature", F.col("weight").alias("_w"), F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt")))
+    sums = long.join(w, ["feature", "_salt"]).groupBy("_row").agg(F.sum(F.col("_w") * F.col("value")).alias("_s"))
+    return (rows.select(*ids, "_row").join(sums, "_row", "left")
+            .select(*ids, (F.lit(float(bias)) + F.coalesce("_s", F.lit(0.0))).alias("predicted_target")))

@@ -158,7 +158,3 @@ def _narrow(data: DataFrame, targets: list[_Target], by: str | None, splits: int
             # split its value range evenly, which always narrows it. The bracket is
             # collected only once it holds at most ``max_collect`` values.
             t.even = True
-
-
-def quantile_columns(q: dict[float, float | None], names: dict[float, str]) -> dict[str, float | None]:
-    return {names[p]: q.get(p) for p in names}

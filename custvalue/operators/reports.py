@@ -142,9 +142,12 @@ def prediction_histogram(labelled: DataFrame, session_id: int, bins: int = 10) -
     """Adaptive-centroid histogram of the predictions (a mergeable, bounded
     aggregate): centre rounded to 1 place as a number and as plain decimal text,
     and the count of values nearest it."""
-    h = labelled.agg(F.histogram_numeric(F.col("predicted_target").cast("double"), F.lit(bins)).alias("h"))
-    # Partial sketches can keep one value as two bins with the same centre; merge them.
-    rows = h.select(F.inline("h")).groupBy("x").agg(F.sum("y").alias("y"))
+    value = F.col("predicted_target").cast("double")
+    centres = labelled.agg(F.histogram_numeric(value, F.lit(bins)).alias("h")).select(F.array_distinct(F.col("h.x")).alias("centres"))
+    # One row of at most `bins` centres goes to every prediction, which counts at the nearest.
+    nearest = F.array_min(F.transform("centres", lambda c: F.struct(F.abs(F.col("value") - c).alias("gap"), c.alias("x"))))["x"]
+    rows = (labelled.select(value.alias("value")).where("value is not null").crossJoin(F.broadcast(centres))
+            .groupBy(nearest.alias("x")).agg(F.count("*").alias("y")))
     num = F.round(F.col("x"), 1)
     return rows.select(
         F.lit(int(session_id)).cast("long").alias("session_id"),

@@ -182,140 +182,6 @@ def _ratio2(num: str, den: str) -> str:
     return (f"(sign({num}) * ((2 * abs({num}) * 100 + {den}) // (2 * {den})) / 100.0)")
 
 
-ORDER_ATTRIBUTES_SQL = f"""
-WITH base AS (
-  SELECT canonical_id, time AS tstamp, order_id, order_status, order_type, coupon_used,
-         {normalized_sql('item_name')} AS item, {normalized_sql('item_category')} AS category, unit_price
-  FROM order_events WHERE canonical_id IS NOT NULL
-), aggs AS (
-  SELECT canonical_id,
-    SUM(unit_price::DECIMAL(38,6)) AS spend,
-    COUNT(DISTINCT order_id) AS total_orders,
-    COUNT(DISTINCT item) AS distinct_items_ordered,
-    COUNT(DISTINCT category) AS distinct_categories_ordered,
-    COUNT(DISTINCT coupon_used) AS coupons_used,
-    COUNT(DISTINCT CASE WHEN order_type IN ('Website', 'Mobile App') THEN order_id END) AS online_orders,
-    COUNT(DISTINCT CASE WHEN order_type = 'In-Store' THEN order_id END) AS offline_orders,
-    COUNT(DISTINCT CASE WHEN order_status IN ('RETURN', 'CANCEL') THEN order_id END) AS canceled_orders,
-    MAX(tstamp) AS last_t, MIN(tstamp) AS first_t
-  FROM base GROUP BY 1
-), micro AS (
-  SELECT *, (COALESCE(spend, 0) * 1000000)::HUGEINT AS spend_micro FROM aggs
-), cats AS (
-  SELECT canonical_id, category, COUNT(*) AS n, MAX(tstamp) AS tmax FROM base GROUP BY 1, 2
-), most AS (
-  SELECT canonical_id, category AS most_ordered_category FROM (
-    SELECT *, ROW_NUMBER() OVER (PARTITION BY canonical_id ORDER BY n DESC, category IS NULL, category) AS rk
-    FROM cats) WHERE rk = 1
-), lastc AS (
-  SELECT c.canonical_id, string_agg(c.category, '_' ORDER BY c.category) AS last_ordered_category
-  FROM cats c JOIN aggs a ON c.canonical_id = a.canonical_id AND c.tmax = a.last_t
-  WHERE c.category IS NOT NULL GROUP BY 1
-)
-SELECT m.canonical_id,
-  COALESCE(ROUND(m.spend, 2), 0)::DOUBLE AS total_spend,
-  m.total_orders::BIGINT AS total_orders,
-  m.distinct_items_ordered::BIGINT AS distinct_items_ordered,
-  m.distinct_categories_ordered::BIGINT AS distinct_categories_ordered,
-  m.coupons_used::BIGINT AS coupons_used,
-  CASE WHEN m.total_orders = 0 THEN 0.0
-       ELSE {_ratio2('m.spend_micro', '(m.total_orders * 1000000)')} END::DOUBLE AS avg_order_value,
-  CASE WHEN m.total_orders = 0 THEN 0.0
-       ELSE {_ratio2('m.distinct_items_ordered', 'm.total_orders')} END::DOUBLE AS avg_order_size,
-  m.online_orders::BIGINT AS online_orders,
-  m.offline_orders::BIGINT AS offline_orders,
-  m.canceled_orders::BIGINT AS canceled_orders,
-  ((1735689600 - m.last_t) // 86400)::BIGINT AS days_since_last_order,
-  ((m.last_t - m.first_t) // 86400)::BIGINT AS order_history_length,
-  most.most_ordered_category,
-  lastc.last_ordered_category
-FROM micro m
-LEFT JOIN most ON m.canonical_id = most.canonical_id
-LEFT JOIN lastc ON m.canonical_id = lastc.canonical_id
-"""
-
-PAGEVIEW_ATTRIBUTES_SQL = f"""
-WITH base AS (
-  SELECT canonical_id, time AS tstamp, {normalized_sql('path')} AS page FROM pageviews WHERE canonical_id IS NOT NULL
-), aggs AS (
-  SELECT canonical_id, MAX(tstamp) AS last_t, MIN(tstamp) AS first_t, COUNT(*) AS total_pageviews,
-         COUNT(DISTINCT page) AS distinct_paths_visited
-  FROM base GROUP BY 1
-), pages AS (
-  SELECT canonical_id, page, COUNT(*) AS n FROM base GROUP BY 1, 2
-), most AS (
-  SELECT canonical_id, page AS most_visited_path FROM (
-    SELECT *, ROW_NUMBER() OVER (PARTITION BY canonical_id ORDER BY n DESC, page IS NULL, page) AS rk
-    FROM pages) WHERE rk = 1
-), lastp AS (
-  SELECT canonical_id, page AS last_visited_path FROM (
-    SELECT *, ROW_NUMBER() OVER (PARTITION BY canonical_id
-                                 ORDER BY tstamp DESC, page IS NULL, page DESC) AS rk
-    FROM base WHERE tstamp IS NOT NULL) WHERE rk = 1
-)
-SELECT a.canonical_id,
-  ((1735689600 - a.last_t) // 86400)::BIGINT AS days_since_last_pageview,
-  ((a.last_t - a.first_t) // 86400)::BIGINT AS browsing_history_length,
-  a.total_pageviews::BIGINT AS total_pageviews,
-  a.distinct_paths_visited::BIGINT AS distinct_paths_visited,
-  most.most_visited_path,
-  lastp.last_visited_path
-FROM aggs a
-LEFT JOIN most ON a.canonical_id = most.canonical_id
-LEFT JOIN lastp ON a.canonical_id = lastp.canonical_id
-"""
-
-EMAIL_ATTRIBUTES_SQL = f"""
-WITH base AS (
-  SELECT canonical_id, time AS tstamp, event_type, {normalized_sql('email_name')} AS mail,
-         COALESCE({normalized_sql('campaign_name')}, {normalized_sql('email_name')}) AS campaign
-  FROM email_events WHERE canonical_id IS NOT NULL
-), aggs AS (
-  SELECT canonical_id,
-    COUNT(*) FILTER (WHERE event_type = 'send') AS email_sends,
-    COUNT(*) FILTER (WHERE event_type = 'click') AS email_clicks,
-    COUNT(*) FILTER (WHERE event_type = 'unsubscribe') AS email_unsubscribes,
-    COUNT(*) FILTER (WHERE event_type = 'bounce') AS email_bounces,
-    MAX(tstamp) AS last_t, MIN(tstamp) AS first_t,
-    COUNT(DISTINCT mail) AS distinct_emails_sent
-  FROM base GROUP BY 1
-), camps AS (
-  SELECT canonical_id, campaign, COUNT(*) AS n FROM base GROUP BY 1, 2
-), most AS (
-  SELECT canonical_id, campaign AS most_emailed_campaign FROM (
-    SELECT *, ROW_NUMBER() OVER (PARTITION BY canonical_id ORDER BY n DESC, campaign IS NULL, campaign) AS rk
-    FROM camps) WHERE rk = 1
-), opened AS (
-  SELECT canonical_id, campaign AS last_email_campaign_opened FROM (
-    SELECT *, ROW_NUMBER() OVER (PARTITION BY canonical_id
-                                 ORDER BY tstamp DESC, campaign IS NULL, campaign DESC) AS rk
-    FROM base WHERE tstamp IS NOT NULL AND event_type IN ('open', 'click')) WHERE rk = 1
-)
-SELECT a.canonical_id,
-  a.email_sends::BIGINT AS email_sends, a.email_clicks::BIGINT AS email_clicks,
-  a.email_unsubscribes::BIGINT AS email_unsubscribes, a.email_bounces::BIGINT AS email_bounces,
-  ((1735689600 - a.last_t) // 86400)::BIGINT AS days_since_last_email_event,
-  ((a.last_t - a.first_t) // 86400)::BIGINT AS email_history_length,
-  a.distinct_emails_sent::BIGINT AS distinct_emails_sent,
-  most.most_emailed_campaign,
-  opened.last_email_campaign_opened
-FROM aggs a
-LEFT JOIN most ON a.canonical_id = most.canonical_id
-LEFT JOIN opened ON a.canonical_id = opened.canonical_id
-"""
-
-CUSTOMER_ATTRIBUTES_SQL = f"""
-WITH spine AS (SELECT DISTINCT canonical_id FROM profiles),
-o AS ({ORDER_ATTRIBUTES_SQL}),
-p AS ({PAGEVIEW_ATTRIBUTES_SQL}),
-e AS ({EMAIL_ATTRIBUTES_SQL})
-SELECT s.canonical_id, o.* EXCLUDE (canonical_id), p.* EXCLUDE (canonical_id), e.* EXCLUDE (canonical_id)
-FROM spine s
-LEFT JOIN o ON s.canonical_id = o.canonical_id
-LEFT JOIN p ON s.canonical_id = p.canonical_id
-LEFT JOIN e ON s.canonical_id = e.canonical_id
-"""
-
 RECENCY_TENURE_SQL = """
 SELECT canonical_id,
   ((1735689600 - MAX(time)) // 86400)::BIGINT AS days_since_last,
@@ -427,17 +293,6 @@ SELECT canonical_id, time AS tstamp, order_id, order_status, order_type, coupon_
 FROM order_events WHERE unit_price > 0 AND order_type = 'Website'
 """
 
-FILLED_PAGEVIEW_FEATURES_SQL = f"""
-WITH s AS (SELECT DISTINCT canonical_id FROM profiles WHERE canonical_id IS NOT NULL),
-p AS ({PAGEVIEW_ATTRIBUTES_SQL})
-SELECT s.canonical_id,
-  COALESCE(p.days_since_last_pageview::DOUBLE, 0.0) AS days_since_last_pageview,
-  COALESCE(p.browsing_history_length::DOUBLE, 0.0) AS browsing_history_length,
-  COALESCE(p.total_pageviews::DOUBLE, 0.0) AS total_pageviews,
-  COALESCE(p.distinct_paths_visited::DOUBLE, 0.0) AS distinct_paths_visited
-FROM s LEFT JOIN p ON s.canonical_id = p.canonical_id
-"""
-
 ENRICHED_SPINE_SQL = f"""
 SELECT s.canonical_id, d.us_resident_flag, d.age, {', '.join(f'a.{c}' for c in ACTIVITY_SHARE_COLUMNS)}
 FROM (SELECT DISTINCT canonical_id FROM profiles WHERE canonical_id IS NOT NULL) s

@@ -12,8 +12,6 @@ from custvalue.operators import splits as S
 from custvalue.operators import targets as T
 from custvalue.operators.ranking import top_categories, top_elements
 from custvalue.plans.attributes import (
-    CUSTOMER_ATTRIBUTES_SQL,
-    ORDER_ATTRIBUTES_SQL,
     customer_attributes,
     normalized_sql,
     order_attributes,
@@ -196,7 +194,8 @@ def feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------------------------
 # Reference SQL (DuckDB) stating what the feature jobs return; tests compare the
-# Spark results with it.
+# Spark results with it. Views named customer_attributes and order_attributes hold the
+# results of the attribute jobs.
 # ---------------------------------------------------------------------------------
 
 def _sql_round(x: str, places: int) -> str:
@@ -207,19 +206,19 @@ NUMERIC_FEATURES = [c for c in A.ATTRIBUTE_COLUMNS if c != TARGET and c not in C
 
 # attrs: the attribute table; train_attrs: its rows of training customers.
 _FEATURE_CTES = f"""{TARGET_CTES_SQL},
-attrs AS ({CUSTOMER_ATTRIBUTES_SQL}),
+attrs AS (SELECT * FROM customer_attributes),
 train_attrs AS (
   SELECT a.* FROM attrs a JOIN splits s ON a.canonical_id = s.canonical_id WHERE s.split = 'train'
 )"""
 
-LOG_ORDER_FEATURES_SQL = f"""WITH o AS ({ORDER_ATTRIBUTES_SQL})
+LOG_ORDER_FEATURES_SQL = f"""WITH o AS (SELECT * FROM order_attributes)
 SELECT canonical_id,
   {', '.join(f'CASE WHEN {c} > -1 THEN ln({c} + 1) END::DOUBLE AS {c}'
              for c in ('total_orders', 'distinct_items_ordered', 'avg_order_value'))}
 FROM o
 """
 
-RESCALED_ORDER_ATTRIBUTES_SQL = f"""WITH o AS ({ORDER_ATTRIBUTES_SQL}),
+RESCALED_ORDER_ATTRIBUTES_SQL = f"""WITH o AS (SELECT * FROM order_attributes),
 r AS (SELECT MIN(total_orders) AS mn1, MAX(total_orders) AS mx1,
              MIN(avg_order_value) AS mn2, MAX(avg_order_value) AS mx2 FROM o)
 SELECT canonical_id,
@@ -229,7 +228,7 @@ SELECT canonical_id,
 FROM o, r
 """
 
-LONG_FEATURE_VECTORS_SQL = f"""WITH attrs AS ({CUSTOMER_ATTRIBUTES_SQL})
+LONG_FEATURE_VECTORS_SQL = f"""WITH attrs AS (SELECT * FROM customer_attributes)
 SELECT canonical_id, '0' AS feature, 1.0::DOUBLE AS value FROM attrs
 {''.join(f'''UNION ALL
 SELECT canonical_id, '{c}', {c}::DOUBLE FROM attrs WHERE {c} IS NOT NULL AND {c} <> 0
@@ -310,12 +309,12 @@ SELECT s.canonical_id, s.split,
 FROM splits s JOIN attrs a ON s.canonical_id = a.canonical_id, r
 """
 
-ALIGNED_ATTRIBUTES_SQL = f"""WITH attrs AS ({CUSTOMER_ATTRIBUTES_SQL})
+ALIGNED_ATTRIBUTES_SQL = f"""WITH attrs AS (SELECT * FROM customer_attributes)
 SELECT canonical_id, total_orders, days_since_last_order, total_pageviews, total_spend FROM attrs
 """
 
 # The attribute table's columns and DuckDB types, from its reference SQL.
-_ATTRIBUTE_COLUMNS_SQL = f"SELECT column_name, column_type FROM (DESCRIBE {CUSTOMER_ATTRIBUTES_SQL})"
+_ATTRIBUTE_COLUMNS_SQL = f"SELECT column_name, column_type FROM (DESCRIBE SELECT * FROM customer_attributes)"
 
 FEATURES_BY_TYPE_SQL = f"""
 SELECT column_name,

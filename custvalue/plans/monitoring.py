@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custvalue.operators import drift as D
-from custvalue.plans.attributes import CUSTOMER_ATTRIBUTES_SQL, normalized_sql, source
+from custvalue.plans.attributes import normalized_sql, source
 from custvalue.plans.models import MODEL_FEATURES
 from custvalue.plans.targets import TARGET, TARGET_CTES_SQL
 from custvalue.sources.storage import append_history, new_location, read_history
@@ -136,7 +136,7 @@ WHERE avg_val IS NOT NULL AND mean_lag IS NOT NULL AND stdev_val IS NOT NULL AND
 
 LABELLED_FEATURE_STATS_SQL = f"""
 WITH {TARGET_CTES_SQL},
-attrs AS ({CUSTOMER_ATTRIBUTES_SQL}),
+attrs AS (SELECT * FROM customer_attributes),
 rows AS (SELECT a.* FROM splits s JOIN attrs a ON s.canonical_id = a.canonical_id)
 {' UNION ALL '.join(f"SELECT 1::BIGINT AS session_id, '{c}' AS column_name, {_sql_round(f'AVG({c})', 3)} AS avg_val, "
                     f"{_sql_round(f'STDDEV_SAMP({c})', 3)} AS stdev_val FROM rows" for c in MODEL_FEATURES)}

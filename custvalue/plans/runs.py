@@ -33,8 +33,6 @@ from custvalue.sources.storage import (
 )
 from custvalue.sources.tables import KEY
 
-HISTORIES = ("metrics", "importances", "predictions", "label_counts", "histogram", "prediction_stats",
-             "run_summary", "feature_stats", "prediction_drift", "feature_drift")
 
 
 def _history(out_dir: str, name: str) -> str:
@@ -188,7 +186,7 @@ def model_drift_run(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
     monitored = [r["feature"] for r in D.top_features(read_history(spark, _history(out_dir, "importances")), top_n)
                  .collect()]
-    stats = D.run_feature_stats(asof, monitored)
+    stats = D.run_feature_stats(S.labelled_rows(asof, TARGET), monitored)
     for sid, cut in sorted(cutoffs.items()):
         append_history(stats.where(F.col("session_id") == sid).drop("session_id"), _history(out_dir, "feature_stats"),
                        sid, cut)
@@ -203,10 +201,11 @@ def model_drift_run(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 def customer_value_end_to_end(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                               session_id: int = 1, run_ts: int = DEFAULT_RUN_TS, as_of: int = DEFAULT_AS_OF,
-                              model: str = "linreg", drift_limit: float = MON.DEFAULT_DRIFT_LIMIT) -> DataFrame:
+                              model: str = "linreg", drift_limit: float = MON.DEFAULT_DRIFT_LIMIT,
+                              monitored_features: int = 100) -> DataFrame:
     """Launch job for one session: attribute table, feature tables, model run with
-    reports, then drift of this session's predictions against the previous sessions
-    stored in the same ``out_dir``. Returns the run's metrics."""
+    reports, then drift of this session's predictions and of its most important
+    features against the previous sessions stored in the same ``out_dir``. Returns the run's metrics."""
     out_dir = out_dir or new_location(spark, "customer_value")
     attrs = build_customer_attributes(spark, tables_dir, f"{out_dir}/attributes", as_of)
     tables, fitted = prepare_features(spark, tables_dir, dest=f"{out_dir}/feature_tables/{session_id}",
@@ -216,5 +215,12 @@ def customer_value_end_to_end(spark: SparkSession, tables_dir: str, out_dir: str
         "session_id", "run_ts", "dataset", "predicted_value", "mean", F.col("stdev"))
     drift = MON.prediction_drift(stats)
     write_snapshot(drift, f"{out_dir}/prediction_drift")
+    top = D.top_features(read_history(spark, _history(out_dir, "importances")), monitored_features)
+    monitored = [r["feature"] for r in top.collect() if r["feature"] in attrs.columns]
+    rows = S.labelled_rows(attrs, TARGET).withColumn("session_id", F.lit(int(session_id)).cast("long"))
+    append_history(D.run_feature_stats(rows, monitored).drop("session_id"), _history(out_dir, "feature_stats"), session_id, run_ts)
+    paired = D.previous_run_values(read_history(spark, _history(out_dir, "feature_stats")), ["column_name"],
+                                   {"avg_val": "mean_lag", "stdev_val": "stdev_lag"})
+    write_snapshot(D.kl_drift(paired, "avg_val", "mean_lag", "stdev_val", "stdev_lag"), f"{out_dir}/feature_drift")
     D.drift_alert(read_snapshot(spark, f"{out_dir}/prediction_drift"), drift_limit)
     return metrics

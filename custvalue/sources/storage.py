@@ -4,9 +4,9 @@
   folder and is published by a small commit marker written afterwards, so a reader
   sees the old or the new version and never a half-written one; a failed write leaves
   no visible version at all.
-* A **history** table is partitioned by ``session_id``. Appending a run uses dynamic
-  partition overwrite, so rerunning a session replaces exactly that session's
-  partition and leaves every other session untouched (idempotent retries).
+* A **history** table is partitioned by ``session_id``. Appending a run
+  overwrites exactly that session's partition, also when the run has no rows, and
+  leaves every other session untouched (idempotent retries).
 
 Both live under a shared folder. On a cluster that folder is the one named by
 ``spark.checkpoint.dir`` (or the SQL warehouse), never a machine-local temp folder.
@@ -17,6 +17,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -58,10 +59,21 @@ def write_snapshot(df: DataFrame, dest: str) -> str:
     return version
 
 
-def current_version(spark: SparkSession, dest: str) -> str | None:
+def read_if_written(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where nothing has been written yet. Any
+    other failure to read it is raised."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
     try:
-        markers = spark.read.schema(_COMMIT_SCHEMA).parquet(f"{dest}/{_COMMITS}/*")
-    except Exception:  # no commit yet
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def current_version(spark: SparkSession, dest: str) -> str | None:
+    markers = read_if_written(spark, f"{dest}/{_COMMITS}/*", _COMMIT_SCHEMA)
+    if markers is None:
         return None
     row = markers.agg(F.max("version")).first()
     return row[0] if row else None
@@ -78,13 +90,11 @@ def read_snapshot(spark: SparkSession, dest: str) -> DataFrame:
 def append_history(df: DataFrame, dest: str, session_id: int, run_ts: int | None = None) -> None:
     """Add one run's rows to a history table, stamped with ``session_id`` (and
     ``run_ts`` as a UTC timestamp when given). Rerunning a session replaces only it."""
-    stamped = df.withColumn("session_id", F.lit(int(session_id)).cast("long"))
+    stamped = df.drop("session_id")
     if run_ts is not None:
         stamped = stamped.withColumn("run_ts", F.timestamp_seconds(F.lit(int(run_ts))))
-    (stamped.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("session_id")
-     .parquet(dest))
+    # A run without rows also replaces what an earlier run of the session has left.
+    stamped.write.mode("overwrite").parquet(f"{dest}/session_id={int(session_id)}")
 
 
 def read_history(spark: SparkSession, dest: str) -> DataFrame:

@@ -1,7 +1,8 @@
-import math
+from collections import Counter, defaultdict
+from decimal import ROUND_HALF_UP, Decimal
 
-import duckdb
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from custvalue.operators import attributes as A
@@ -91,36 +92,94 @@ def test_category_arrays_keep_repeats(spark):
     assert got == {"a": ["a", "b", "b"], "c": []}
 
 
-def _duck(tables_dir):
-    con = duckdb.connect()
-    for t in ["profiles", "order_events", "pageviews", "email_events"]:
-        con.execute(f"create view {t} as select * from '{tables_dir}/{t}.parquet'")
-    return con
+DAY = 86_400
+_EDGE = regex.compile(r"^[\t\n\v\f\r\x85\p{Z}]+|[\t\n\v\f\r\x85\p{Z}]+$")
 
 
-def _same(a, b):
-    if a is None or (isinstance(a, float) and math.isnan(a)):
-        return b is None or (isinstance(b, float) and math.isnan(b))
-    if isinstance(a, float) or isinstance(b, float):
-        return b is not None and abs(float(a) - float(b)) <= 1e-9 * max(1.0, abs(float(b)))
-    return a == b
+def plain(value):
+    """The identifier-safe form of a text, by hand."""
+    return None if value is None else "".join(c if c in "abcdefghijklmnopqrstuvwxyz0123456789" else "_" for c in _EDGE.sub("", value).lower())
+
+
+def rounded(value):
+    return float(Decimal(value).quantize(Decimal("0.01"), ROUND_HALF_UP))
+
+
+def days(rows, as_of=P.DEFAULT_AS_OF):
+    times = [r["time"] for r in rows if r["time"] is not None]
+    return ((as_of - max(times)) // DAY, (max(times) - min(times)) // DAY) if times else (None, None)
+
+
+def commonest(values):
+    """Most rows first, then values before NULL, then the smallest."""
+    return min(Counter(values).items(), key=lambda x: (-x[1], x[0] is None, x[0] or ""))[0]
+
+
+def newest(pairs):
+    """The value at the latest time; there, the largest one."""
+    pairs = [(t, v) for t, v in pairs if t is not None]
+    at_last = [v for t, v in pairs if t == max(t for t, _ in pairs) and v is not None]
+    return max(at_last) if at_last else None
+
+
+def by_hand_orders(rows):
+    orders = {r["order_id"] for r in rows}
+    spend = sum((Decimal(repr(r["unit_price"])) for r in rows if r["unit_price"] is not None), Decimal(0))
+    items = {plain(r["item_name"]) for r in rows} - {None}
+    last = max((r["time"] for r in rows if r["time"] is not None), default=None)
+    latest = sorted({plain(r["item_category"]) for r in rows if r["time"] == last and last is not None} - {None})
+
+    def having(column, *values):
+        return len({r["order_id"] for r in rows if r[column] in values})
+
+    return (rounded(spend), len(orders), len(items), len({plain(r["item_category"]) for r in rows} - {None}), len({r["coupon_used"] for r in rows} - {None}),
+            rounded(spend / len(orders)), rounded(Decimal(len(items)) / len(orders)),
+            having("order_type", "Website", "Mobile App"), having("order_type", "In-Store"), having("order_status", "RETURN", "CANCEL"),
+            *days(rows), commonest([plain(r["item_category"]) for r in rows]), "_".join(latest) or None)
+
+
+def by_hand_pageviews(rows):
+    paths = [plain(r["path"]) for r in rows]
+    return (*days(rows), len(rows), len(set(paths) - {None}), commonest(paths), newest([(r["time"], plain(r["path"])) for r in rows]))
+
+
+def by_hand_emails(rows):
+    campaign = [plain(r["campaign_name"] if r["campaign_name"] is not None else r["email_name"]) for r in rows]
+    kinds = Counter(r["event_type"] for r in rows)
+    opened = [(r["time"], c) for r, c in zip(rows, campaign, strict=True) if r["event_type"] in ("open", "click")]
+    return (kinds["send"], kinds["click"], kinds["unsubscribe"], kinds["bounce"], *days(rows),
+            len({plain(r["email_name"]) for r in rows} - {None}), commonest(campaign), newest(opened))
+
+
+def by_customer(spark, tables_dir, table):
+    rows = defaultdict(list)
+    for r in spark.read.parquet(f"{tables_dir}/{table}.parquet").collect():
+        if r["canonical_id"] is not None:
+            rows[r["canonical_id"]].append(r)
+    return rows
 
 
-@pytest.mark.parametrize("which", ["order", "pageview", "email", "customer"])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_attributes_match_reference_sql(spark, which, folder, request):
+@pytest.mark.parametrize(("job", "table", "by_hand"), [
+    (P.order_attributes, "order_events", by_hand_orders),
+    (P.pageview_attributes, "pageviews", by_hand_pageviews),
+    (P.email_attributes, "email_events", by_hand_emails)])
+def test_attributes_equal_a_calculation_by_hand(spark, job, table, by_hand, folder, request):
     tables_dir = request.getfixturevalue(folder)
-    fn, sql = {
-        "order": (P.order_attributes, P.ORDER_ATTRIBUTES_SQL),
-        "pageview": (P.pageview_attributes, P.PAGEVIEW_ATTRIBUTES_SQL),
-        "email": (P.email_attributes, P.EMAIL_ATTRIBUTES_SQL),
-        "customer": (P.customer_attributes, P.CUSTOMER_ATTRIBUTES_SQL),
-    }[which]
-    got = fn(spark, tables_dir)
-    want = _duck(tables_dir).sql(sql)
-    assert got.columns == want.columns
-    g = {r[0]: tuple(r) for r in got.collect()}
-    w = {r[0]: r for r in want.fetchall()}
-    assert g.keys() == w.keys()
-    bad = [k for k in g if not all(_same(x, y) for x, y in zip(g[k], w[k]))]
-    assert not bad, (bad[:3], [g[k] for k in bad[:1]], [w[k] for k in bad[:1]])
+    want = {k: by_hand(rows) for k, rows in by_customer(spark, tables_dir, table).items()}
+    got = {r[0]: tuple(r)[1:] for r in job(spark, tables_dir).collect()}
+    assert got.keys() == want.keys()
+    bad = [(k, got[k], want[k]) for k in got if got[k] != want[k]]
+    assert not bad, (len(bad), bad[:3])
+
+
+def test_every_profiled_customer_has_one_row_of_all_attributes(spark, odd):
+    got = {r[0]: tuple(r)[1:] for r in P.customer_attributes(spark, odd).collect()}
+    parts = [{r[0]: tuple(r)[1:] for r in job(spark, odd).collect()} for job in (P.order_attributes, P.pageview_attributes, P.email_attributes)]
+    ids = {r[0] for r in spark.read.parquet(f"{odd}/profiles.parquet").select("canonical_id").collect()} - {None}
+    assert got == {k: sum((part.get(k, (None,) * n) for part, n in zip(parts, (14, 6, 9), strict=True)), ()) for k in ids}
+
+
+def test_approximate_counts_include_empty_strings(spark):
+    df = spark.createDataFrame([("a", ""), ("a", None), ("b", None), ("c", ""), ("c", "x")], "canonical_id string, v string")
+    assert {r[0]: r[1] for r in A.distinct_counts(df, {"n": "v"}, exact=False).collect()} == {"a": 1, "b": 0, "c": 2}

@@ -34,7 +34,7 @@ def test_score_linear_paths_agree(spark):
                                 "canonical_id string, features map<string,double>")
     weights = spark.createDataFrame([("0", 1.0), ("x", 2.0)], "feature string, weight double")
     want = {"a": 7.0, "b": 1.0, "c": 3.0}
-    for kw in ({}, {"inline_limit": 0}, {"inline_limit": 0, "broadcast_limit": 0, "salts": 4}):
+    for kw in ({}, {"salts": 1}, {"salts": 4}):
         got = {r[0]: r[1] for r in M.score_linear(vec, weights, "canonical_id", **kw).collect()}
         assert got == want
 
@@ -70,3 +70,11 @@ def test_boosted_trees(planted):
     assert math.sqrt(((pdf.predicted_target - pdf.y) ** 2).mean()) < math.sqrt(((mean - pdf.y) ** 2).mean())
     imp = M.tree_importances(fit)
     assert abs(sum(w for _, w in imp) - 1.0) < 1e-9 and all(w >= 0 for _, w in imp)
+
+
+def test_repeated_ids_are_scored_row_by_row(spark):
+    rows = spark.createDataFrame([("a", {"x": 1.0}), ("a", {"x": 3.0}), ("a", {"x": 3.0}), ("b", {})], "id string, features map<string,double>")
+    for n in (1, 2_000):
+        weights = spark.createDataFrame([("0", 1.0), ("x", 2.0)] + [(f"w{i}", 1.0) for i in range(n)], "feature string, weight double")
+        got = sorted((r[0], r[1]) for r in M.score_linear(rows, weights, "id").collect())
+        assert got == [("a", 3.0), ("a", 7.0), ("a", 7.0), ("b", 1.0)]
