@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from custvalue.functions.columns import MONEY, col_of, normalize, round_half_away, whole_days
-from custvalue.operators.ranking import latest_value_expr, value_frequencies, value_summaries
+from custvalue.operators.ranking import latest_value_expr, mode_struct, value_frequencies, value_summaries
 from custvalue.sources.tables import ACTIVITY_SHARE_COLUMNS, KEY
 
 # Order types counted as online orders.
@@ -159,7 +159,8 @@ def order_lines(df: DataFrame, key: str = KEY) -> DataFrame:
 
 
 def order_core_attributes(lines: DataFrame, as_of: int, key: str = KEY) -> DataFrame:
-    """The scalar order attributes (all but the category ones) from ``order_lines``."""
+    """The scalar order attributes (all but the category ones) from ``order_lines``, for
+    jobs that need a few of them: the distinct counts that nobody reads are pruned."""
     cond = order_channel_conditions()
     agg = lines.groupBy(key).agg(
         money_sum("unit_price").alias("_spend"),
@@ -170,6 +171,47 @@ def order_core_attributes(lines: DataFrame, as_of: int, key: str = KEY) -> DataF
         F.max("tstamp").alias("_last"),
         F.min("tstamp").alias("_first"),
     )
+    return _order_scalars(agg, as_of, key)
+
+
+def order_totals(lines: DataFrame, key: str = KEY) -> DataFrame:
+    """Spend, order counts and times per customer. Lines are first reduced to one row per
+    order with a flag for each channel, so no line is copied for a distinct count."""
+    cond = order_channel_conditions()
+    orders = lines.groupBy(key, "order_id").agg(
+        money_sum("unit_price").alias("_spend"), F.max("tstamp").alias("_last"), F.min("tstamp").alias("_first"),
+        *[F.max(F.coalesce(c, F.lit(False))).alias(n) for n, c in cond.items()])
+    numbered = F.col("order_id").isNotNull()
+    return orders.groupBy(key).agg(
+        F.sum("_spend").alias("_spend"), F.count("order_id").alias("total_orders"),
+        *[F.count_if(F.col(n) & numbered).alias(n) for n in cond],
+        F.max("_last").alias("_last"), F.min("_first").alias("_first"))
+
+
+def ordered_values(lines: DataFrame, key: str = KEY) -> DataFrame:
+    """Distinct items, categories and coupons per customer, the most frequent category and
+    those at the newest time, all from one table of distinct values.
+
+    The values are grouped by customer and newest time before they are grouped by
+    customer, so no task holds all values of a busy customer."""
+    tags = F.array(*[F.struct(F.lit(c).alias("kind"), F.col(c).alias("value")) for c in ("item", "category", "coupon_used")])
+    values = (lines.select(key, "tstamp", F.explode(tags).alias("_tag")).select(key, "tstamp", "_tag.*")
+              .where("kind = 'category' or value is not null")  # no category is a category of its own
+              .groupBy(key, "kind", "value").agg(F.count(F.lit(1)).alias("n"), F.max("tstamp").alias("tmax")))
+    category = F.col("kind") == "category"
+    counts = {"distinct_items_ordered": "item", "distinct_categories_ordered": "category", "coupons_used": "coupon_used"}
+    at_time = values.groupBy(key, "tmax").agg(
+        *[F.count(F.when(F.col("kind") == kind, F.col("value"))).alias(name) for name, kind in counts.items()],
+        F.min(F.when(category, mode_struct())).alias("_mode"),
+        F.collect_list(F.when(category, F.col("value"))).alias("_categories"))
+    return at_time.groupBy(key).agg(
+        *[F.sum(name).alias(name) for name in counts],
+        F.min("_mode").alias("_mode"), F.max_by("_categories", "tmax").alias("_at_last"))
+
+
+def _order_scalars(agg: DataFrame, as_of: int, key: str, *more: Column) -> DataFrame:
+    """Ratios, rounded money and days from a customer's order totals."""
+    cond = order_channel_conditions()
     has_orders = F.col("total_orders") > 0
     return agg.select(
         key,
@@ -184,23 +226,18 @@ def order_core_attributes(lines: DataFrame, as_of: int, key: str = KEY) -> DataF
         *cond.keys(),
         whole_days(F.lit(as_of), "_last").alias("days_since_last_order"),
         whole_days("_last", "_first").alias("order_history_length"),
+        *more,
     )
 
 
 def order_attributes(df: DataFrame, as_of: int, key: str = KEY) -> DataFrame:
     """The fourteen order attributes per customer (see ``ORDER_ATTRIBUTE_COLUMNS``)."""
     lines = order_lines(df, key)
-    core = order_core_attributes(lines, as_of, key)
-    cats = value_summaries(value_frequencies(lines, key, "category"), key, "category")
-    out = core.join(cats, key, "left")
-    return out.select(
-        key, "total_spend", "total_orders", "distinct_items_ordered",
-        F.coalesce("category_distinct", F.lit(0)).alias("distinct_categories_ordered"),
-        "coupons_used", "avg_order_value", "avg_order_size", "online_orders", "offline_orders", "canceled_orders",
-        "days_since_last_order", "order_history_length",
-        F.col("category_mode").alias("most_ordered_category"),
-        F.col("category_latest_set").alias("last_ordered_category"),
-    )
+    totals = order_totals(lines, key).join(ordered_values(lines, key), key)
+    latest = F.when(F.size("_at_last") > 0, F.array_join(F.array_sort("_at_last"), "_"))
+    out = _order_scalars(totals, as_of, key, F.col("distinct_categories_ordered"),
+                         F.col("_mode.value").alias("most_ordered_category"), latest.alias("last_ordered_category"))
+    return out.select(key, *ORDER_ATTRIBUTE_COLUMNS)
 
 
 def pageview_attributes(df: DataFrame, as_of: int, key: str = KEY) -> DataFrame:

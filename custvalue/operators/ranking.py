@@ -55,21 +55,20 @@ def value_summaries(freq: DataFrame, key: str, prefix: str, latest_set: bool = T
     * ``<prefix>_latest_set``: distinct non-NULL values seen at the key's newest time,
       sorted and joined with ``sep`` (NULL when none).
     """
-    best = F.min(mode_struct())
-    aggs = [best.alias("_best")]
-    if distinct:
-        aggs.append(F.count("value").alias(f"{prefix}_distinct"))
-    out = freq.groupBy(key).agg(*aggs)
+    count = f"{prefix}_distinct"
+    best = F.min(mode_struct()).alias("_best")
     if latest_set:
         # Values are first grouped by (key, time), which spreads a customer with many
         # distinct values over its distinct times; then the newest time's list wins
         # in a partial aggregate, so no task ever holds all values of one customer.
-        at_time = freq.groupBy(key, "tmax").agg(F.collect_list("value").alias("_values"))
-        at_last = at_time.groupBy(key).agg(F.max_by("_values", "tmax").alias("_at_last"))
-        out = out.join(at_last, key, "left")
+        at_time = freq.groupBy(key, "tmax").agg(best, F.count("value").alias(count), F.collect_list("value").alias("_values"))
+        out = at_time.groupBy(key).agg(F.min("_best").alias("_best"), F.sum(count).alias(count),
+                                       F.max_by("_values", "tmax").alias("_at_last"))
+    else:
+        out = freq.groupBy(key).agg(best, F.count("value").alias(count))
     cols = [F.col(key), F.col("_best.value").alias(f"{prefix}_mode"), (-F.col("_best.neg_n")).alias(f"{prefix}_mode_n")]
     if distinct:
-        cols.append(F.col(f"{prefix}_distinct"))
+        cols.append(F.col(count))
     if latest_set:
         joined = F.array_join(F.array_sort("_at_last"), sep)
         cols.append(F.when(F.size("_at_last") > 0, joined).alias(f"{prefix}_latest_set"))
