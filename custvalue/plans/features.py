@@ -105,7 +105,8 @@ def one_hot_most_ordered_category(spark: SparkSession, tables_dir: str) -> DataF
 def multi_hot_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     vocab = [r["element"] for r in category_array_vocabulary(spark, tables_dir).orderBy("rank").collect()]
     lines = A.order_lines(source(spark, tables_dir, "order_events"))
-    customers = A.category_arrays(lines)
+    # only vocabulary entries are gathered, so a busy customer's array stays short
+    customers = lines.groupBy(KEY).agg(F.collect_set(F.when(F.col("category").isin(vocab), F.col("category"))).alias("categories"))
     if not vocab:
         return customers.select(KEY, F.lit(None).cast("string").alias("feature"),
                                 F.lit(None).cast("double").alias("indicator")).where(F.lit(False))

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from custvalue.operators import attributes as A
 from custvalue.operators import splits as S
 from custvalue.operators import targets as T
-from custvalue.plans.attributes import DEFAULT_AS_OF, customer_attributes, source, spine
+from custvalue.plans.attributes import DEFAULT_AS_OF, source, spine
+from custvalue.sources.storage import materialize
 from custvalue.sources.tables import KEY, read_table
 
 TARGET = "total_spend"
@@ -58,29 +59,36 @@ def stacked_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select(KEY, "source", TARGET)
 
 
-def training_stats(spark: SparkSession, tables_dir: str, exact: bool = True) -> T.TargetStats:
-    train = split_base(spark, tables_dir).where(F.col("split") == "train")
-    return T.target_stats(train, TARGET, exact=exact)
+def stored_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The split base, written once: statistics take several passes over it."""
+    return materialize(split_base(spark, tables_dir), "split_base")
+
+
+def training_stats(splits: DataFrame, exact: bool = True) -> T.TargetStats:
+    return T.target_stats(splits.where(F.col("split") == "train"), TARGET, exact=exact)
 
 
 def target_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return training_stats(spark, tables_dir).to_frame(spark)
+    return training_stats(stored_splits(spark, tables_dir)).to_frame(spark)
 
 
 def target_stats_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return training_stats(spark, tables_dir, exact=False).to_frame(spark)
+    return training_stats(stored_splits(spark, tables_dir), exact=False).to_frame(spark)
 
 
 def splits_with_target_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    stats = training_stats(spark, tables_dir)
-    out = T.attach_target_stats(split_base(spark, tables_dir), stats, TARGET)
+    splits = stored_splits(spark, tables_dir)
+    out = T.attach_target_stats(splits, training_stats(splits), TARGET)
     return out.drop(TARGET).select(KEY, "split", *[c for c in out.columns if c.startswith(f"{TARGET}_")])
 
 
 def _scaled_splits(spark: SparkSession, tables_dir: str, method: str) -> DataFrame:
-    stats = None if method == "ln" else training_stats(spark, tables_dir)
-    out = T.scale_target(split_base(spark, tables_dir), TARGET, stats, [method])
-    return out.select(KEY, "split", TARGET, f"{TARGET}_{method}")
+    if method == "ln":
+        splits, stats = split_base(spark, tables_dir), None
+    else:
+        splits = stored_splits(spark, tables_dir)
+        stats = training_stats(splits)
+    return T.scale_target(splits, TARGET, stats, [method]).select(KEY, "split", TARGET, f"{TARGET}_{method}")
 
 
 def scaled_target_minmax(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,13 +109,13 @@ def scaled_target_robust(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scaled_scoring_target(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every spine customer's target scaled four ways with the training statistics."""
-    stats = training_stats(spark, tables_dir)
-    return T.scale_target(scored_customers(spark, tables_dir), TARGET, stats, ["minmax", "zscore", "ln", "robust"])
+    scored = materialize(scored_customers(spark, tables_dir), "scored_customers")
+    stats = training_stats(S.random_split(S.labelled_rows(scored, TARGET)))
+    return T.scale_target(scored, TARGET, stats, ["minmax", "zscore", "ln", "robust"])
 
 
 def clipped_spend(spark: SparkSession, tables_dir: str, ratio: float = 1.5) -> DataFrame:
-    attrs = customer_attributes(spark, tables_dir).select(KEY, TARGET)
-    return T.clip_outliers(attrs, TARGET, ratio)
+    return T.clip_outliers(materialize(scored_customers(spark, tables_dir), "scored_customers"), TARGET, ratio)
 
 
 # ---------------------------------------------------------------------------------
