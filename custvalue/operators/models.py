@@ -22,7 +22,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custvalue.functions.columns import seeded_uniform
@@ -80,11 +80,12 @@ def train_boosted_trees(train: DataFrame, features: list[str], label: str, prese
     return FittedModel(gbt.fit(data), list(features), label, preset, params)
 
 
-def score_model(fitted: FittedModel, df: DataFrame, key: str, target_name: str | None = None) -> DataFrame:
-    """``key, predicted_target, target``: predictions in the label's units, plus the
-    label's name."""
+def score_model(fitted: FittedModel, df: DataFrame, key: str, target_name: str | None = None,
+                keep: list[str | Column] = ()) -> DataFrame:
+    """``key, [keep], predicted_target, target``: predictions in the label's units, plus
+    the label's name; ``keep`` carries other columns of the rows along."""
     scored = fitted.model.transform(_assembled(df, fitted.features))
-    return scored.select(key, F.col("prediction").alias("predicted_target"),
+    return scored.select(key, *keep, F.col("prediction").alias("predicted_target"),
                          F.lit(target_name or fitted.label).alias("target"))
 
 

@@ -191,7 +191,7 @@ def metrics_with_weights(metrics: DataFrame, weights: DataFrame, places: int = 4
         "session_id",
         F.transform("_p", lambda p: p["f"]).alias("features"),
         F.transform("_p", lambda p: F.round(-p["neg_w"], places)).alias("weights"))
-    return metrics.join(F.broadcast(packed), "session_id", "left")
+    return metrics.join(packed, "session_id", "left")
 
 
 def metrics_with_params(metrics: DataFrame, params: DataFrame) -> DataFrame:

@@ -57,8 +57,7 @@ def linear_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least-squares predictions for the train and test customers."""
     rows = modelling_rows(spark, tables_dir)
     fitted = fit_linear(rows)
-    scored = M.score_model(fitted, rows, KEY)
-    return rows.select(KEY, "split").join(scored, KEY).select(KEY, "split", "predicted_target")
+    return M.score_model(fitted, rows, KEY, keep=["split"]).select(KEY, "split", "predicted_target")
 
 
 def linear_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
