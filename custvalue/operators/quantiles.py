@@ -5,24 +5,19 @@ The p-quantile is the smallest value v with at least a fraction p of the values
 
 Spark's exact percentile aggregates keep every distinct value of the column in one
 aggregation buffer, which does not survive a global quantile over billions of rows.
-Here the answer is narrowed instead:
-
-1. Count the values (one distributed aggregate).
-2. While a target's bracket ``[lo, hi]`` still holds more than ``max_collect`` values,
-   take ``splits`` approximate quantiles inside it (a bounded sketch) and count exactly,
-   in one distributed aggregate, how many values lie below / at or below each split.
-   The exact counts tell which sub-bracket holds rank r; each round shrinks the
-   bracket by about ``splits`` times.
-3. Once the bracket is small, only its values (at most ``max_collect``) reach the
-   driver, where the rank is picked.
-
-Small inputs finish in step 3 right away. NULL and NaN are not values.
+Here the range that holds a rank is narrowed by counting: it is cut into bins of equal
+width, one aggregate counts the values of each bin and notes the least and the greatest,
+and the bin with the rank gives the next range, until a range holds one value only. The
+ends of a range have bins of their own, so every pass narrows it. At most ``bins`` + 2
+rows a range reach the driver, whatever the size of the input.
+
+NULL and NaN are not values.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+import sys
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -35,126 +30,56 @@ def target_rank(p: float, n: int) -> int:
     return max(1, math.ceil(Fraction(str(p)) * n))
 
 
-@dataclass
-class _Target:
-    group: object
-    p: float
-    rank: int
-    lo: float | None = None  # None means minus infinity
-    hi: float | None = None  # None means plus infinity
-    below: int = 0  # values < lo
-    upto: int = 0  # values <= hi
-    answer: float | None = None
-    done: bool = False
-    even: bool = False  # split the bracket's value range evenly instead of by sketch
-
-
-def _group_cond(by: str | None, group) -> Column:
-    if by is None:
-        return F.lit(True)
-    return F.col(by).isNull() if group is None else (F.col(by) == F.lit(group))
-
-
-def _bracket_cond(t: _Target, by: str | None) -> Column:
-    cond = _group_cond(by, t.group)
-    if t.lo is not None:
-        cond = cond & (F.col("_v") >= F.lit(t.lo))
-    if t.hi is not None:
-        cond = cond & (F.col("_v") <= F.lit(t.hi))
-    return cond
+def _bin(lo: float, hi: float, bins: int) -> Column:
+    """Bin of a value between ``lo`` and ``hi``, in the order of the values."""
+    # Halves keep the width of the widest ranges finite; infinite ends have their own bins anyway.
+    low, high = max(lo, -sys.float_info.max) / 2, min(hi, sys.float_info.max) / 2
+    place = F.floor(F.try_divide(F.col("_v") / 2 - F.lit(low), F.lit(high - low)) * bins)
+    return (F.when(F.col("_v") == F.lit(lo), F.lit(0)).when(F.col("_v") == F.lit(hi), F.lit(bins + 1))
+            .otherwise(F.least(place + 1, F.lit(bins))))
 
 
 def exact_quantiles(df: DataFrame, value: str | Column, probs: list[float], by: str | None = None,
-                    max_collect: int = 50_000, splits: int = 64, accuracy: int = 10_000,
-                    max_rounds: int = 30) -> dict[object, dict[float, float | None]]:
+                    bins: int = 4096) -> dict[object, dict[float, float | None]]:
     """Exact discrete quantiles of ``value`` per group of ``by`` (a low-cardinality
-    column such as a split name), as ``{group: {p: quantile}}``. A group with no
-    values gets ``None``."""
-    cols = [col_of(value).cast("double").alias("_v")]
-    if by is not None:
-        cols.insert(0, F.col(by))
-    data = df.select(*cols).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    if by is None:
-        counts = {None: data.count()}
-    else:
-        counts = {r[0]: r[1] for r in data.groupBy(by).count().collect()}
-
-    targets = [_Target(g, p, target_rank(p, n), upto=n) for g, n in counts.items() for p in probs]
-    for _ in range(max_rounds):
-        pending = [t for t in targets if not t.done]
-        if not pending:
-            break
-        small = [t for t in pending if t.upto - t.below <= max_collect]
-        if small:
-            _finish_by_collect(data, small, by)
-        big = [t for t in pending if not t.done]
-        if big:
-            _narrow(data, big, by, splits, accuracy)
-    else:
-        raise RuntimeError("quantile search did not converge")
-
-    out: dict[object, dict[float, float | None]] = {g: {} for g in counts}
-    for t in targets:
-        out[t.group][t.p] = t.answer
+    column such as a split name), as ``{group: {p: quantile}}``. Groups without values
+    are left out; without ``by`` the one group is ``None``, and its quantiles are None
+    where there are no values.
+
+    ``df`` is read once for every pass (two to four for most columns), so pass stored rows.
+    """
+    group = F.lit(None).cast("int") if by is None else F.col(by)
+    data = (df.select(group.alias("_g"), col_of(value).cast("double").alias("_v"))
+            .where(F.col("_v").isNotNull() & ~F.isnan("_v")))
+    out: dict[object, dict[float, float | None]] = {None: dict.fromkeys(probs)} if by is None else {}
+    # Ranges ``(group, least, greatest)`` with the quantiles sought there and their ranks.
+    ranges = {(g, lo, hi): [(p, target_rank(p, n)) for p in probs]
+              for g, n, lo, hi in data.groupBy("_g").agg(F.count("_v"), F.min("_v"), F.max("_v")).collect()}
+    while ranges:
+        for (g, lo, hi), sought in ranges.items():
+            if lo == hi:
+                out.setdefault(g, {}).update((p, lo) for p, _ in sought)
+        ranges = _narrowed(data, {r: sought for r, sought in ranges.items() if r[1] != r[2]}, bins)
     return out
 
 
-def _finish_by_collect(data: DataFrame, targets: list[_Target], by: str | None) -> None:
-    # One job for all small brackets; each keeps its own rows.
-    tagged = F.array(*[F.when(_bracket_cond(t, by), F.lit(i)) for i, t in enumerate(targets)])
-    rows = (data.select(F.filter(tagged, lambda x: x.isNotNull()).alias("_ids"), "_v")
-            .where(F.size("_ids") > 0).collect())
-    values: dict[int, list[float]] = {i: [] for i in range(len(targets))}
-    for r in rows:
-        for i in r["_ids"]:
-            values[i].append(r["_v"])
-    for i, t in enumerate(targets):
-        vs = sorted(values[i])
-        k = t.rank - t.below - 1
-        t.answer = vs[k] if 0 <= k < len(vs) else None
-        t.done = True
-
-
-def _narrow(data: DataFrame, targets: list[_Target], by: str | None, splits: int, accuracy: int) -> None:
-    fracs = [i / splits for i in range(1, splits)]
-    aggs = []
-    for i, t in enumerate(targets):
-        inside = F.when(_bracket_cond(t, by), F.col("_v"))
-        if t.even:
-            aggs += [F.min(inside).alias(f"mn{i}"), F.max(inside).alias(f"mx{i}")]
-        else:
-            aggs.append(F.percentile_approx(inside, fracs, accuracy).alias(f"s{i}"))
-    sketch = data.agg(*aggs).first()
-    candidates = []
-    for i, t in enumerate(targets):
-        if t.even:
-            mn, mx = sketch[f"mn{i}"], sketch[f"mx{i}"]
-            points = [] if mn is None else [mn, mx] + [mn + (mx - mn) * f for f in fracs]
-        else:
-            points = sketch[f"s{i}"] or []
-        candidates.append(sorted(set(x for x in points if x is not None)))
-
-    exprs = []
-    for i, t in enumerate(targets):
-        g = _group_cond(by, t.group)
-        for j, s in enumerate(candidates[i]):
-            exprs.append(F.count_if(g & (F.col("_v") < F.lit(s))).alias(f"l{i}_{j}"))
-            exprs.append(F.count_if(g & (F.col("_v") <= F.lit(s))).alias(f"e{i}_{j}"))
-    counts = data.agg(*exprs).first() if exprs else None
-
-    for i, t in enumerate(targets):
-        before = (t.lo, t.hi, t.below, t.upto)
-        for j, s in enumerate(candidates[i]):
-            lt, le = counts[f"l{i}_{j}"], counts[f"e{i}_{j}"]
-            if lt < t.rank <= le:
-                t.answer, t.done = s, True
-                break
-            if lt < t.rank and (t.lo is None or s > t.lo):
-                t.lo, t.below = s, lt
-            if le >= t.rank and (t.hi is None or s < t.hi):
-                t.hi, t.upto = s, le
-        if not t.done and (t.lo, t.hi, t.below, t.upto) == before:
-            # The sketch found no split inside the bracket (heavy ties): from now on
-            # split its value range evenly, which always narrows it. The bracket is
-            # collected only once it holds at most ``max_collect`` values.
-            t.even = True
+def _narrowed(data: DataFrame, ranges: dict[tuple, list[tuple[float, int]]], bins: int) -> dict[tuple, list[tuple[float, int]]]:
+    """For every range, the bins that hold the ranks sought there."""
+    if not ranges:
+        return {}
+    # Ranges of a group don't overlap, so a value is in one of them at most.
+    place = F.coalesce(*[
+        F.when(F.col("_g").eqNullSafe(F.lit(g)) & F.col("_v").between(F.lit(lo), F.lit(hi)),
+               F.struct(F.lit(i).alias("range"), _bin(lo, hi, bins).alias("bin")))
+        for i, (g, lo, hi) in enumerate(ranges)])
+    counted = (data.select(place.alias("_place"), "_v").where(F.col("_place").isNotNull()).groupBy("_place")
+               .agg(F.count("_v").alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi")).collect())
+    out: dict[tuple, list[tuple[float, int]]] = {}
+    for i, ((g, _, _), sought) in enumerate(ranges.items()):
+        below = 0
+        for row in sorted((r for r in counted if r["_place"]["range"] == i), key=lambda r: r["_place"]["bin"]):
+            inside = [(p, rank - below) for p, rank in sought if below < rank <= below + row["n"]]
+            if inside:
+                out[g, row["lo"], row["hi"]] = inside
+            below += row["n"]
+    return out

@@ -19,23 +19,27 @@ def test_exact_quantiles_against_brute_force(spark):
     df = spark.createDataFrame([(v, "g" if i % 3 else "h") for i, v in enumerate(vals)] + [(None, "g"), (float("nan"), "h")],
                                "x double, grp string")
     probs = [0.01, 0.25, 0.5, 0.75, 1.0]
-    for max_collect in (100_000, 50):  # collect at once, or narrow the bracket first
-        got = exact_quantiles(df, "x", probs, max_collect=max_collect)[None]
+    for bins in (4096, 5):  # few passes, or many
+        got = exact_quantiles(df, "x", probs, bins=bins)[None]
         assert got == {p: _brute(vals, p) for p in probs}
-        by = exact_quantiles(df, "x", probs, by="grp", max_collect=max_collect)
+        by = exact_quantiles(df, "x", probs, by="grp", bins=bins)
         for g in ("g", "h"):
             part = [v for i, v in enumerate(vals) if ("g" if i % 3 else "h") == g]
             assert by[g] == {p: _brute(part, p) for p in probs}
 
 
-def test_exact_quantiles_heavy_ties_never_collect_a_large_bracket(spark):
-    # Two huge tie groups and a thin spread tail: approximate splits land on the
-    # tie values, so the search must fall back to splitting the value range.
+def test_exact_quantiles_of_ties_and_extremes(spark):
+    # Two huge tie groups and a thin spread tail.
     vals = [5.0] * 3000 + [7.0] * 3000 + [5.0 + i / 1000 for i in range(1, 1000)]
     df = spark.createDataFrame([(v,) for v in vals], "x double")
     probs = [0.1, 0.4, 0.5, 0.55, 0.9, 1.0]
-    got = exact_quantiles(df, "x", probs, max_collect=20, splits=4, accuracy=10)[None]
+    got = exact_quantiles(df, "x", probs, bins=4)[None]
     assert got == {p: _brute(vals, p) for p in probs}
+    vals = [float("-inf"), -1.7e308, -5e-324, 0.0, 5e-324, 1.5, 1.7e308, float("inf")]
+    df = spark.createDataFrame([(v,) for v in vals], "x double")
+    probs = [0.1, 0.25, 0.3, 0.5, 0.6, 0.75, 0.8, 1.0]
+    assert exact_quantiles(df, "x", probs)[None] == {p: _brute(vals, p) for p in probs}
+    assert exact_quantiles(df.where("x is null"), "x", [0.5]) == {None: {0.5: None}}
 
 
 def test_target_stats_example(spark):
