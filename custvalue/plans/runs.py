@@ -34,7 +34,6 @@ from custvalue.sources.storage import (
 from custvalue.sources.tables import KEY
 
 
-
 def _history(out_dir: str, name: str) -> str:
     return f"{out_dir}/{name}"
 
@@ -63,9 +62,7 @@ def run_model(spark: SparkSession, tables: DataFrame, fitted: FE.FeatureTransfor
         fm = M.train_boosted_trees(train, features, label, model, max_iter=max_iter)
         importances = M.tree_importances(fm)
 
-    scored = M.score_model(fm, tables, KEY, label).join(tables.select(KEY, "split", F.col(label).alias("actual_target")),
-                                                       KEY).dropDuplicates([KEY, "split"])
-    scored = materialize(scored, "scored_rows")
+    scored = materialize(M.score_model(fm, tables, KEY, label, ["split", F.col(label).alias("actual_target")]), "scored_rows")
     pairs = scored.where(F.col("split").isin("train", "test"))
 
     metrics = R.regression_metrics(pairs, session_id)
@@ -132,9 +129,8 @@ def in_database_linear_model_run(spark: SparkSession, tables_dir: str, out_dir:
     weights = M.average_weights(shard_weights)
     write_snapshot(weights.withColumn("session_id", F.lit(session_id).cast("long")), f"{out_dir}/weights")
     weights = read_snapshot(spark, f"{out_dir}/weights")
-    scored = M.score_linear(vectors, weights, KEY)
-    pairs = materialize(scored.join(vectors.select(KEY, "split", F.col(label).alias("actual_target")), KEY),
-                        "scored_pairs")
+    pairs = materialize(M.score_linear(vectors.withColumnRenamed(label, "actual_target"), weights, KEY,
+                                       keep=["split", "actual_target"]), "scored_pairs")
     metrics = R.regression_metrics(pairs, session_id)
     append_history(metrics.drop("session_id"), _history(out_dir, "metrics"), session_id, run_ts)
     append_history(importance_frame(spark, [(r["feature"], r["weight"]) for r in weights.collect()],
@@ -180,7 +176,7 @@ def model_drift_run(spark: SparkSession, tables_dir: str, out_dir: str | None =
         fm = M.train_linear(rows.where(F.col("split") == "train"), MODEL_FEATURES, TARGET)
         append_history(importance_frame(spark, M.linear_importances(fm), sid, cut).drop("session_id"),
                        _history(out_dir, "importances"), sid)
-        preds = (M.score_model(fm, rows, KEY).join(rows.select(KEY, F.col(TARGET).alias("actual_target")), KEY)
+        preds = (M.score_model(fm, rows, KEY, keep=[F.col(TARGET).alias("actual_target")])
                  .withColumn("session_id", F.lit(sid).cast("long")).withColumn("predicted_value", F.lit(TARGET)))
         append_history(MON.prediction_stats(preds).drop("session_id"), _history(out_dir, "prediction_stats"), sid, cut)
 
