@@ -245,8 +245,9 @@ class FeatureTransform:
     def feature_names(self) -> list[str]:
         return self.indicator_columns() + self.numeric_columns
 
-    def apply(self, df: DataFrame) -> DataFrame:
-        """Key, label (if present), indicators and raw or min-max scaled numerics."""
+    def apply(self, df: DataFrame, keep: list[str] = ()) -> DataFrame:
+        """Key, label (if present), indicators, raw or min-max scaled numerics and the
+        columns of ``keep``."""
         cols = [F.col(self.key)]
         label = self.label or self.target
         if label in df.columns:
@@ -257,7 +258,7 @@ class FeatureTransform:
             cols += multi_hot_columns(c, vocab)
         for c, (lo, hi) in self.numeric_ranges.items():
             cols.append((minmax_column(c, lo, hi) if self.scale else F.col(c).cast("double")).alias(c))
-        return df.select(*cols)
+        return df.select(*cols, *keep)
 
 
 def fit_feature_transform(train: DataFrame, key: str, target: str, exclude: str | None = "campaign",

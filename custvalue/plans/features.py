@@ -153,32 +153,33 @@ def long_feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def prepare_features(spark: SparkSession, tables_dir: str, scale_target: str | None = None,
                      scale_features: bool = True, rate: float = 0.8, seed: int = 31,
-                     dest: str | None = None, attributes: DataFrame | None = None
-                     ) -> tuple[DataFrame, FE.FeatureTransform]:
-    """Labelled rows, seeded split, optional target scaling, column screening, top-k
-    encodings and min-max scaling, fitted once on training rows and applied to the
-    train, test and scoring rows. The three tables are written as one snapshot with
-    a ``split`` column (``train``, ``test``, ``score``) and returned read back.
+                     dest: str | None = None, attributes: DataFrame | None = None,
+                     validation: DataFrame | None = None, target: str = TARGET, exclude: str | None = EXCLUDE,
+                     use_categorical: bool = True, indicators: int = TOP_K) -> tuple[DataFrame, FE.FeatureTransform]:
+    """Labelled rows, split, optional target scaling, column screening, top-k encodings
+    and min-max scaling, fitted once on training rows and applied to the train, test and
+    scoring rows. The three tables are written as one snapshot with a ``split`` column
+    (``train``, ``test``, ``score``) and returned read back.
 
     ``attributes`` is a stored attribute table to start from; without it the table
-    is built from the behaviour tables of ``tables_dir``."""
+    is built from the behaviour tables of ``tables_dir``. The split is seeded; with
+    ``validation``, a list of customers, those are the test rows and all labelled rows are
+    training rows. ``exclude`` is a pattern of column names that are no features, and
+    ``indicators`` the number of values that a categorical column gives."""
     if attributes is None:
         attributes = materialize(customer_attributes(spark, tables_dir), "attributes")
-    attrs = attributes
-    splits = split_attributes(attrs, rate, seed).select(KEY, "split")
-    labelled = attrs.join(splits, KEY, "inner")
-    label = TARGET
+    base = S.labelled_rows(attributes, target)
+    rows = S.random_split(base, KEY, rate, seed) if validation is None else S.holdout_split(base, attributes, validation)
+    rows = rows.unionByName(attributes.withColumn("split", F.lit("score")))
+    label = target
     if scale_target:
-        stats = T.target_stats(labelled.where(F.col("split") == "train"), TARGET)
-        labelled = T.scale_target(labelled, TARGET, stats, [scale_target])
-        attrs = T.scale_target(attrs, TARGET, stats, [scale_target])
-        label = f"{TARGET}_{scale_target}"
-    train = labelled.where(F.col("split") == "train").drop("split")
-    fitted = FE.fit_feature_transform(train, KEY, TARGET, EXCLUDE, TOP_K, scale_features, label)
-    tables = (fitted.apply(labelled).join(splits, KEY, "inner")
-              .unionByName(fitted.apply(attrs).withColumn("split", F.lit("score"))))
+        stats = T.target_stats(rows.where(F.col("split") == "train"), target)
+        rows = T.scale_target(rows, target, stats, [scale_target])
+        label = f"{target}_{scale_target}"
+    train = rows.where(F.col("split") == "train").drop("split")
+    fitted = FE.fit_feature_transform(train, KEY, target, exclude, indicators, scale_features, label, use_categorical)
     dest = dest or new_location(spark, "feature_tables")
-    write_snapshot(tables, dest)
+    write_snapshot(fitted.apply(rows, keep=["split"]), dest)
     return read_snapshot(spark, dest), fitted
 
 

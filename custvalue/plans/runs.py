@@ -31,7 +31,7 @@ from custvalue.sources.storage import (
     read_snapshot,
     write_snapshot,
 )
-from custvalue.sources.tables import KEY
+from custvalue.sources.tables import KEY, read_table
 
 
 def _history(out_dir: str, name: str) -> str:
@@ -198,25 +198,31 @@ def model_drift_run(spark: SparkSession, tables_dir: str, out_dir: str | None =
 def customer_value_end_to_end(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                               session_id: int = 1, run_ts: int = DEFAULT_RUN_TS, as_of: int = DEFAULT_AS_OF,
                               model: str = "linreg", drift_limit: float = MON.DEFAULT_DRIFT_LIMIT,
-                              monitored_features: int = 100) -> DataFrame:
+                              monitored_features: int = 100, validation_list: bool = True, target: str = TARGET,
+                              **feature_options) -> DataFrame:
     """Launch job for one session: attribute table, feature tables, model run with
     reports, then drift of this session's predictions and of its most important
-    features against the previous sessions stored in the same ``out_dir``. Returns the run's metrics."""
+    features against the previous sessions stored in the same ``out_dir``, and the alert
+    for prediction drift beyond ``drift_limit``. Returns the run's metrics.
+
+    The analysts' ``validation_customers`` are the test rows; without ``validation_list``
+    the test rows are a seeded part of the labelled ones. ``feature_options`` are those of
+    ``prepare_features``, such as ``scale_target`` or ``exclude``."""
     out_dir = out_dir or new_location(spark, "customer_value")
     attrs = build_customer_attributes(spark, tables_dir, f"{out_dir}/attributes", as_of)
+    validation = read_table(spark, tables_dir, "validation_customers") if validation_list else None
     tables, fitted = prepare_features(spark, tables_dir, dest=f"{out_dir}/feature_tables/{session_id}",
-                                      attributes=attrs)
+                                      attributes=attrs, validation=validation, target=target, **feature_options)
     metrics = run_model(spark, tables, fitted, out_dir, session_id, run_ts, model)
     stats = read_history(spark, _history(out_dir, "prediction_stats")).select(
         "session_id", "run_ts", "dataset", "predicted_value", "mean", F.col("stdev"))
-    drift = MON.prediction_drift(stats)
-    write_snapshot(drift, f"{out_dir}/prediction_drift")
+    write_snapshot(MON.prediction_drift(stats), f"{out_dir}/prediction_drift")
+    write_snapshot(D.drift_alert(read_snapshot(spark, f"{out_dir}/prediction_drift"), drift_limit), f"{out_dir}/drift_alert")
     top = D.top_features(read_history(spark, _history(out_dir, "importances")), monitored_features)
     monitored = [r["feature"] for r in top.collect() if r["feature"] in attrs.columns]
-    rows = S.labelled_rows(attrs, TARGET).withColumn("session_id", F.lit(int(session_id)).cast("long"))
+    rows = S.labelled_rows(attrs, target).withColumn("session_id", F.lit(int(session_id)).cast("long"))
     append_history(D.run_feature_stats(rows, monitored).drop("session_id"), _history(out_dir, "feature_stats"), session_id, run_ts)
     paired = D.previous_run_values(read_history(spark, _history(out_dir, "feature_stats")), ["column_name"],
                                    {"avg_val": "mean_lag", "stdev_val": "stdev_lag"})
     write_snapshot(D.kl_drift(paired, "avg_val", "mean_lag", "stdev_val", "stdev_lag"), f"{out_dir}/feature_drift")
-    D.drift_alert(read_snapshot(spark, f"{out_dir}/prediction_drift"), drift_limit)
     return metrics
