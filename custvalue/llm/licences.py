@@ -1,55 +1,106 @@
 """Recognise licences by their sentences.
 
-Every sentence of a text is normalised and looked up among the known sentences of
-licences; a document becomes the sequence of their numbers. A licence is found where the
-sequence holds its sentences in the order of one of its rules, with other text allowed
-between them. Everything is a DataFrame expression.
+Wrapped lines of a text are joined and its sentences normalised; the known sentences of
+licences and short notices that occur in them, also with other words around, make the
+document a sequence of their numbers. A licence is found where the sequence holds its
+sentences in the order of one of its rules, with other text allowed between them.
+Everything is a DataFrame expression.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Each rule is the licence's name and its sentences in order; words between braces are
-#: alternatives. A licence may have several rules.
+#: Names by which short notices call a licence.
+NAMES = {
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache Software License, Version 2.0", "Apache 2.0"],
+    "GPL-3.0": ["GNU General Public License, version 3", "GNU GPL 3", "GPL 3"],
+    "GPL-2.0": ["GNU General Public License, version 2", "GNU GPL 2", "GPL 2"],
+    "LGPL-3.0": ["GNU Lesser General Public License, version 3", "GNU LGPL 3", "LGPL 3"],
+    "AGPL-3.0": ["GNU Affero General Public License, version 3", "GNU AGPL 3", "AGPL 3"],
+    "MIT": ["MIT License"],
+    "BSD-3-Clause": ["BSD 3-Clause", "3-Clause BSD"],
+    "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0"],
+    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0", "Creative Commons Attribution-Share Alike 4.0"],
+    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0", "Creative Commons Attribution-Non Commercial 4.0"],
+    "CC0-1.0": ["CC0 1.0"],
+    "MPL-2.0": ["Mozilla Public License, version 2.0", "MPL 2.0"],
+}
+
+_GNU = "redistribute it and/or modify it under the terms of the GNU {0} as published by the Free Software Foundation"
+_GNU_HEAD = "Everyone is permitted to copy and distribute verbatim copies of this license document, but changing it is not allowed"
+
+#: Each rule is the licence's name and its sentences, or parts of sentences, in order. A
+#: licence may have several rules.
 RULES = [
-    ("Apache-2.0", ["licensed under the apache license, version 2.0"]),
-    ("Apache-2.0", ["licensed under the apache license, version 2.0 (the license)", "you may not use this file except in compliance with the license"]),
-    ("GPL-3.0", ["this work is licensed under the gnu general public license, version 3"]),
-    ("GPL-3.0", ["licensed under the gnu general public license, version 3"]),
-    ("GPL-2.0", ["licensed under the gnu general public license, version 2"]),
-    ("LGPL-3.0", ["licensed under the gnu lesser general public license, version 3"]),
-    ("AGPL-3.0", ["licensed under the gnu affero general public license, version 3"]),
-    ("MIT", ["released under the mit license"]),
-    ("MIT", ["licensed under the mit license"]),
-    ("MIT", ["permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the software), to deal in the software without restriction",
-             "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software"]),
-    ("BSD-3-Clause", ["redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-                      "redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer",
-                      "redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution",
-                      "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission"]),
-    ("CC-BY-4.0", ["licensed under cc by 4.0"]),
-    ("CC-BY-SA-4.0", ["licensed under cc by-sa 4.0"]),
-    ("CC-BY-NC-4.0", ["licensed under cc by-nc 4.0"]),
-    ("CC0-1.0", ["licensed under cc0 1.0"]),
-    ("MPL-2.0", ["this source code form is subject to the terms of the mozilla public license, v. 2.0"]),
-    ("Unlicense", ["this is free and unencumbered software released into the public domain"]),
+    *((licence, [f"licensed under the {name}"]) for licence, names in NAMES.items() for name in names),
+    ("Apache-2.0", ["Apache License Version 2.0, January 2004", "each Contributor hereby grants to You a perpetual, worldwide, non-exclusive, no-charge, royalty-free, irrevocable copyright license"]),
+    *((licence, [_GNU.format(name) + f"{either} version {number} of the License"])
+      for licence, name, number in (("GPL-3.0", "General Public License", 3), ("GPL-2.0", "General Public License", 2),
+                                    ("LGPL-3.0", "Lesser General Public License", 3), ("AGPL-3.0", "Affero General Public License", 3))
+      for either in (", either", ",")),
+    ("GPL-2.0", [_GNU.format("General Public License version 2")]),
+    ("GPL-3.0", [_GNU.format("General Public License version 3")]),
+    ("GPL-3.0", ["GNU General Public License Version 3, 29 June 2007", _GNU_HEAD]),
+    ("GPL-2.0", ["GNU General Public License Version 2, June 1991", _GNU_HEAD]),
+    ("LGPL-3.0", ["GNU Lesser General Public License Version 3, 29 June 2007", _GNU_HEAD]),
+    ("AGPL-3.0", ["GNU Affero General Public License Version 3, 19 November 2007", _GNU_HEAD]),
+    ("MIT", ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, "
+             "including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so",
+             "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software"]),
+    ("BSD-3-Clause", ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+                      "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer",
+                      "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution",
+                      "contributors may be used to endorse or promote products derived from this software without specific prior written permission"]),
+    *((licence, [f"bound by the terms and conditions of this Creative Commons {name} 4.0 International Public License"])
+      for licence, name in (("CC-BY-4.0", "Attribution"), ("CC-BY-SA-4.0", "Attribution-ShareAlike"), ("CC-BY-NC-4.0", "Attribution-NonCommercial"))),
+    ("CC0-1.0", ["CC0 1.0 Universal", "Affirmer hereby overtly, fully, permanently, irrevocably and unconditionally waives, abandons, and surrenders all of Affirmer's Copyright and Related Rights"]),
+    ("MPL-2.0", ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"]),
+    ("Unlicense", ["This is free and unencumbered software released into the public domain"]),
 ]
 
-#: A sentence ends at a line feed, or at a mark with white space or the end behind it.
-_ENDS = r"\n|[.!?;:]+(?=\s|$)"
+#: Applied in order to lower-case text, by Spark and by Python alike.
+_STEPS = [
+    ("[\"'`‘’“”]+", ""),
+    (r"(?m)^[^a-z0-9\n]+", ""),  # indents and comment marks before a line
+    (r"\n\s*\n", " . "),  # an empty line ends a sentence, other line feeds don't
+    (r"(?:\b|(?<=gpl))v(?:er|ersion)?\.?\s*(?=[0-9])", " "),  # 'v. 2.0', 'version 2' and 'gplv2' are '2'
+    (r"(?<=[0-9])\.0(?!\.?[0-9])", ""),
+    (r"\s+", " "),
+    (r"[.!?]+(?![a-z0-9])", "\n"),
+    (r"[^a-z0-9.\n]+", " "),
+    (r"\blicence", "license"),
+    (r"\b(?:licensed|released|distributed|available|published|provided) under (?:(?:the )?terms (?:and conditions )?of )?(?:(?:the|an?) )?", "licensed under "),
+]
+
+#: Texts without any of these words hold no known sentence.
+_HINT = r"(?i)licen[sc]e|released|distributed|available|published|provided|redistribut|permission|waives|public\s"
+#: Words before a notice that take it back.
+_DENIED = r"(?<!\b(?:not|never|no longer|formerly|previously)(?: be| been| yet)?)"
+
+
+def normalised(text: Column) -> Column:
+    """Lower-case words with single spaces; every sentence ends with a line feed."""
+    text = F.lower(text)
+    for pattern, new in _STEPS:
+        text = F.regexp_replace(text, pattern, new)
+    return text
 
 
-def normalised(sentence):
-    """Lower case, quotes dropped, other characters between words as one space."""
-    plain = F.regexp_replace(F.lower(sentence), "[\"'`‘’“”]+", "")
-    return F.trim(F.regexp_replace(plain, r"[\s*#/|]+", " "))
+def _normalised(sentence: str) -> str:
+    """What ``normalised`` makes of a known sentence."""
+    sentence = sentence.lower()
+    for pattern, new in _STEPS:
+        sentence = re.sub(pattern, new, sentence)
+    return sentence.strip()
 
 
 def known_sentences() -> dict[str, int]:
-    """Number of every distinct sentence of the rules."""
-    return {s: k for k, s in enumerate(dict.fromkeys(s for _, sentences in RULES for s in sentences))}
+    """Number of every distinct sentence of the rules, normalised."""
+    return {s: k for k, s in enumerate(dict.fromkeys(_normalised(s) for _, sentences in RULES for s in sentences))}
 
 
 def find_licences(documents: DataFrame) -> DataFrame:
@@ -61,16 +112,19 @@ def find_licences(documents: DataFrame) -> DataFrame:
     empty texts and for texts without a licence.
     """
     known = known_sentences()
-    first = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
-    opening = "|".join(sorted({s.split(" ")[0] for s in known}))
-    # only sentences that begin like a known one are normalised and looked up
-    parts = F.filter(F.transform(F.split(F.coalesce("text", F.lit("")), _ENDS), lambda s, i: F.struct(i.alias("place"), s.alias("text"))),
-                     lambda s: s["text"].rlike(rf"(?i)^[\s*#/|\"'`]*(?:{opening})\b"))
-    numbers = F.transform(parts, lambda s: F.struct(s["place"].alias("place"), F.try_element_at(first, normalised(s["text"])).alias("sentence")))
-    found = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.filter(numbers, lambda s: s["sentence"].isNotNull()).alias("sentences"))
+    numbers = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
+    # found without using up text, as known sentences may overlap; of those with the same start, the longest
+    wanted = "|".join(re.escape(s).replace(r"\ ", " ") for s in sorted(known, key=len, reverse=True))
+    pattern = F.lit(f"(?= ({wanted})(?: |$)){_DENIED}")
+    plain = F.when(F.col("text").rlike(_HINT), normalised(F.col("text"))).otherwise("")
+    parts = F.filter(F.split(plain, "\n"), lambda s: F.trim(s) != "")
+    found = F.flatten(F.transform(parts, lambda s, i: F.transform(
+        F.regexp_extract_all(F.concat(F.lit(" "), F.trim(s)), pattern, F.lit(1)),
+        lambda m: F.struct(i.alias("place"), F.element_at(numbers, m).alias("sentence")))))
+    found = documents.select(F.col("doc_id").cast("long").alias("doc_id"), found.alias("sentences"))
     # a rule holds if its numbers occur in the sequence in its order
     sequence = F.concat(F.lit(","), F.array_join(F.transform("sentences", lambda s: s["sentence"].cast("string")), ",,"), F.lit(","))
-    names = [F.when(F.col("sequence").rlike(".*".join(f",{known[s]}," for s in sentences)), F.lit(name)) for name, sentences in RULES]
+    names = [F.when(F.col("sequence").rlike(".*".join(f",{known[_normalised(s)]}," for s in sentences)), F.lit(name)) for name, sentences in RULES]
     return (found.withColumn("sequence", sequence)
             .select("doc_id", F.array_sort(F.array_distinct(F.array_compact(F.array(*names)))).alias("licences"), "sentences"))
 

@@ -184,6 +184,59 @@ def test_licence_rules_need_their_sentences_in_order(spark):
     assert got == {0: ["MIT"], 1: [], 2: ["CC-BY-NC-4.0"], 3: [], 4: []}
 
 
+def test_licences_are_found_in_their_real_wording(spark):
+    mit = """MIT License
+
+Copyright (c) 2020 A. Person
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+"""
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+    apache = """/*
+ * Licensed under the Apache License, Version 2.0 (the "License");
+ * you may not use this file except in compliance with the License.
+ */"""
+    gpl = """# This program is free software{0} you can redistribute it and/or modify
+# it under the terms of the GNU {1}General Public License as published by
+# the Free Software Foundation{2} either version {3} of the License, or
+# (at your option) any later version.
+"""
+    mpl = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */"""
+    want = [
+        (mit, ["MIT"]), (mit.replace("\n", "\r\n"), ["MIT"]), (bsd, ["BSD-3-Clause"]), (apache, ["Apache-2.0"]), (mpl, ["MPL-2.0"]),
+        (gpl.format(":", "", ",", 3), ["GPL-3.0"]), (gpl.format(";", "", ";", 2), ["GPL-2.0"]),
+        (gpl.format(";", "", ";", 2) + gpl.format(":", "Lesser ", ",", 3), ["GPL-2.0", "LGPL-3.0"]), (gpl.format(";", "Lesser ", ";", "2.1"), []),
+        ("This project is licensed under the MIT License.", ["MIT"]), ("It is distributed under the terms of the GPLv3, see COPYING", ["GPL-3.0"]),
+        ("This file is not licensed under the MIT License.", []), ("We asked for permission to use the licence.", []),
+    ]
+    docs = spark.createDataFrame([(i, t, None, None, "h") for i, (t, _) in enumerate(want)], SCHEMA)
+    got = {r["doc_id"]: r["licences"] for r in licences.find_licences(docs).collect()}
+    assert got == {i: names for i, (_, names) in enumerate(want)}
+
+
 def test_audit_finds_exactly_the_damaged_records(spark):
     pages = spark.createDataFrame([(i, "u", None if i % 50 == 0 else "page " * (i % 90)) for i in range(1_500)], "page_id long, url string, html string")
     other = pages.withColumn("html", F.when(F.col("page_id").isin(7, 701), F.regexp_replace("html", "^page", "pape")).otherwise(F.col("html")))
