@@ -10,6 +10,7 @@ its own best container.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -30,11 +31,24 @@ SKIPPED_NAMES = frozenset(
     "header masthead footer contentinfo complementary search searchform sidebar aside rail widget widgets related recommended recommendations "
     "comment comments commentlist respond disqus replies cookie cookies consent gdpr notice notices alert popup modal overlay newsletter subscribe subscription signup login "
     "share sharing social toolbar pagination pager copyright legal disclaimer skip hidden".split())
+#: With these around it, a word of ``SKIPPED_NAMES`` still names such a part: 'post-comments'.
+_PARTS = frozenset("area article articles bar block box button buttons entry icon item items link links list post posts section site".split())
+#: With these around it, the word tells of the layout: 'no-sidebar', 'with-comments'.
+_LAYOUT = frozenset("no not has with without overflow".split())
+#: A header of these is the article's own heading group: 'entry-header'.
+_OWN = frozenset("article content entry page post section story".split())
+#: Elements that a word of ``SKIPPED_NAMES`` within a longer name makes doubtful are left out
+#: if those of the same name hold less than this share of the page's text; else their text
+#: counts by ``DOUBTFUL`` in the choice of the container.
+LITTLE = 0.2
+DOUBTFUL = 0.5
 #: Elements whose start and end separate blocks of text.
 BLOCKS = frozenset(
     "address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html li main ol p pre section summary table tbody td "
     "tfoot th thead tr ul".split())
 CONTAINERS = frozenset("body article main section div td".split())
+#: Blocks of running text, and elements that always hold the page's main part.
+_NEVER_DOUBTFUL = frozenset("html body article main p h1 h2 h3 h4 h5 h6".split())
 #: A new start of these ends an open one.
 _CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
@@ -44,6 +58,7 @@ class Container:
     path: str
     depth: int
     blocks: list[int] = field(default_factory=list)
+    weight: float = 0.0
     score: float = 0.0
 
 
@@ -53,28 +68,60 @@ class _Open:
     path: str
     skipped: bool
     container: int
+    doubts: tuple[str, ...] = ()
 
 
-def _step(tag: str, attributes: str) -> tuple[str, bool]:
-    """The path step of an element, and whether its names set it beside the main text."""
+def _meaning(name: str) -> str:
+    """What a class, id or role says of its element: ``aside``, ``doubtful``, ``heading`` or
+    nothing."""
+    if name in SKIPPED_NAMES:
+        return "aside"
+    parts = set(re.split(r"[-_:]+", name)) - {""}
+    listed = parts & SKIPPED_NAMES
+    if not listed or parts & _LAYOUT:
+        return ""
+    if listed == {"header"} and parts & _OWN:
+        return "heading"
+    return "aside" if parts - listed <= _PARTS else "doubtful"
+
+
+def _step(tag: str, attributes: str) -> tuple[str, bool, bool, str]:
+    """The path step of an element, whether its names set it beside the main text, whether
+    they make it a heading group, and its doubtful names."""
     if not attributes:
-        return tag, False
-    names, aside = [], False
+        return tag, False, False, ""
+    names, aside, heading, doubtful = [], False, False, []
     for kind, *values in _NAMES.findall(attributes):
         kind, value = kind.lower(), next((v for v in values if v), "").lower()
         if kind == "hidden" or kind == "aria-hidden" and value == "true":
             aside = True
         words = value.split()
-        aside = aside or any(w in SKIPPED_NAMES or not SKIPPED_NAMES.isdisjoint(re.split(r"[-_:]+", w)) for w in words)
+        for word in words:
+            meaning = _meaning(word)
+            aside, heading = aside or meaning == "aside", heading or meaning == "heading"
+            if meaning == "doubtful":
+                doubtful.append(re.sub(r"\d+", "#", word))
         if kind == "class":
             names += sorted({re.sub(r"\d+", "#", w) for w in words})
-    return ".".join([tag, *names]), aside
+    return ".".join([tag, *names]), aside, heading, " ".join(sorted(doubtful))
+
+
+def _left_out(blocks: list[str], doubts: list[tuple[str, ...]]) -> set[int]:
+    """Blocks in doubtful elements that hold little of the page's text. Where these hold
+    most of it together, such names mean nothing on the page, and none is left out."""
+    total, held = sum(map(len, blocks)), Counter()
+    for block, names in zip(blocks, doubts, strict=True):
+        for name in set(names):
+            held[name] += len(block)
+    out = {k for k, names in enumerate(doubts) if any(held[name] < LITTLE * total for name in names)}
+    return out if 2 * sum(len(blocks[k]) for k in out) <= total else set()
 
 
 def containers(html: str) -> tuple[list[str], list[Container]]:
     """The page's blocks of text in order, and its containers with the blocks directly
     or indirectly in them; text beside the article is left out."""
     blocks: list[str] = []
+    doubts: list[tuple[str, ...]] = []
     found = [Container("", 0)]
     stack = [_Open("", "", False, 0)]
     pieces: list[str] = []
@@ -88,6 +135,7 @@ def containers(html: str) -> tuple[list[str], list[Container]]:
             if text:
                 found[holder].blocks.append(len(blocks))
                 blocks.append(text)
+                doubts.append(stack[-1].doubts)
             pieces = []
 
     def close(depth: int) -> None:
@@ -130,9 +178,9 @@ def containers(html: str) -> tuple[list[str], list[Container]]:
         if tag in VOID or m[4].rstrip().endswith("/") and tag not in BLOCKS:
             continue
         top = stack[-1]
-        step, aside = _step(tag, m[4])
+        step, aside, heading, doubtful = _step(tag, m[4])
         # an article's own heading group may be a header
-        skipped = top.skipped or tag in SKIPPED and tag != "header" or tag == "header" and "article" not in top.path or aside and tag not in ("html", "body", "article", "main")
+        skipped = top.skipped or tag in SKIPPED and tag != "header" or tag == "header" and not heading and "article" not in top.path or aside and tag not in ("html", "body", "article", "main")
         if skipped and not top.skipped:
             flush()
         container, path = top.container, f"{top.path}/{step}" if tag in CONTAINERS else top.path
@@ -140,24 +188,30 @@ def containers(html: str) -> tuple[list[str], list[Container]]:
             found.append(Container(path, len(stack)))
             parents.append(top.container)
             container = len(found) - 1
-        stack.append(_Open(tag, path, skipped, container))
+        inner = (*top.doubts, doubtful) if doubtful and tag in BLOCKS and tag not in _NEVER_DOUBTFUL else top.doubts
+        stack.append(_Open(tag, path, skipped, container, inner))
         holder = container
     if at < len(html) and not stack[-1].skipped:
         pieces.append(html[at:])
     flush()
     for k in range(len(found) - 1, 0, -1):  # a container also holds what is in its inner ones
         found[parents[k]].blocks += found[k].blocks
+    if any(doubts):
+        out = _left_out(blocks, doubts)
+        for c in found:
+            c.blocks = [k for k in c.blocks if k not in out]
+    weights = [len(b) * (DOUBTFUL if d else 1) for b, d in zip(blocks, doubts, strict=True)]
+    for c in found:
+        c.weight = sum(weights[k] for k in c.blocks)
     return blocks, found
 
 
 def best_container(blocks: list[str], found: list[Container]) -> int:
     """The container with most text, less what it could leave to an inner one."""
-    sizes = [len(b) for b in blocks]
     for c in found:
-        text = sum(sizes[k] for k in c.blocks)
         named = re.search(r"/(article|main)\b[^/]*$", c.path) is not None
         # of nested containers with nearly the same text, the inner one wins
-        c.score = text * (1 + 0.01 * c.depth) * (1.5 if named else 1.0)
+        c.score = c.weight * (1 + 0.01 * c.depth) * (1.5 if named else 1.0)
     return max(range(len(found)), key=lambda k: (found[k].score, found[k].depth, -k)) if blocks else 0
 
 

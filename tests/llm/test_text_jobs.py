@@ -158,6 +158,19 @@ def test_main_text_leaves_out_what_stands_beside_it(spark):
     assert got == {**dict.fromkeys(range(4), "A & B\nOne two three.\nFour five"), 9: "", 10: "", 11: "only"}
 
 
+def test_names_that_only_mention_a_part_keep_the_main_text():
+    body = "<p>" + "The main text goes on. " * 20 + "</p>"
+    want = ["Title", ("The main text goes on. " * 20).strip()]
+    aside = "<div class='sidebar'>side</div><div class='post-comments'><p>" + "a long comment " * 60 + "</p></div><div class='my-widget-x'>small</div>"
+    for name in ("content no-sidebar", "has-sidebar", "with-comments", "content-sidebar-wrap", "x-widget-text"):
+        page = f"<body><div class='{name}'><div class='entry-header'><h1>Title</h1></div>{body}</div>{aside}</body>"
+        assert boilerplate._text(*boilerplate.containers(page), None).split("\n") == want, name
+    # many small parts with such a name are the article, not something beside it
+    parts = "".join(f"<div class='kit-widget-text'><p>Part {k} of the text.</p></div>" for k in range(12))
+    page = f"<body><article><header class='entry-header'><h1>Title</h1></header>{parts}</article>{aside}</body>"
+    assert boilerplate._text(*boilerplate.containers(page), None).split("\n") == ["Title", *(f"Part {k} of the text." for k in range(12))]
+
+
 def test_neighbours_reach_recall_and_skip_unusable_vectors(spark):
     rng = np.random.default_rng(4)
     x = rng.normal(size=(3_000, 32))
