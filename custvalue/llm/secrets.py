@@ -1,11 +1,11 @@
 """Find credentials in texts: fixed patterns, and a small character network for the rest.
 
 The patterns for assignments, access keys and hexadecimal strings give the base
-findings, which always stay. Every other long token with digits is a candidate for a
+findings, which always stay. Every other long token is a candidate for a
 convolutional network over its characters and the characters around it. The network is
 trained on the corpus's own findings against its unremarkable tokens; its output is
-calibrated on rows that it wasn't fitted to, and its threshold is the highest that still
-finds the wanted share of known secrets there.
+calibrated on rows that it wasn't fitted to, and its threshold finds the wanted share of
+known secrets there with as few other tokens as possible.
 """
 
 from __future__ import annotations
@@ -29,14 +29,13 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
 _ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 
-#: A candidate is a run of at least so many token characters with two digits or more.
+#: A candidate is a run of at least so many token characters.
 LEAST = 16
 _TOKEN_GAP = np.ones(256, bool)
 _TOKEN_GAP[[ord(c) for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"]] = False
-_DIGIT = np.zeros(256, bool)
-_DIGIT[48:58] = True
 
-BEFORE, INSIDE = 16, 48
+#: Characters that the network sees: before a candidate, its first ones, its last ones, and behind it.
+BEFORE, INSIDE, LAST, BEHIND = 16, 48, 16, 16
 WIDTH = 5
 _CLASSES = 10
 
@@ -65,12 +64,14 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def window(text: str, start: int, end: int) -> np.ndarray:
-    """Character classes before and from a candidate's start; -1 where there is no text."""
-    out = np.full(BEFORE + INSIDE, -1, np.int8)
-    part = text[max(0, start - BEFORE):min(end, start + INSIDE)]
-    codes = np.minimum(np.frombuffer(part.encode("utf-32-le"), np.uint32), 127)
-    at = BEFORE - min(start, BEFORE)
-    out[at:at + len(codes)] = _CLASS[codes]
+    """Character classes before and from a candidate's start, then up to and behind its end;
+    -1 where there is no text, and between the two parts so that no filter spans both."""
+    out = np.full(BEFORE + INSIDE + WIDTH - 1 + LAST + BEHIND, -1, np.int8)
+    last = max(start, end - LAST)
+    for centre, at, first, stop in ((BEFORE, start, start - BEFORE, min(end, start + INSIDE)), (len(out) - BEHIND, end, last, end + BEHIND)):
+        first = max(0, first)
+        codes = np.minimum(np.frombuffer(text[first:stop].encode("utf-32-le", "surrogatepass"), np.uint32), 127)
+        out[centre - (at - first):centre - (at - first) + len(codes)] = _CLASS[codes]
     return out
 
 
@@ -146,7 +147,9 @@ class CharNetwork:
         return net
 
     def _calibrate(self, windows: np.ndarray, labels: np.ndarray, recall: float) -> None:
-        """Logistic scaling of the output, then the highest threshold that keeps the recall."""
+        """Logistic scaling of the output, then a threshold that keeps the recall: halfway from
+        the lowest known secret to be found down to the next row of the other class, so that
+        it doesn't hang on a single row."""
         if not len(labels) or labels.min() == labels.max():
             return
         z = self.logits(windows)
@@ -162,7 +165,9 @@ class CharNetwork:
             a, b = a + da / size, b + db / size
         self.scale, self.shift = float(a), float(b)
         known = np.sort(self.probability(windows[labels == 1]))
-        self.threshold = float(max(0.5, known[int((1 - recall) * len(known))]))
+        lowest = known[int((1 - recall) * len(known))]
+        others = self.probability(windows[labels == 0])
+        self.threshold = float(max(0.5, (lowest + others[others < lowest].max(initial=0.0)) / 2))
 
 
 def _found(batch: pa.RecordBatch) -> Iterator[tuple[int, str | None, list[tuple[int, int, int]], list[tuple[int, int]]]]:
@@ -171,8 +176,7 @@ def _found(batch: pa.RecordBatch) -> Iterator[tuple[int, str | None, list[tuple[
     column = batch.column("text")
     for first, data, bounds in tb.slices(column):
         starts, ends = tb.word_spans(data, bounds, _TOKEN_GAP)
-        digits = np.concatenate([[0], np.cumsum(_DIGIT[data])])
-        long = (ends - starts >= LEAST) & (digits[ends] - digits[starts] >= 2)
+        long = ends - starts >= LEAST
         starts, ends = starts[long], ends[long]
         cuts = np.searchsorted(starts, bounds)
         for i in range(len(bounds) - 1):

@@ -132,6 +132,23 @@ def test_character_network_tells_random_strings_from_words():
     assert (net.probability(np.stack(bad[200:])) >= net.threshold).mean() <= 0.05
 
 
+def test_network_judges_long_tokens_without_digits_and_sees_their_ends(spark):
+    rng = random.Random(8)
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    # keys made up for the test
+    keys = ["".join(rng.choice(letters) for _ in range(24)) for _ in range(320)]
+    plain = ["-".join(w.rstrip("0123456789") for w in words(rng, 5)) for _ in range(320)]
+    def window(token):
+        return secrets.window(f"see {token} there", 4, 4 + len(token))
+    net = secrets.CharNetwork.fit(np.stack([window(t) for t in keys[:300] + plain[:300]]), np.repeat([1.0, 0.0], 300).astype(np.float32))
+    docs = spark.createDataFrame([(i, f"see {t} there", None, None, "h") for i, t in enumerate(keys[300:] + plain[300:])], SCHEMA)
+    got = {r["doc_id"]: r["spans"] for r in secrets.find_secrets(docs, net).collect()}
+    assert sum(got[i] == "model:4:28" for i in range(20)) >= 18 and sum(got[i] != "" for i in range(20, 40)) <= 2
+    token = "a" * 60
+    assert (secrets.window(token + "9", 0, 61) != secrets.window(token + "b", 0, 61)).any()
+    assert (secrets.window(token + " = 1", 0, 60) != secrets.window(token + ", so", 0, 60)).any()
+
+
 @pytest.mark.skipif(not TOKENIZER.is_file(), reason="needs a tokenizer file")
 def test_packed_pieces_are_gapless_and_cover_every_token(documents, rows):
     import zlib
