@@ -3,7 +3,7 @@
 The patterns for assignments, access keys and hexadecimal strings give the base
 findings, which always stay. Every other long token is a candidate for a
 convolutional network over its characters and the characters around it. The network is
-trained on the corpus's own findings against its unremarkable tokens; its output is
+trained on the corpus's own findings against its other long tokens; its output is
 calibrated on rows that it wasn't fitted to, and its threshold finds the wanted share of
 known secrets there with as few other tokens as possible.
 """
@@ -14,7 +14,6 @@ import hashlib
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custvalue.llm import textbytes as tb
+from custvalue.sources.storage import materialize
 
 KINDS = ("assign", "access", "hex", "model")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
@@ -198,37 +198,85 @@ def _found(batch: pa.RecordBatch) -> Iterator[tuple[int, str | None, list[tuple[
             yield first + i, text, base, others
 
 
-def fit(documents: DataFrame, max_documents: int = 40_000, max_windows: int = 6_000) -> CharNetwork | None:
-    """Train on the findings of at most ``max_documents`` documents, those with the
-    smallest hash of their id; None without enough findings. Plain long words of the
-    same texts are the other class."""
-    cut = documents.where("doc_id is not null").select(F.xxhash64("doc_id").alias("h")).orderBy("h").limit(max_documents).agg(F.max("h")).first()[0]
-    if cut is None:
-        return None
+class _Smallest:
+    """The rows with the smallest keys, at most ``limit`` of them after ``cut_down``."""
+
+    def __init__(self, limit: int) -> None:
+        self.limit, self.highest, self.rows = limit, 2**64 - 1, []
+
+    def add(self, key: int, row: bytes) -> None:
+        self.rows.append((key, row))
+        if len(self.rows) >= 2 * self.limit:
+            self.cut_down()
+
+    def cut_down(self) -> None:
+        self.rows = sorted(set(self.rows))[:self.limit]
+        if len(self.rows) == self.limit:
+            self.highest = self.rows[-1][0]
+
+
+def _key(doc_id: int | None, start: int) -> int:
+    """A place in the corpus as an evenly spread number."""
+    return int.from_bytes(hashlib.blake2b(f"{doc_id}:{start}".encode(), digest_size=8).digest())
+
+
+def _shorter_words(batch: pa.RecordBatch, kept: _Smallest) -> None:
+    """Add a sample of the words that are long, but not long enough for a candidate."""
+    column, ids = batch.column("text"), batch.column("doc_id")
+    for first, data, bounds in tb.slices(column):
+        starts, ends = tb.word_spans(data, bounds, _TOKEN_GAP)
+        some = (ends - starts >= 9) & (ends - starts < LEAST)
+        starts, ends = starts[some], ends[some]
+        rows = np.searchsorted(bounds, starts, "right") - 1
+        seeds = np.array([_key(i, -1) for i in ids[first:first + len(bounds) - 1].to_pylist()], np.uint64)
+        keys = tb.mix(seeds[rows] + (starts - bounds[rows]).astype(np.uint64))
+        for k in np.argsort(keys)[:kept.limit].tolist():
+            if int(keys[k]) > kept.highest:
+                break
+            own = data[bounds[rows[k]]:starts[k]].tobytes()
+            text, at = column[first + int(rows[k])].as_py(), len(own.decode())
+            end = at + int(ends[k] - starts[k])
+            if all(end <= s or at >= e for s, _, e in base_spans(text)):
+                kept.add(int(keys[k]), window(text, at, end).tobytes())
+
+
+def fit(documents: DataFrame, max_windows: int = 6_000) -> CharNetwork | None:
+    """Train on the findings of all documents against their other candidates and shorter
+    words, from all places of the texts; None without enough findings. At most
+    ``max_windows`` of either class are used, those with the smallest hash of their place."""
+    limits = (max_windows // 2, max_windows, max_windows // 2)  # other candidates, findings, shorter words
 
     def examples(batches):
+        kept = [_Smallest(n) for n in limits]
         for batch in batches:
-            rows, labels = [], []
-            for _, text, base, _ in _found(batch):
-                if not text:
+            ids = batch.column("doc_id")
+            for row, text, base, others in _found(batch):
+                if not base and not others:
                     continue
-                for start, kind, end in base:
-                    at = ASSIGN.match(text, start).start(2) if kind == 0 else start
-                    rows.append(window(text, at, end))
-                    labels.append(1)
-                for m in islice(re.finditer(r"[A-Za-z0-9+/_=-]{9,}", text), 3):
-                    if all(m.end() <= s or m.start() >= e for s, _, e in base):
-                        rows.append(window(text, m.start(), m.end()))
-                        labels.append(0)
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array([r.tobytes() for r in rows]), pa.array(labels, pa.int32())], names=["window", "label"])
-
-    made = documents.where(F.xxhash64("doc_id") <= cut).mapInArrow(examples, "window binary, label int").distinct()
-    rows = [r for label in (0, 1) for r in made.where(F.col("label") == label).orderBy(F.xxhash64("window"), "window").limit(max_windows).collect()]
-    labels = np.array([r["label"] for r in rows], np.float32)
+                doc_id = ids[row].as_py()
+                spans = [(1, ASSIGN.match(text, start).start(2) if kind == 0 else start, end) for start, kind, end in base]
+                for group, start, end in [*spans, *((0, a, b) for a, b in others)]:
+                    key = _key(doc_id, start)
+                    if key <= kept[group].highest:
+                        kept[group].add(key, window(text, start, end).tobytes())
+            _shorter_words(batch, kept[2])
+        for group, k in enumerate(kept):
+            k.cut_down()
+            if k.rows:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([group] * len(k.rows), pa.int32()), pa.array([key.to_bytes(8) for key, _ in k.rows]), pa.array([w for _, w in k.rows])],
+                    names=["group", "key", "window"])
+
+    made = materialize(documents.select("doc_id", "text").mapInArrow(examples, "group int, key binary, window binary"), "secret-examples")
+    found = [{bytes(r["window"]) for r in made.where(F.col("group") == g).orderBy("key", "window").limit(n).collect()} for g, n in enumerate(limits)]
+    rows = [*sorted(found[1]), *sorted((found[0] | found[2]) - found[1])]
+    labels = (np.arange(len(rows)) < len(found[1])).astype(np.float32)
     if len(rows) < 20 or labels.min() == labels.max():
         return None
-    return CharNetwork.fit(np.stack([np.frombuffer(r["window"], np.int8) for r in rows]), labels)
+    windows = np.stack([np.frombuffer(r, np.int8) for r in rows])
+    # most known secrets follow a name; half of the rows hide what is around, so that the token itself counts
+    windows[::2, :BEFORE] = windows[::2, -BEHIND:] = -1
+    return CharNetwork.fit(windows, labels)
 
 
 def _joined(spans: list[tuple[int, int, int]]) -> str:

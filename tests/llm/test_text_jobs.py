@@ -149,6 +149,23 @@ def test_network_judges_long_tokens_without_digits_and_sees_their_ends(spark):
     assert (secrets.window(token + " = 1", 0, 60) != secrets.window(token + ", so", 0, 60)).any()
 
 
+def test_dated_paths_and_part_numbers_are_no_secrets(spark):
+    rng = random.Random(6)
+    def clean():
+        name = "-".join(w.rstrip("0123456789") for w in words(rng, 3))
+        return rng.choice([f"/news/20{rng.randrange(10, 25)}/{rng.randrange(10, 13)}/{rng.randrange(10, 29)}/{name}", f"part-{rng.randrange(10**4)}-{rng.randrange(10**4)}-{rng.randrange(10**4)}",
+                           f"20{rng.randrange(10, 25)}-{rng.randrange(10, 13)}-{rng.randrange(10, 29)}T{rng.randrange(10**6):06}"])
+    # texts and credentials made up for the test; the long tokens stand behind three plain words
+    texts = [f"something wonderful happening at {clean()} and {clean()} then" for _ in range(900)]
+    for k in range(0, 900, 6):
+        texts[k] += " password=" + "".join(rng.choice("abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789") for _ in range(24))
+    docs = spark.createDataFrame([(i, t, None, None, "h") for i, t in enumerate(texts)], SCHEMA)
+    network = secrets.fit(docs.where("doc_id < 600"))
+    got = [r["spans"] for r in secrets.find_secrets(docs.where("doc_id >= 600"), network).collect()]
+    assert sum("assign" in s for s in got) == 50
+    assert sum("model" in s for s in got) <= 6
+
+
 @pytest.mark.skipif(not TOKENIZER.is_file(), reason="needs a tokenizer file")
 def test_packed_pieces_are_gapless_and_cover_every_token(documents, rows):
     import zlib
