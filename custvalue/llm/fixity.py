@@ -65,29 +65,51 @@ def hash_tree(records: DataFrame, levels: int) -> DataFrame:
 
 
 def audit(first: DataFrame, second: DataFrame) -> DataFrame:
-    """``(archive, offset, page_id, length, other_length, problem)`` for every record that
-    differs between two replicas, given by ``archive_records``.
+    """``(archive, offset, other_offset, page_id, length, other_length, problem)`` for every
+    record that differs between two replicas, given by ``archive_records``.
 
-    ``problem`` is ``changed``, ``missing`` (in the second replica) or ``extra``. Equal
-    replicas, also empty ones, give no rows. After a record of another length, later
-    records of its file stand at other offsets and are reported too.
+    ``problem`` is ``changed``, ``missing`` (in the second replica), ``extra``, or ``shifted``
+    for a sound record that stands at another offset, as all do behind a record that is
+    missing, extra or of another length. Equal replicas, also empty ones, give no rows.
     """
     first, second = materialize(first, "replica"), materialize(second, "replica")
     levels = levels_for(first, second)
     trees = [hash_tree(r, levels) for r in (first, second)]
     key = ["archive", "offset"]
     differing = None
-    for level in range(levels, -1, -1):
-        if level:
-            sides = [t.where(F.col("level") == level).select(*key, "digest") for t in trees]
-        else:
-            sides = [first, second]
+    for level in range(levels, 0, -1):
+        sides = [t.where(F.col("level") == level).select(*key, "digest") for t in trees]
         if differing is not None:
-            covers = RANGE_BYTES * FANOUT ** level  # what a node of the level above covers
-            above = differing.select("archive", F.col("offset").alias("start"))
-            sides = [s.withColumn("start", F.floor(F.col("offset") / covers) * covers).join(above, ["archive", "start"], "left_semi").drop("start") for s in sides]
-        a, b = (s.select(*key, *[F.col(c).alias(f"{c}_{n}") for c in s.columns if c not in key]) for n, s in enumerate(sides))
+            sides = [_within(s, differing, RANGE_BYTES * FANOUT ** level) for s in sides]
+        a, b = (s.withColumnRenamed("digest", f"digest_{n}") for n, s in enumerate(sides))
         differing = a.join(b, key, "full").where(~F.col("digest_0").eqNullSafe(F.col("digest_1")))
-    return differing.select(
-        *key, F.coalesce("page_id_0", "page_id_1").alias("page_id"), F.col("length_0").alias("length"), F.col("length_1").alias("other_length"),
-        F.when(F.col("digest_1").isNull(), "missing").when(F.col("digest_0").isNull(), "extra").otherwise("changed").alias("problem"))
+    return _matched(*(_within(r, differing, RANGE_BYTES) for r in (first, second)))
+
+
+def _within(rows: DataFrame, differing: DataFrame, covers: int) -> DataFrame:
+    """Rows in the differing ranges, each of which covers so many bytes."""
+    above = differing.select("archive", F.col("offset").alias("start"))
+    return rows.withColumn("start", F.floor(F.col("offset") / covers) * covers).join(above, ["archive", "start"], "left_semi").drop("start")
+
+
+def _matched(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Records of both sides that differ, matched by page and digest, then by page alone.
+
+    Copies of a page with equal bytes are matched in their order. A record may have moved
+    to another range; that range differs too, so both of its places are here.
+    """
+    def joined(a, b, keys):
+        # NULL pages are matched with each other
+        order = Window.partitionBy(*keys).orderBy("offset")
+        a, b = (r.withColumn("copy", F.row_number().over(order)).select(*[F.col(c).alias(f"{c}_{n}") for c in (*r.columns, "copy")]) for n, r in enumerate((a, b)))
+        same = [F.col(f"{k}_0").eqNullSafe(F.col(f"{k}_1")) for k in (*keys, "copy")]
+        return a.join(b, same, "full").select(*[F.coalesce(f"{k}_0", f"{k}_1").alias(k) for k in keys], "offset_0", "offset_1", "length_0", "length_1")
+
+    equal = materialize(joined(first, second, ["archive", "page_id", "digest"]), "matched-records")
+    alone = [equal.where(F.col(f"offset_{1 - n}").isNull()).select("archive", "page_id", "digest", F.col(f"offset_{n}").alias("offset"), F.col(f"length_{n}").alias("length"))
+             for n in (0, 1)]
+    columns = ["archive", F.coalesce("offset_0", "offset_1").alias("offset"), F.col("offset_1").alias("other_offset"), "page_id",
+               F.col("length_0").alias("length"), F.col("length_1").alias("other_length")]
+    damaged = joined(*alone, ["archive", "page_id"]).select(
+        *columns, F.when(F.col("offset_1").isNull(), "missing").when(F.col("offset_0").isNull(), "extra").otherwise("changed").alias("problem"))
+    return damaged.unionByName(equal.where("offset_0 != offset_1").select(*columns, F.lit("shifted").alias("problem")))

@@ -294,6 +294,16 @@ def test_audit_finds_exactly_the_damaged_records(spark):
     assert fixity.audit(a.limit(0), b.limit(0)).count() == 0
 
 
+def test_audit_tells_damaged_records_from_shifted_ones(spark):
+    # damage made up for the test: a record is missing, one is cut short, one is added
+    pages = spark.createDataFrame([(i, "u", f"page {i} " * 40) for i in range(1_536) if i != 1_100], "page_id long, url string, html string")
+    other = (pages.where("page_id != 5").withColumn("html", F.when(F.col("page_id") == 600, F.lit("page")).otherwise(F.col("html")))
+             .unionByName(spark.createDataFrame([(1_100, "u", "new")], pages.schema)))
+    got = fixity.audit(fixity.archive_records(pages), fixity.archive_records(other)).collect()
+    assert sorted((r["page_id"], r["problem"]) for r in got if r["problem"] != "shifted") == [(5, "missing"), (600, "changed"), (1_100, "extra")]
+    assert sorted(r["page_id"] for r in got if r["problem"] == "shifted") == [*range(6, 512), *range(601, 1_024), *range(1_101, 1_536)]
+
+
 def test_toxicity_on_held_out_labels(spark, data_dir):
     tables = f"{data_dir}/sf0.1"
     scores = toxicity.toxicity_scores(spark, tables)
