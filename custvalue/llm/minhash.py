@@ -8,8 +8,11 @@ minima are dropped; the others are confirmed on their full sets.
 
 Groups of near copies are not expanded into pairs. Documents with equal sets are one
 class. Then, in each of a few rounds, the documents of a bucket try one central document
-of the bucket's largest group, and connected components unite what was found. What is
-still apart is compared pair by pair at the end, so no link between groups is lost.
+of the bucket's largest group, and connected components unite what was found. Documents
+of buckets that still hold several groups are compared with all others of them at the end,
+so no link between groups is lost. Those pairs aren't listed either: linked sets share one
+of the rarest fifth of their shingles, and the place of the first one bounds how much more
+they can share.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from pyspark.sql import functions as F
 
 from custvalue.llm import textbytes as tb
 from custvalue.llm.components import connected_components
-from custvalue.llm.idfilter import needed_rows
+from custvalue.llm.idfilter import frequencies, needed_rows
 from custvalue.llm.skew import split_join
 from custvalue.sources.storage import materialize
 
@@ -108,10 +111,9 @@ def _alike(pairs: DataFrame, heads: DataFrame, least: int) -> DataFrame:
     return _beside(pairs, heads, "signature").select("a", "b", "of_a", "of_b").mapInArrow(check, "a long, b long")
 
 
-def _confirmed(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets reach the similarity. Sets are made anew from the texts
-    of the documents that occur in pairs."""
-    needed = needed_rows(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
+def _sets_of(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """``(doc_id, shingles)``: the full sets of the documents in ``ids`` and maybe others."""
+    needed = needed_rows(ids)
 
     def sets(batches):
         for batch in batches:
@@ -121,6 +123,12 @@ def _confirmed(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFram
                 made = [_distinct(shingles[a:b]).tobytes() for a, b in zip(runs[:-1], runs[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, len(made)), pa.array(made, pa.binary())], names=["doc_id", "shingles"])
 
+    return documents.mapInArrow(sets, "doc_id long, shingles binary")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full sets reach the similarity."""
+
     def check(batches):
         for batch in batches:
             keep = []
@@ -130,8 +138,38 @@ def _confirmed(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFram
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    made = materialize(documents.mapInArrow(sets, "doc_id long, shingles binary"), "candidate-sets")
-    return _beside(pairs, made, "shingles").select("a", "b", "of_a", "of_b").mapInArrow(check, "a long, b long")
+    return _beside(pairs, sets, "shingles").select("a", "b", "of_a", "of_b").mapInArrow(check, "a long, b long")
+
+
+def _rest_pairs(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of documents of different groups that may reach the similarity.
+
+    Shingles are ordered from rare to frequent. Behind the first one that two sets share,
+    they have at most as many in common as the shorter rest holds; that excludes nearly
+    all pairs of a large group's outsiders, whose own changes come first.
+    """
+    frequency = frequencies(sets.select("shingles"))
+
+    def rarest(batches):
+        for batch in batches:
+            for doc_id, own in zip(batch.column("doc_id").to_pylist(), batch.column("shingles"), strict=True):
+                own = np.frombuffer(own.as_buffer(), np.uint64)
+                n = len(own)
+                first = own[np.argsort(frequency(own), kind="stable")[:n - -(-percent * n // 100) + 1]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(first.view(np.int64)), pa.array(np.full(len(first), doc_id)), pa.array(np.full(len(first), n)), pa.array(n - np.arange(len(first)))],
+                    names=["shingle", "doc_id", "n", "left"])
+
+    rows = sets.mapInArrow(rarest, "shingle long, doc_id long, n long, left long")
+    rows = materialize(rows.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")), "rare-shingles")
+    main = (rows.groupBy("shingle", "component").count().groupBy("shingle")
+            .agg(F.max(F.struct("count", "component")).alias("main"), F.count("*").alias("groups")).where("groups > 1").select("shingle", F.col("main.component").alias("main")))
+    rows = materialize(rows.join(main, "shingle"), "open-shingles")
+    # one end of a pair is outside the shingle's largest group; where both are, the pair is taken from the smaller id only
+    other = rows.select("shingle", *[F.col(c).alias(f"{c}2") for c in ("doc_id", "n", "left", "component")], (F.col("component") == F.col("main")).alias("in_main"))
+    return (rows.where("component != main").join(other, "shingle").where("component != component2 and (in_main or doc_id < doc_id2)")
+            .where(f"least(left, left2) * {100 + percent} >= {percent} * (n + n2)")
+            .select(F.greatest("doc_id", "doc_id2").alias("a"), F.least("doc_id", "doc_id2").alias("b")).distinct())
 
 
 def _open_rows(buckets: DataFrame, groups: DataFrame | None) -> DataFrame:
@@ -168,24 +206,21 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
     met = materialize(met, "met-in-bands")
     buckets = materialize(met.join(met.groupBy("doc_id").agg(F.count("*").alias("met")), "doc_id"), "buckets")
 
+    sets = materialize(_sets_of(documents, buckets.select("doc_id")), "candidate-sets")
     least = least_agreement(percent)
     links = groups = None
     for _ in range(ROUNDS):
         tries = _open_rows(buckets, groups).where("component != main").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct()
         alike = materialize(_alike(materialize(tries, "central-pairs"), heads, least), "alike-pairs")
-        found = materialize(_confirmed(alike, documents, percent), "central-links")
+        found = materialize(_confirmed(alike, sets, percent), "central-links")
         links = found if links is None else links.union(found)
         before, groups = groups, materialize(connected_components(links), "groups-so-far")
         if before is not None and found.count() * 20 < groups.count():
             break  # few documents still find a group this way
 
-    # every pair of a bucket that is still apart; one end is outside the bucket's largest group
-    rest = materialize(_open_rows(buckets, groups), "open-buckets")
-    other = rest.select("bucket", F.col("doc_id").alias("doc_id2"), F.col("component").alias("component2"), (F.col("component") == F.col("main")).alias("in_main"))
-    pairs = (rest.where("component != main").join(other, "bucket").where("component != component2 and (in_main or doc_id < doc_id2)")
-             .select(F.greatest("doc_id", "doc_id2").alias("a"), F.least("doc_id", "doc_id2").alias("b")).distinct())
-    alike = materialize(_alike(materialize(pairs, "open-pairs"), heads, least), "alike-pairs")
-    links = links.union(_confirmed(alike, documents, percent))
+    apart = sets.join(_open_rows(buckets, groups).select("doc_id").distinct(), "doc_id", "left_semi")
+    pairs = _rest_pairs(materialize(apart, "sets-apart"), groups, percent)
+    links = links.union(_confirmed(materialize(_alike(materialize(pairs, "rest-pairs"), heads, least), "alike-pairs"), sets, percent))
     joined = materialize(connected_components(links), "groups")
 
     classes = split_join(filled.select("doc_id", "n_shingles", "digest"), first, "digest").select("doc_id", "n_shingles", "class_id")
