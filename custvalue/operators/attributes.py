@@ -131,18 +131,18 @@ def order_channel_conditions() -> dict[str, Column]:
 
 def spend_ratios(df: DataFrame, key: str = KEY, item: str | Column = "item_name") -> DataFrame:
     """Rounded total spend, spend per distinct order and distinct items per distinct
-    order. Without a non-NULL price or an order both ratios are 0."""
+    order. Without an order both ratios are 0, without a price the spend per order is."""
     agg = _keyed(df, key).groupBy(key).agg(
         money_sum("unit_price").alias("_spend"),
         F.count_distinct("order_id").alias("_orders"),
         F.count_distinct(col_of(item)).alias("_items"),
     )
-    no_ratio = F.col("_spend").isNull() | (F.col("_orders") == 0)
+    no_orders = F.col("_orders") == 0
     return agg.select(
         key,
         F.coalesce(rounded_money("_spend"), F.lit(0.0)).alias("total_spend"),
-        F.when(no_ratio, F.lit(0.0)).otherwise(decimal_ratio("_spend", "_orders", 2)).alias("avg_order_value"),
-        F.when(no_ratio, F.lit(0.0)).otherwise(decimal_ratio("_items", "_orders", 2)).alias("avg_order_size"),
+        F.when(no_orders | F.col("_spend").isNull(), F.lit(0.0)).otherwise(decimal_ratio("_spend", "_orders", 2)).alias("avg_order_value"),
+        F.when(no_orders, F.lit(0.0)).otherwise(decimal_ratio("_items", "_orders", 2)).alias("avg_order_size"),
     )
 
 

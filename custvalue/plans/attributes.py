@@ -214,7 +214,7 @@ WITH a AS (
 SELECT canonical_id, COALESCE(ROUND(spend, 2), 0)::DOUBLE AS total_spend,
   CASE WHEN n_orders = 0 OR spend IS NULL THEN 0.0
        ELSE {_ratio2('spend_micro', '(n_orders * 1000000)')} END::DOUBLE AS avg_order_value,
-  CASE WHEN n_orders = 0 OR spend IS NULL THEN 0.0
+  CASE WHEN n_orders = 0 THEN 0.0
        ELSE {_ratio2('n_items', 'n_orders')} END::DOUBLE AS avg_order_size
 FROM m
 """

@@ -19,6 +19,9 @@ def test_spend_ratios_example(spark):
             ("c", 2, 2, "COMPLETE", "Website", None, "a", "x", 5.0)]
     out = A.spend_ratios(spark.createDataFrame(rows, ORDER_SCHEMA)).collect()[0]
     assert (out.total_spend, out.avg_order_value, out.avg_order_size) == (35.0, 17.5, 1.0)
+    unpriced = [("c", 1, 1, None, None, None, item, "x", None) for item in "ab"]
+    out = A.spend_ratios(spark.createDataFrame(unpriced, ORDER_SCHEMA)).collect()[0]
+    assert (out.total_spend, out.avg_order_value, out.avg_order_size) == (0.0, 0.0, 2.0)
 
 
 def test_order_attributes_rules(spark):

@@ -1,7 +1,12 @@
 import pytest
 
+from pyspark.sql import functions as F
+
 from custvalue.operators import reports as R
-from custvalue.sources.storage import append_history, current_version, new_location, read_history, read_if_written, write_snapshot
+from custvalue.sources.storage import (
+    append_history, current_version, intermediate_tables, materialize, new_location, publish_session, read_history, read_if_written, read_published,
+    write_snapshot,
+)
 
 
 def test_a_rerun_without_rows_leaves_none(spark):
@@ -31,3 +36,24 @@ def test_histogram_counts_values_at_their_nearest_centre(spark):
     for v in values:
         want[min(bins, key=lambda c: abs(c - v))] += 1
     assert bins == want and sum(bins.values()) == len(values)
+
+
+def test_a_failed_rerun_leaves_all_tables_of_the_session_as_they_were(spark):
+    root = new_location(spark, "results")
+    rows = spark.range(3).toDF("v")
+    for session in (1, 2):
+        publish_session({"a": rows, "b": rows}, root, session)
+    failing = rows.select(F.raise_error(F.lit("made up for the test")).cast("long").alias("v"))
+    with pytest.raises(Exception, match="made up"):
+        publish_session({"a": rows.limit(1), "b": failing}, root, 2)
+    assert [read_published(spark, root, t).groupBy("session_id").count().sort("session_id").collect() for t in "ab"] == [[(1, 3), (2, 3)]] * 2
+    publish_session({"a": rows.limit(1), "b": rows.limit(2)}, root, 2)
+    assert [read_published(spark, root, t).where("session_id = 2").count() for t in "ab"] == [1, 2]
+
+
+def test_intermediate_tables_go_when_their_block_ends(spark):
+    outside = materialize(spark.range(2), "kept")
+    with intermediate_tables(spark):
+        path = materialize(spark.range(2), "gone").inputFiles()[0].rsplit("/", 1)[0]
+        assert read_if_written(spark, path) is not None
+    assert read_if_written(spark, path) is None and outside.count() == 2
