@@ -3,14 +3,12 @@
 * ``train_linear``: exact least squares with intercept (MLlib's normal-equation
   solver: one distributed pass builds the small Gram matrix).
 * ``train_boosted_trees``: MLlib gradient-boosted trees with named presets.
-* ``train_sgd_shards`` + ``average_weights``: online linear learning (squared loss,
-  AdaGrad) run independently per shard, then parameter averaging. This is the only
+* ``train_sgd_shards`` + ``average_weights``: online linear learning with a choice of
+  loss, optimizer and regularizer, run independently per shard, then parameter averaging. This is the only
   Python-side code in the hot path: shards are bounded in size, each shard's rows go
   to one pandas task through Arrow, and the shard count grows with the data.
-* ``score_linear``: scores sparse feature maps with a weight table. Narrow models
-  become one projection with a literal map; wide ones are joined by feature with a
-  broadcast of checked size, or a salted shuffle join beyond it, because every
-  customer carries the same few feature names (one hot key per feature).
+* ``score_linear``: scores sparse feature maps with a weight table, joined by feature and
+  a salt, because every customer carries the same few feature names.
 """
 
 from __future__ import annotations
@@ -114,70 +112,98 @@ def tree_importances(fitted: FittedModel) -> list[tuple[str, float]]:
 SHARD_WEIGHT_SCHEMA = "shard long, feature string, weight double"
 
 
-def _adagrad_shard(eta: float, eps: float, epochs: int, l2: float, normalize: bool):
+#: Slope of each loss at a prediction's error.
+LOSS_SLOPES = {
+    "squared": lambda error: error,
+    "absolute": np.sign,
+    "huber": lambda error: np.clip(error, -1.0, 1.0),
+}
+OPTIMIZERS = ("adagrad", "adam", "sgd")
+REGULARIZERS = {
+    "none": lambda weights: 0.0,
+    "l1": np.sign,
+    "l2": lambda weights: weights,
+}
+
+
+@dataclass(frozen=True)
+class LearnerOptions:
+    """Settings of the online linear learner. ``strength`` is that of the regularizer."""
+    loss: str = "squared"
+    optimizer: str = "adagrad"
+    regularizer: str = "none"
+    strength: float = 1e-4
+    eta: float = 0.3
+    epochs: int = 50
+    batch: int = 32
+    normalize: bool = True
+
+    def __post_init__(self):
+        for name, known in (("loss", LOSS_SLOPES), ("optimizer", OPTIMIZERS), ("regularizer", REGULARIZERS)):
+            if getattr(self, name) not in known:
+                raise ValueError(f"unknown {name} {getattr(self, name)!r}; choose one of {sorted(known)}")
+
+    def describe(self) -> str:
+        return ", ".join(f"{k}={getattr(self, k)}" for k in ("loss", "optimizer", "regularizer", "eta", "epochs"))
+
+
+def learn_weights(x: np.ndarray, y: np.ndarray, options: LearnerOptions) -> np.ndarray:
+    """One weight for each column of ``x``, learned in passes over batches of its rows."""
+    scale, unit = np.ones(x.shape[1]), 1.0
+    if options.normalize:
+        scale = np.abs(x).max(axis=0, initial=0.0)
+        scale[scale == 0] = 1.0
+        unit = float(np.sqrt(np.mean(y ** 2))) or 1.0
+    x, y = x / scale, y / unit
+    slope, penalty = LOSS_SLOPES[options.loss], REGULARIZERS[options.regularizer]
+    weights, squares, momentum, step = np.zeros(x.shape[1]), np.zeros(x.shape[1]), np.zeros(x.shape[1]), 0
+    for _ in range(options.epochs):
+        for first in range(0, len(y), options.batch):
+            part, step = x[first:first + options.batch], step + 1
+            gradient = part.T @ slope(part @ weights - y[first:first + options.batch]) / len(part) + options.strength * penalty(weights)
+            if options.optimizer == "adagrad":
+                squares += gradient ** 2
+                weights -= options.eta * gradient / (np.sqrt(squares) + 1e-9)
+            elif options.optimizer == "adam":
+                momentum += 0.1 * (gradient - momentum)
+                squares += 0.001 * (gradient ** 2 - squares)
+                weights -= options.eta * momentum / (1 - 0.9 ** step) / (np.sqrt(squares / (1 - 0.999 ** step)) + 1e-9)
+            else:
+                weights -= options.eta / math.sqrt(step) * gradient
+    return weights * unit / scale
+
+
+def _shard_learner(options: LearnerOptions):
     def learn(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_order", kind="stable")
-        ys_all = pdf["_y"].to_numpy(dtype="float64", na_value=np.nan)
-        usable = ~np.isnan(ys_all)
-        # Learn on y / s_y so that the step size does not depend on the label's units.
-        s_y = float(np.sqrt(np.mean(ys_all[usable] ** 2))) if normalize and usable.any() else 1.0
-        s_y = s_y if s_y > 0 else 1.0
-        w: dict[str, float] = {}
-        g2: dict[str, float] = {}
-        scale: dict[str, float] = {}
-        seen: set[str] = set()
-        keys, vals = pdf["_keys"].to_numpy(), pdf["_vals"].to_numpy()
-        for _ in range(epochs):
-            for ks, vs, y, ok in zip(keys, vals, ys_all, usable):
-                if not ok:
-                    continue
-                y = y / s_y
-                if normalize:
-                    for k, v in zip(ks, vs):
-                        a = abs(v)
-                        if a > scale.get(k, 0.0):
-                            scale[k] = a
-                pred = 0.0
-                for k, v in zip(ks, vs):
-                    pred += w.get(k, 0.0) * v
-                err = pred - y
-                for k, v in zip(ks, vs):
-                    if v == 0:
-                        continue
-                    seen.add(k)
-                    wk = w.get(k, 0.0)
-                    g = err * v + l2 * wk
-                    acc = g2.get(k, 0.0) + g * g
-                    g2[k] = acc
-                    step = eta * g / (math.sqrt(acc) + eps)
-                    w[k] = wk - (step / scale[k] if normalize else step)
-        shard = int(pdf["shard"].iloc[0])
-        feats = sorted(seen)
-        return pd.DataFrame({"shard": np.full(len(feats), shard, dtype="int64"), "feature": feats,
-                             "weight": [w[f] * s_y for f in feats]})
+        pdf = pdf[pdf["_y"].notna()].sort_values("_order", kind="stable")
+        if pdf.empty:
+            return pd.DataFrame({"shard": np.zeros(0, "int64"), "feature": [], "weight": np.zeros(0)})
+        names, column = np.unique(np.concatenate(pdf["_keys"].to_list()), return_inverse=True)
+        x = np.zeros((len(pdf), len(names)))
+        x[np.repeat(np.arange(len(pdf)), pdf["_keys"].map(len)), column] = np.nan_to_num(np.concatenate(pdf["_vals"].to_list()).astype("float64"))
+        seen = (x != 0).any(axis=0)
+        weights = learn_weights(x[:, seen], pdf["_y"].to_numpy("float64"), options)
+        return pd.DataFrame({"shard": int(pdf["shard"].iloc[0]), "feature": names[seen], "weight": weights})
     return learn
 
 
 def train_sgd_shards(vectors: DataFrame, key: str, label: str, features_col: str = "features",
-                     rows_per_shard: int = 250_000, n_shards: int | None = None, epochs: int = 1,
-                     eta: float = 0.03, eps: float = 1e-6, l2: float = 0.0, normalize: bool = True,
-                     shard_seed: int = 43, order_seed: int = 47) -> DataFrame:
-    """Online linear regression (squared loss, AdaGrad, optional L2) per shard.
-
-    With ``normalize`` (the default) each feature's step is divided by the largest
-    absolute value of that feature seen so far in the shard (normalized online
-    learning; Ross, Mineiro and Langford, 2013) and the label is divided by its root
-    mean square in the shard (weights are scaled back), so one step size works
-    whatever the units of features and label. Without it this is plain AdaGrad
-    (Duchi, Hazan and Singer, 2011).
+                     rows_per_shard: int = 250_000, least_shards: int = 4, n_shards: int | None = None,
+                     options: LearnerOptions = LearnerOptions(), shard_seed: int = 43, order_seed: int = 47) -> DataFrame:
+    """Online linear regression, independently on every shard of the rows.
+
+    With ``options.normalize`` (the default) every feature is divided by its largest
+    absolute value in the shard and the label by its root mean square, and the weights
+    are scaled back, so one step size works whatever the units of features and label.
 
     Rows go to shards and are visited in an order both derived from seeded key
-    hashes, so a rerun gives the same weights. The shard count defaults to
-    ``ceil(rows / rows_per_shard)`` so that no pandas group outgrows a task.
-    Emits ``(shard, feature, weight)`` for each feature the shard saw non-zero.
+    hashes, so a rerun gives the same weights. There are at least ``least_shards`` shards,
+    and as many as it takes to hold about ``rows_per_shard`` rows in each, so that no
+    pandas group outgrows a task. Emits ``(shard, feature, weight)`` for each feature the
+    shard saw non-zero.
     """
     if n_shards is None:
-        n_shards = max(1, math.ceil(vectors.count() / rows_per_shard))
+        n_shards = max(least_shards, math.ceil(vectors.count() / rows_per_shard))
     data = vectors.select(
         F.floor(seeded_uniform(key, shard_seed) * n_shards).cast("long").alias("shard"),
         seeded_uniform(key, order_seed).alias("_order"),
@@ -185,8 +211,7 @@ def train_sgd_shards(vectors: DataFrame, key: str, label: str, features_col: str
         F.map_values(features_col).alias("_vals"),
         F.col(label).cast("double").alias("_y"),
     )
-    return data.groupBy("shard").applyInPandas(_adagrad_shard(eta, eps, epochs, l2, normalize),
-                                                 SHARD_WEIGHT_SCHEMA)
+    return data.groupBy("shard").applyInPandas(_shard_learner(options), SHARD_WEIGHT_SCHEMA)
 
 
 def average_weights(shard_weights: DataFrame) -> DataFrame:
@@ -205,13 +230,13 @@ def score_linear(vectors: DataFrame, weights: DataFrame, key: str, features_col:
     scores the intercept. Rows are scored each for itself, also where ids repeat."""
     ids = [key, *keep]
     bias = weights.where(F.col("feature") == intercept).agg(F.sum("weight")).first()[0] or 0.0
-    rows = vectors.withColumn("_row", F.xxhash64(*ids, F.array_sort(F.map_entries(features_col))))
     # Every customer carries the same feature names, so spread each feature over `salts`
-    # tasks by replicating the weight rows.
-    long = (rows.dropDuplicates(["_row"]).select("_row", F.explode(features_col).alias("feature", "value"))
-            .where(F.col("feature") != intercept).withColumn("_salt", F.pmod("_row", F.lit(salts)).cast("int")))
+    # tasks by replicating the weight rows. A row's own columns travel with its entries.
+    row = F.monotonically_increasing_id()
+    long = (vectors.select(*ids, features_col, row.alias("_row")).select("_row", *ids, F.explode_outer(features_col).alias("feature", "_value"))
+            .withColumn("_salt", F.pmod("_row", F.lit(salts)).cast("int")))
     w = (weights.where(F.col("feature") != intercept)
          .select("feature", F.col("weight").alias("_w"), F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt")))
-    sums = long.join(w, ["feature", "_salt"]).groupBy("_row").agg(F.sum(F.col("_w") * F.col("value")).alias("_s"))
-    return (rows.select(*ids, "_row").join(sums, "_row", "left")
-            .select(*ids, (F.lit(float(bias)) + F.coalesce("_s", F.lit(0.0))).alias("predicted_target")))
+    scored = long.join(w, ["feature", "_salt"], "left").groupBy("_row").agg(
+        *[F.first(c).alias(c) for c in ids], F.sum(F.col("_w") * F.col("_value")).alias("_s"))
+    return scored.select(*ids, (F.lit(float(bias)) + F.coalesce("_s", F.lit(0.0))).alias("predicted_target"))

@@ -9,6 +9,8 @@ root).
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,13 +27,17 @@ from custvalue.plans.models import DEFAULT_RUN_TS, MODEL_FEATURES, importance_fr
 from custvalue.plans.targets import TARGET
 from custvalue.sources.storage import (
     append_history,
+    intermediate_tables,
     materialize,
     new_location,
     read_history,
     read_snapshot,
     write_snapshot,
 )
-from custvalue.sources.tables import KEY, read_table
+from custvalue.sources.tables import EVENT_TABLES, KEY, read_table
+
+#: The model that is learned on parts of the rows and applied by joins with its weights.
+IN_DATABASE = "in_database"
 
 
 def _history(out_dir: str, name: str) -> str:
@@ -44,31 +50,45 @@ def _read_session(spark: SparkSession, out_dir: str, name: str, session_id: int)
 
 def run_model(spark: SparkSession, tables: DataFrame, fitted: FE.FeatureTransform, out_dir: str,
               session_id: int, run_ts: int = DEFAULT_RUN_TS, model: str = "linreg",
-              label_threshold: str = "median", max_iter: int | None = None) -> DataFrame:
+              label_threshold: str = "median", max_iter: int | None = None,
+              learner: M.LearnerOptions = M.LearnerOptions()) -> DataFrame:
     """Fit the chosen regressor on the training feature rows, score train, test and
     scoring rows, and store metrics, importances, labelled predictions, label counts,
     histogram, prediction statistics and the run summary for ``session_id``.
 
     ``tables`` holds the feature tables with a ``split`` column (train, test,
-    score). Returns the run's metrics rows.
+    score). ``model`` is ``linreg``, a boosting preset or ``in_database``, the averaged
+    linear model of ``learner``. Scores of all scoring rows are stored, too; labelled are
+    the scoring rows against the median, or train and test rows against the mean of the
+    training target. Returns the run's metrics rows.
     """
     label = fitted.label or fitted.target
     features = fitted.feature_names()
     train = tables.where(F.col("split") == "train")
-    if model == "linreg":
-        fm = M.train_linear(train, features, label)
-        importances = M.linear_importances(fm)
+    carried = ["split", F.col(label).alias("actual_target")]
+    if model == IN_DATABASE:
+        vectors = materialize(FE.add_intercept(tables.select(KEY, *carried, FE.feature_map(features).alias("features"))), "model_vectors")
+        weights = materialize(M.average_weights(M.train_sgd_shards(vectors.where("split = 'train'"), KEY, "actual_target", options=learner)), "weights")
+        scored = M.score_linear(vectors, weights, KEY, keep=["split", "actual_target"])
+        importances = weights.select(F.lit(utc_minutes(run_ts)).alias("runtime"), "feature", "weight")
+        params = learner.describe()
     else:
-        fm = M.train_boosted_trees(train, features, label, model, max_iter=max_iter)
-        importances = M.tree_importances(fm)
-
-    scored = materialize(M.score_model(fm, tables, KEY, label, ["split", F.col(label).alias("actual_target")]), "scored_rows")
+        if model == "linreg":
+            fm = M.train_linear(train, features, label)
+            pairs = M.linear_importances(fm)
+        else:
+            fm = M.train_boosted_trees(train, features, label, model, max_iter=max_iter)
+            pairs = M.tree_importances(fm)
+        scored = M.score_model(fm, tables, KEY, label, carried)
+        importances = importance_frame(spark, pairs, session_id, run_ts)
+        params = fm.describe()
+    scored = materialize(scored, "scored_rows")
     pairs = scored.where(F.col("split").isin("train", "test"))
 
     metrics = R.regression_metrics(pairs, session_id)
     append_history(metrics.drop("session_id"), _history(out_dir, "metrics"), session_id, run_ts)
-    append_history(importance_frame(spark, importances, session_id, run_ts).drop("session_id"),
-                   _history(out_dir, "importances"), session_id)
+    append_history(importances, _history(out_dir, "importances"), session_id)
+    append_history(scored.where("split = 'score'").select(KEY, "predicted_target"), _history(out_dir, "scores"), session_id)
 
     stats = T.target_stats(train, label)
     if label_threshold == "median":
@@ -88,7 +108,7 @@ def run_model(spark: SparkSession, tables: DataFrame, fitted: FE.FeatureTransfor
 
     sizes = {r["split"]: r["count"] for r in tables.groupBy("split").count().collect()}
     summary = R.model_run_summary(spark, session_id, utc_date(run_ts), label, sizes.get("train", 0),
-                                  sizes.get("test", 0), len(features), fm.kind, fm.describe(), fitted.scale)
+                                  sizes.get("test", 0), len(features), model, params, fitted.scale)
     append_history(summary.drop("session_id"), _history(out_dir, "run_summary"), session_id)
 
     index = R.run_index(read_history(spark, _history(out_dir, "metrics")), spark.conf.get("spark.sql.session.timeZone"))
@@ -116,30 +136,14 @@ def rerun_model_session(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 def in_database_linear_model_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                                  session_id: int = 1, run_ts: int = DEFAULT_RUN_TS,
-                                 rows_per_shard: int = 250_000) -> DataFrame:
-    """Sparse feature maps with intercept, sharded AdaGrad learners, averaged weights,
-    scoring by the weight table, metrics on the min-max scaled target and mean-based
-    labels. Returns the run's metrics."""
+                                 learner: M.LearnerOptions = M.LearnerOptions()) -> DataFrame:
+    """Sparse feature maps of all selected features with intercept, online learners on
+    shards, averaged weights, scoring by the weight table, all reports on the min-max
+    scaled target and mean-based labels. Returns the run's metrics."""
     out_dir = out_dir or new_location(spark, "linear_runs")
-    from custvalue.plans.models import scaled_training_vectors
-    vectors, label = scaled_training_vectors(spark, tables_dir)
-    vectors = materialize(vectors, "training_vectors")
-    shard_weights = M.train_sgd_shards(vectors.where(F.col("split") == "train"), KEY, label,
-                                       rows_per_shard=rows_per_shard)
-    weights = M.average_weights(shard_weights)
-    write_snapshot(weights.withColumn("session_id", F.lit(session_id).cast("long")), f"{out_dir}/weights")
-    weights = read_snapshot(spark, f"{out_dir}/weights")
-    pairs = materialize(M.score_linear(vectors.withColumnRenamed(label, "actual_target"), weights, KEY,
-                                       keep=["split", "actual_target"]), "scored_pairs")
-    metrics = R.regression_metrics(pairs, session_id)
-    append_history(metrics.drop("session_id"), _history(out_dir, "metrics"), session_id, run_ts)
-    append_history(importance_frame(spark, [(r["feature"], r["weight"]) for r in weights.collect()],
-                                    session_id, run_ts).drop("session_id"), _history(out_dir, "importances"), session_id)
-    threshold = pairs.where(F.col("split") == "train").agg(F.avg("actual_target")).first()[0]
-    threshold = None if threshold is None else round(threshold, 3)
-    labelled = R.label_predictions(pairs, KEY, threshold, session_id, label)
-    append_history(labelled.drop("session_id"), _history(out_dir, "predictions"), session_id)
-    return _read_session(spark, out_dir, "metrics", session_id)
+    with intermediate_tables(spark):
+        tables, fitted = prepare_features(spark, tables_dir, "minmax", scale_features=False, dest=f"{out_dir}/feature_tables/{session_id}")
+        return run_model(spark, tables, fitted, out_dir, session_id, run_ts, IN_DATABASE, "mean", learner=learner)
 
 
 def score_population(spark: SparkSession, tables_dir: str, weights_dest: str, predictions_dest: str,
@@ -199,30 +203,58 @@ def customer_value_end_to_end(spark: SparkSession, tables_dir: str, out_dir: str
                               session_id: int = 1, run_ts: int = DEFAULT_RUN_TS, as_of: int = DEFAULT_AS_OF,
                               model: str = "linreg", drift_limit: float = MON.DEFAULT_DRIFT_LIMIT,
                               monitored_features: int = 100, validation_list: bool = True, target: str = TARGET,
+                              filters: dict[str, str] | None = None, learner: M.LearnerOptions = M.LearnerOptions(),
                               **feature_options) -> DataFrame:
     """Launch job for one session: attribute table, feature tables, model run with
     reports, then drift of this session's predictions and of its most important
-    features against the previous sessions stored in the same ``out_dir``, and the alert
-    for prediction drift beyond ``drift_limit``. Returns the run's metrics.
-
-    The analysts' ``validation_customers`` are the test rows; without ``validation_list``
-    the test rows are a seeded part of the labelled ones. ``feature_options`` are those of
-    ``prepare_features``, such as ``scale_target`` or ``exclude``."""
+    features, indicators included, against the previous sessions stored in the same
+    ``out_dir``, and the alert for prediction drift beyond ``drift_limit``. Intermediate
+    tables are removed at the end. Returns the run's metrics.
+
+    ``model`` is one of those of ``run_model``. ``filters`` select rows of the event tables
+    by conditions on their raw columns. The analysts' ``validation_customers`` are the test
+    rows; without ``validation_list`` the test rows are a seeded part of the labelled ones.
+    ``feature_options`` are those of ``prepare_features``, such as ``scale_target`` or
+    ``exclude``."""
     out_dir = out_dir or new_location(spark, "customer_value")
-    attrs = build_customer_attributes(spark, tables_dir, f"{out_dir}/attributes", as_of)
-    validation = read_table(spark, tables_dir, "validation_customers") if validation_list else None
-    tables, fitted = prepare_features(spark, tables_dir, dest=f"{out_dir}/feature_tables/{session_id}",
-                                      attributes=attrs, validation=validation, target=target, **feature_options)
-    metrics = run_model(spark, tables, fitted, out_dir, session_id, run_ts, model)
-    stats = read_history(spark, _history(out_dir, "prediction_stats")).select(
-        "session_id", "run_ts", "dataset", "predicted_value", "mean", F.col("stdev"))
-    write_snapshot(MON.prediction_drift(stats), f"{out_dir}/prediction_drift")
-    write_snapshot(D.drift_alert(read_snapshot(spark, f"{out_dir}/prediction_drift"), drift_limit), f"{out_dir}/drift_alert")
-    top = D.top_features(read_history(spark, _history(out_dir, "importances")), monitored_features)
-    monitored = [r["feature"] for r in top.collect() if r["feature"] in attrs.columns]
-    rows = S.labelled_rows(attrs, target).withColumn("session_id", F.lit(int(session_id)).cast("long"))
-    append_history(D.run_feature_stats(rows, monitored).drop("session_id"), _history(out_dir, "feature_stats"), session_id, run_ts)
-    paired = D.previous_run_values(read_history(spark, _history(out_dir, "feature_stats")), ["column_name"],
-                                   {"avg_val": "mean_lag", "stdev_val": "stdev_lag"})
-    write_snapshot(D.kl_drift(paired, "avg_val", "mean_lag", "stdev_val", "stdev_lag"), f"{out_dir}/feature_drift")
+    with intermediate_tables(spark):
+        attrs = build_customer_attributes(spark, tables_dir, f"{out_dir}/attributes", as_of, filters)
+        validation = read_table(spark, tables_dir, "validation_customers") if validation_list else None
+        tables, fitted = prepare_features(spark, tables_dir, dest=f"{out_dir}/feature_tables/{session_id}",
+                                          attributes=attrs, validation=validation, target=target, **feature_options)
+        metrics = run_model(spark, tables, fitted, out_dir, session_id, run_ts, model,
+                            "mean" if model == IN_DATABASE else "median", learner=learner)
+        stats = read_history(spark, _history(out_dir, "prediction_stats")).select(
+            "session_id", "run_ts", "dataset", "predicted_value", "mean", F.col("stdev"))
+        write_snapshot(MON.prediction_drift(stats), f"{out_dir}/prediction_drift")
+        write_snapshot(D.drift_alert(read_snapshot(spark, f"{out_dir}/prediction_drift"), drift_limit), f"{out_dir}/drift_alert")
+        top = {r["feature"] for r in D.top_features(read_history(spark, _history(out_dir, "importances")), monitored_features).collect()}
+        monitored = [f for f in fitted.feature_names() if f in top]
+        # statistics are those of unscaled features, so that they compare between sessions
+        rows = replace(fitted, scale=False).apply(S.labelled_rows(attrs, target))
+        append_history(D.run_feature_stats(rows, monitored, by=None), _history(out_dir, "feature_stats"), session_id, run_ts)
+        paired = D.previous_run_values(read_history(spark, _history(out_dir, "feature_stats")), ["column_name"],
+                                       {"avg_val": "mean_lag", "stdev_val": "stdev_lag"})
+        write_snapshot(D.kl_drift(paired, "avg_val", "mean_lag", "stdev_val", "stdev_lag"), f"{out_dir}/feature_drift")
     return metrics
+
+
+def repeated_launch_drift(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                          launches: tuple[tuple[int, int], ...] = ((1, 1727740800), (2, DEFAULT_AS_OF))) -> DataFrame:
+    """Launch the job for several sessions, each on the events before its own time, and
+    give the last session's drift of every model feature from the session before."""
+    out_dir = out_dir or new_location(spark, "launches")
+    for session_id, as_of in launches:
+        customer_value_end_to_end(spark, tables_dir, out_dir, session_id, as_of, as_of, validation_list=False,
+                                  filters={name: f"time < {as_of}" for name in EVENT_TABLES})
+    return read_snapshot(spark, f"{out_dir}/feature_drift").where(F.col("session_id") == launches[-1][0]).select(
+        "session_id", "column_name", "avg_val", "stdev_val", "mean_lag", "stdev_lag", "kld_drift_coeff")
+
+
+def launch_in_database_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None, session_id: int = 1) -> DataFrame:
+    """Launch the job with the averaged linear model on unscaled features; gives the
+    labelled predictions of the train and test customers."""
+    out_dir = out_dir or new_location(spark, "launches")
+    customer_value_end_to_end(spark, tables_dir, out_dir, session_id, model=IN_DATABASE, validation_list=False, scale_features=False)
+    return _read_session(spark, out_dir, "predictions", session_id).select(
+        "session_id", KEY, "target", "predicted_target", "actual_target", "cltv_prediction_category")

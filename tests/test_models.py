@@ -43,7 +43,7 @@ def test_sgd_shards_beat_the_mean(spark, planted):
     scaled = planted.withColumn("y", (F.col("y") - F.lit(-20.0)) / F.lit(50.0))
     vectors = FE.add_intercept(FE.vectorize_features(scaled, "canonical_id", ["x1", "x2"])).join(
         scaled.select("canonical_id", "y", "split"), "canonical_id")
-    shards = M.train_sgd_shards(vectors.where("split = 'train'"), "canonical_id", "y", n_shards=3, epochs=3)
+    shards = M.train_sgd_shards(vectors.where("split = 'train'"), "canonical_id", "y", n_shards=3, options=M.LearnerOptions(epochs=3))
     rows = shards.collect()
     assert {r.shard for r in rows} == {0, 1, 2} and all(math.isfinite(r.weight) for r in rows)
     weights = M.average_weights(shards)
@@ -78,3 +78,18 @@ def test_repeated_ids_are_scored_row_by_row(spark):
         weights = spark.createDataFrame([("0", 1.0), ("x", 2.0)] + [(f"w{i}", 1.0) for i in range(n)], "feature string, weight double")
         got = sorted((r[0], r[1]) for r in M.score_linear(rows, weights, "id").collect())
         assert got == [("a", 3.0), ("a", 7.0), ("a", 7.0), ("b", 1.0)]
+
+
+@pytest.mark.parametrize("option", [{"loss": k} for k in M.LOSS_SLOPES] + [{"optimizer": "adam", "eta": 0.03}, {"optimizer": "sgd", "eta": 0.5}]
+                         + [{"regularizer": k} for k in M.REGULARIZERS])
+def test_every_learner_option_beats_the_mean(option):
+    rng = np.random.default_rng(5)
+    x = np.column_stack([np.ones(600), rng.normal(size=600) * 1000, rng.uniform(size=600)])
+    y = x @ [3.0, 0.02, 8.0] + rng.normal(size=600)
+    error = x @ M.learn_weights(x, y, M.LearnerOptions(**option)) - y
+    assert np.sqrt((error ** 2).mean()) < 0.5 * y.std()
+
+
+def test_unknown_learner_options_are_refused():
+    with pytest.raises(ValueError, match="unknown loss"):
+        M.LearnerOptions(loss="cubic")
