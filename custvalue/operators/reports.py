@@ -138,6 +138,22 @@ def split_distribution_summary(pairs: DataFrame, session_id: int, run_time: str,
         "stdev", "var")
 
 
+def binned_predictions(pairs: DataFrame, session_id: int, split_col: str = "split", bins: int = 10) -> DataFrame:
+    """Predicted and actual averages by height of the prediction, for every split.
+
+    A row is in bin ``floor(bins * s / n) + 1``, where ``s`` of the split's ``n`` rows have
+    a smaller prediction; equal predictions share a bin, and a bin without rows is left
+    out. That is one more than the number of the split's quantiles below the prediction,
+    so rows needn't be ranked."""
+    edges = exact_quantiles(pairs, "predicted_target", [k / bins for k in range(1, bins)], by=split_col)
+    cuts = F.broadcast(pairs.sparkSession.createDataFrame([(split, [float(v) for v in own.values()]) for split, own in edges.items()], "_split string, _cuts array<double>"))
+    bin_ = F.size(F.filter("_cuts", lambda c: c < F.col("predicted_target"))) + 1
+    return (pairs.join(cuts, F.col(split_col) == F.col("_split")).groupBy(F.col(split_col).alias("evaluation_table"), bin_.cast("long").alias("bin"))
+            .agg(F.count("*").alias("customers"), F.min("predicted_target").alias("min_predicted"), F.max("predicted_target").alias("max_predicted"),
+                 F.avg("predicted_target").alias("avg_predicted"), F.avg("actual_target").alias("avg_actual"))
+            .select(F.lit(int(session_id)).cast("long").alias("session_id"), "*"))
+
+
 def prediction_histogram(labelled: DataFrame, session_id: int, bins: int = 10) -> DataFrame:
     """Adaptive-centroid histogram of the predictions (a mergeable, bounded
     aggregate): centre rounded to 1 place as a number and as plain decimal text,

@@ -87,6 +87,7 @@ def run_model(spark: SparkSession, tables: DataFrame, fitted: FE.FeatureTransfor
 
     metrics = R.regression_metrics(pairs, session_id)
     append_history(metrics.drop("session_id"), _history(out_dir, "metrics"), session_id, run_ts)
+    append_history(R.binned_predictions(pairs, session_id), _history(out_dir, "binned_predictions"), session_id)
     append_history(importances, _history(out_dir, "importances"), session_id)
     append_history(scored.where("split = 'score'").select(KEY, "predicted_target"), _history(out_dir, "scores"), session_id)
 

@@ -97,3 +97,13 @@ def test_snapshot_and_history(spark, tmp_path):
         ST.append_history(spark.createDataFrame([(n,)], "n long"), hist, sid, 1700000000 + sid)
     got = sorted((r.session_id, r.n) for r in ST.read_history(spark, hist).collect())
     assert got == [(1, 10), (2, 21), (3, 30)]
+
+
+def test_equal_predictions_share_a_bin(spark):
+    rows = [("test", p, 1.0) for p in (10.0, 10.0, 30.0, 40.0)] + [("train", float(k), k * 2.0) for k in range(25)]
+    got = R.binned_predictions(spark.createDataFrame(rows, "split string, predicted_target double, actual_target double"), 3).collect()
+    bins = {(r.evaluation_table, r.bin): (r.customers, r.min_predicted, r.max_predicted, r.avg_actual) for r in got}
+    assert {k: v for k, v in bins.items() if k[0] == "test"} == {("test", 1): (2, 10.0, 10.0, 1.0), ("test", 6): (1, 30.0, 30.0, 1.0), ("test", 8): (1, 40.0, 40.0, 1.0)}
+    for k in range(25):
+        _, low, high, _ = bins["train", 10 * k // 25 + 1]
+        assert low <= k <= high
