@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custvalue.llm import textbytes as tb
+from custvalue.llm.idfilter import needed_rows
 from custvalue.sources.storage import materialize
 
 LEAST = 100
@@ -120,8 +121,6 @@ def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, places = batch.column("doc_id"), batch.column("places")
         for row, text in enumerate(batch.column("text")):
-            if not places[row].is_valid:
-                continue
             data = np.frombuffer(text.as_buffer(), np.uint8)
             at = np.sort(places[row].values.to_numpy())
             padded = np.concatenate([np.zeros(BEFORE, np.uint8), data, np.zeros(LEAST, np.uint8)])
@@ -205,23 +204,32 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
                                                  names=["anchor", "doc_id", "place"])
 
     schema = "anchor long, doc_id long, place int"
-    again = (documents.where("doc_id is not null").mapInArrow(places, schema).repartition("anchor").sortWithinPartitions("anchor")
+    documents = documents.where("doc_id is not null")
+    again = (documents.mapInArrow(places, schema).repartition("anchor").sortWithinPartitions("anchor")
              .mapInArrow(tb.repeated("anchor"), schema).groupBy("doc_id").agg(F.collect_list("place").alias("places")))
-    texts = materialize(documents.join(again, "doc_id", "left").select(
-        "doc_id", F.length("text").cast("long").alias("n_bytes"), "places", F.when(F.col("places").isNotNull(), F.col("text")).alias("text"),
-        F.when(F.col("places").isNull(), F.sha2("text", 256)).alias("kept_sha256")), "texts-with-anchors")
-    open_texts = texts.where("places is not null")
-    stretches = (open_texts.select("doc_id", "text", "places")
+    again = materialize(again, "repeated-anchors")
+    stretches = (_only(documents, again).select("doc_id", "text").join(again, "doc_id")
                  .mapInArrow(_strings, "anchor long, doc_id long, place long, first int, last int, around binary")
                  .repartition("anchor").sortWithinPartitions("anchor", "doc_id", "place")
                  .mapInArrow(_removed, "doc_id long, start long, end long")
                  .groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")))
-    nothing = F.array().cast("array<long>")
-    cut = (open_texts.join(stretches, "doc_id", "left")
-           .select("doc_id", "n_bytes", "text", F.coalesce("starts", nothing).alias("starts"), F.coalesce("ends", nothing).alias("ends"))
+    stretches = materialize(stretches, "repeated-stretches")
+    cut = (_only(documents, stretches).join(stretches, "doc_id").select("doc_id", F.length("text").cast("long").alias("n_bytes"), "text", "starts", "ends")
            .mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"))
-    whole = texts.where("places is null").select("doc_id", "n_bytes", F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans"), "kept_sha256")
-    return whole.unionByName(cut)
+    nothing = F.lit(0).cast("long")
+    whole = documents.select("doc_id", F.length("text").cast("long").alias("n_bytes"), nothing.alias("n_removed"), nothing.alias("n_spans"), F.sha2("text", 256).alias("kept_sha256"))
+    return whole.join(stretches.select("doc_id"), "doc_id", "left_anti").unionByName(cut)
+
+
+def _only(documents: DataFrame, rows: DataFrame) -> DataFrame:
+    """The documents that ``rows`` name, and maybe a few others, without a shuffle of texts."""
+    needed = needed_rows(rows.select("doc_id"))
+
+    def chosen(batches):
+        for batch in batches:
+            yield batch.filter(needed(batch.column("doc_id")))
+
+    return documents.mapInArrow(chosen, documents.schema)
 
 
 def without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
