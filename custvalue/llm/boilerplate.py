@@ -19,12 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.DOTALL | re.IGNORECASE)
+_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<svg\b[^<>]*/>|<(script|style|noscript|template|textarea|svg|iframe)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:=\s*[^\s\"'<>][^\s<>]*|[^<>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^>]*>", re.DOTALL | re.IGNORECASE)
 _NAMES = re.compile(r"""(?:^|\s)(class|id|role|hidden|aria-hidden)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.IGNORECASE)
 _SPACE = re.compile(r"\s+")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never hold main text.
-SKIPPED = frozenset("head title nav header footer aside form button select dialog menu figure-menu object canvas audio video map".split())
+SKIPPED = frozenset("head title nav header footer aside button select dialog menu figure-menu object canvas audio video map".split())
 #: Class, id or role words of parts beside the main text.
 SKIPPED_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner sponsor sponsored promo promoted promotion nav navbar navigation menu menubar breadcrumb breadcrumbs "
@@ -42,6 +42,9 @@ _OWN = frozenset("article content entry page post section story".split())
 #: counts by ``DOUBTFUL`` in the choice of the container.
 LITTLE = 0.2
 DOUBTFUL = 0.5
+#: A form is left out unless it holds this share: some pages are one form from end to end.
+MOST = 0.5
+_FORM = "<form>"
 #: Elements whose start and end separate blocks of text.
 BLOCKS = frozenset(
     "address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html li main ol p pre section summary table tbody td "
@@ -113,7 +116,7 @@ def _left_out(blocks: list[str], doubts: list[tuple[str, ...]]) -> set[int]:
     for block, names in zip(blocks, doubts, strict=True):
         for name in set(names):
             held[name] += len(block)
-    out = {k for k, names in enumerate(doubts) if any(held[name] < LITTLE * total for name in names)}
+    out = {k for k, names in enumerate(doubts) if any(held[name] < (MOST if name == _FORM else LITTLE) * total for name in names)}
     return out if 2 * sum(len(blocks[k]) for k in out) <= total else set()
 
 
@@ -140,7 +143,7 @@ def containers(html: str) -> tuple[list[str], list[Container]]:
 
     def close(depth: int) -> None:
         nonlocal holder
-        if any(o.tag in BLOCKS or o.skipped for o in stack[depth:]):
+        if any(o.tag in BLOCKS or o.tag == "form" or o.skipped for o in stack[depth:]):
             flush()
         del stack[depth:]
         holder = stack[-1].container
@@ -189,6 +192,9 @@ def containers(html: str) -> tuple[list[str], list[Container]]:
             parents.append(top.container)
             container = len(found) - 1
         inner = (*top.doubts, doubtful) if doubtful and tag in BLOCKS and tag not in _NEVER_DOUBTFUL else top.doubts
+        if tag == "form" and not skipped:
+            flush()
+            inner = (*inner, _FORM)
         stack.append(_Open(tag, path, skipped, container, inner))
         holder = container
     if at < len(html) and not stack[-1].skipped:
@@ -200,7 +206,7 @@ def containers(html: str) -> tuple[list[str], list[Container]]:
         out = _left_out(blocks, doubts)
         for c in found:
             c.blocks = [k for k in c.blocks if k not in out]
-    weights = [len(b) * (DOUBTFUL if d else 1) for b, d in zip(blocks, doubts, strict=True)]
+    weights = [len(b) * (DOUBTFUL if set(d) - {_FORM} else 1) for b, d in zip(blocks, doubts, strict=True)]
     for c in found:
         c.weight = sum(weights[k] for k in c.blocks)
     return blocks, found

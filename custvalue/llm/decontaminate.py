@@ -57,6 +57,11 @@ def needed_score(size: int) -> int:
     return min(size, WINDOW) - (1 + EDIT_COST) * edits_allowed(size)
 
 
+def least_stretch(size: int) -> int:
+    """Characters of a text that a match covers: a window, less what edits can take out."""
+    return min(size, WINDOW) - edits_allowed(size)
+
+
 def align(items: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Best local alignment of each row of ``items`` to the same row of ``texts``.
 
@@ -160,7 +165,8 @@ class ItemIndex:
                 a, b = max(low, bounds[text]), min(low + texts.shape[1], bounds[text + 1])
                 texts[row, a - low:b - low] = data[a:b]
             for (text, item, first), score, start, end in zip(part, *(x.tolist() for x in align(items, texts)), strict=True):
-                if score >= needed_score(len(self.texts[item])) and score > out.get((text, item), (0,))[0]:
+                size = len(self.texts[item])
+                if score >= needed_score(size) and end - start >= least_stretch(size) and score > out.get((text, item), (0,))[0]:
                     out[text, item] = (score, start + first - EDITS, end + first - EDITS)
         return out
 
@@ -180,8 +186,9 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``(doc_id, item_id, score, start, end)`` for every document and benchmark item that
     share a passage; ``start`` and ``end`` count the document's characters.
 
-    A passage is ``WINDOW`` characters of an item (a shorter item as a whole) with at most
-    ``EDITS`` edits; A-Z count as lower case. Items of fewer than ``Q`` characters and
+    A passage is a stretch that an alignment covers with at least ``WINDOW`` less ``EDITS``
+    characters and the score of a window with ``EDITS`` edits (of a shorter item, in
+    proportion); A-Z count as lower case. Items of fewer than ``Q`` characters and
     NULL texts match nothing; an item without an id is number -1.
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")

@@ -205,6 +205,24 @@ def test_names_that_only_mention_a_part_keep_the_main_text():
     assert boilerplate._text(*boilerplate.containers(page), None).split("\n") == ["Title", *(f"Part {k} of the text." for k in range(12))]
 
 
+def test_forms_closed_drawings_and_bare_attributes_keep_the_main_text():
+    body = "<p>" + "The main text goes on. " * 20 + "</p>"
+    want = ("The main text goes on. " * 20).strip()
+    pages = [f"<body><form action=/page><nav>menu</nav><div>{body}</div></form></body>", f"<body><svg/><div>{body}</div><svg>drawn</svg></body>",
+             f"<body><a href=/it's class=x></a><div>{body}</div></body>", f"<body><div>{body}</div><form>Your mail address</form></body>"]
+    for page in pages:
+        assert boilerplate._text(*boilerplate.containers(page), None) == want, page
+
+
+def test_a_short_common_run_is_no_benchmark_passage():
+    rng = random.Random(8)
+    letters = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=300))
+    index, own = decontaminate.ItemIndex([(1, letters)]), "".join(rng.choices("0123456789", k=100))
+    for run, found in ((44, 0), (52, 0), (64, 1), (90, 1)):
+        data = np.frombuffer((own + letters[100:100 + run] + own).encode(), np.uint8)
+        assert len(index.matches(data, np.array([0, len(data)]))) == found, run
+
+
 def test_neighbours_reach_recall_and_skip_unusable_vectors(spark):
     rng = np.random.default_rng(4)
     x = rng.normal(size=(3_000, 32))
