@@ -23,8 +23,9 @@ def source(spark: SparkSession, tables_dir: str, name: str, where=None) -> DataF
     return scan_source(read_table(spark, tables_dir, name), "time", where)
 
 
-def spine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.identity_spine(read_table(spark, tables_dir, "profiles"))
+def spine(spark: SparkSession, tables_dir: str, where=None) -> DataFrame:
+    profiles = read_table(spark, tables_dir, "profiles")
+    return A.identity_spine(profiles if where is None else profiles.where(where))
 
 
 def order_attributes(spark: SparkSession, tables_dir: str, as_of: int = DEFAULT_AS_OF, where=None) -> DataFrame:
@@ -42,9 +43,10 @@ def email_attributes(spark: SparkSession, tables_dir: str, as_of: int = DEFAULT_
 def customer_attributes(spark: SparkSession, tables_dir: str, as_of: int = DEFAULT_AS_OF,
                         filters: dict[str, str] | None = None) -> DataFrame:
     """The 30-column attribute table (lazy): the deduplicated spine left-joined to the
-    order, pageview and email attributes, with optional per-source raw filters."""
+    order, pageview and email attributes, with optional raw filters per table, profiles
+    included."""
     filters = filters or {}
-    return A.customer_attributes(spine(spark, tables_dir), [
+    return A.customer_attributes(spine(spark, tables_dir, filters.get("profiles")), [
         order_attributes(spark, tables_dir, as_of, filters.get("order_events")),
         pageview_attributes(spark, tables_dir, as_of, filters.get("pageviews")),
         email_attributes(spark, tables_dir, as_of, filters.get("email_events")),
