@@ -261,6 +261,34 @@ class FeatureTransform:
         return df.select(*cols, *keep)
 
 
+#: A stored fit: a row per numeric column and per value of a text or array column, in order.
+#: The row of kind ``label`` names key, target, label and whether numbers are scaled.
+FIT_SCHEMA = ("kind string, position int, column_name string, value string, min_val double, max_val double, "
+              "key string, target string, scale boolean")
+
+
+def transform_rows(spark: SparkSession, fitted: FeatureTransform) -> DataFrame:
+    """A fit as a table, from which ``transform_from_rows`` makes it again."""
+    rows = [("label", fitted.label, None, None, None, fitted.key, fitted.target, fitted.scale)]
+    rows += [("numeric", c, None, lo, hi, None, None, None) for c, (lo, hi) in fitted.numeric_ranges.items()]
+    for kind, vocabularies in (("categorical", fitted.categorical_vocab), ("array", fitted.array_vocab)):
+        rows += [(kind, c, v, None, None, None, None, None) for c, values in vocabularies.items() for v in values]
+    return spark.createDataFrame([(r[0], i, *r[1:]) for i, r in enumerate(rows)], FIT_SCHEMA)
+
+
+def transform_from_rows(rows: DataFrame) -> FeatureTransform:
+    """The fit that ``transform_rows`` made a table of; it has one row per feature."""
+    first, *others = rows.orderBy("position").collect()
+    fitted = FeatureTransform(first["key"], first["target"], scale=first["scale"], label=first["column_name"])
+    for r in others:
+        if r["kind"] == "numeric":
+            fitted.numeric_ranges[r["column_name"]] = (r["min_val"], r["max_val"])
+        else:
+            vocabularies = fitted.categorical_vocab if r["kind"] == "categorical" else fitted.array_vocab
+            vocabularies.setdefault(r["column_name"], []).append(r["value"])
+    return fitted
+
+
 def fit_feature_transform(train: DataFrame, key: str, target: str, exclude: str | None = "campaign",
                           k: int = 4, scale: bool = True, label: str | None = None,
                           use_categorical: bool = True) -> FeatureTransform:

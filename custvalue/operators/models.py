@@ -50,7 +50,7 @@ class FittedModel:
         return f"{self.kind}({opts})"
 
 
-def _assembled(df: DataFrame, features: list[str], out: str = "_x") -> DataFrame:
+def assembled(df: DataFrame, features: list[str], out: str = "_x") -> DataFrame:
     filled = df.select("*", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(f"_f_{c}") for c in features])
     return VectorAssembler(inputCols=[f"_f_{c}" for c in features], outputCol=out).transform(filled)
 
@@ -60,7 +60,7 @@ def train_linear(train: DataFrame, features: list[str], label: str) -> FittedMod
     params = {"solver": "normal", "regParam": 0.0, "elasticNetParam": 0.0, "fitIntercept": True,
               "standardization": False}
     lr = LinearRegression(featuresCol="_x", labelCol="_y", **params)
-    data = _assembled(train, features).withColumn("_y", F.col(label).cast("double"))
+    data = assembled(train, features).withColumn("_y", F.col(label).cast("double"))
     return FittedModel(lr.fit(data), list(features), label, "linreg", params)
 
 
@@ -74,7 +74,7 @@ def train_boosted_trees(train: DataFrame, features: list[str], label: str, prese
     if max_iter is not None:
         params["maxIter"] = max_iter
     gbt = GBTRegressor(featuresCol="_x", labelCol="_y", seed=seed, **params)
-    data = _assembled(train, features).withColumn("_y", F.col(label).cast("double"))
+    data = assembled(train, features).withColumn("_y", F.col(label).cast("double"))
     return FittedModel(gbt.fit(data), list(features), label, preset, params)
 
 
@@ -82,7 +82,7 @@ def score_model(fitted: FittedModel, df: DataFrame, key: str, target_name: str |
                 keep: list[str | Column] = ()) -> DataFrame:
     """``key, [keep], predicted_target, target``: predictions in the label's units, plus
     the label's name; ``keep`` carries other columns of the rows along."""
-    scored = fitted.model.transform(_assembled(df, fitted.features))
+    scored = fitted.model.transform(assembled(df, fitted.features))
     return scored.select(key, *keep, F.col("prediction").alias("predicted_target"),
                          F.lit(target_name or fitted.label).alias("target"))
 
