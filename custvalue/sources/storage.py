@@ -94,7 +94,7 @@ def read_snapshot(spark: SparkSession, dest: str) -> DataFrame:
     return spark.read.parquet(f"{dest}/snapshot={version}")
 
 
-def _remove(spark: SparkSession, paths: list[str]) -> None:
+def remove_folders(spark: SparkSession, paths: list[str]) -> None:
     """Delete folders that this run has made."""
     jvm = spark.sparkContext._jvm
     for path in paths:
@@ -117,7 +117,7 @@ def publish_session(tables: dict[str, DataFrame], root: str, session_id: int, ru
             written.append(f"{root}/{name}/version={version}")
             stamped.write.mode("errorifexists").parquet(f"{written[-1]}/session_id={int(session_id)}")
     except Exception:
-        _remove(spark, written)
+        remove_folders(spark, written)
         raise
     marks = spark.createDataFrame([(name, int(session_id), version) for name in tables], _RUN_SCHEMA)
     marks.coalesce(1).write.mode("errorifexists").parquet(f"{root}/{_COMMITS}/v={version}")
@@ -155,7 +155,7 @@ def intermediate_tables(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _intermediate.reset(before)
-        _remove(spark, made)
+        remove_folders(spark, made)
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
