@@ -4,7 +4,9 @@ Wrapped lines of a text are joined and its sentences normalised; the known sente
 licences and short notices that occur in them, also with other words around, make the
 document a sequence of their numbers. A licence is found where the sequence holds its
 sentences in the order of one of its rules, with other text allowed between them.
-Everything is a DataFrame expression.
+A tag such as ``SPDX-License-Identifier: MIT`` counts with the first identifier behind it,
+and a licence's bare name where it stands alone, as a heading does. Everything is a
+DataFrame expression.
 """
 
 from __future__ import annotations
@@ -20,9 +22,14 @@ NAMES = {
     "GPL-3.0": ["GNU General Public License, version 3", "GNU GPL 3", "GPL 3"],
     "GPL-2.0": ["GNU General Public License, version 2", "GNU GPL 2", "GPL 2"],
     "LGPL-3.0": ["GNU Lesser General Public License, version 3", "GNU LGPL 3", "LGPL 3"],
+    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1", "GNU LGPL 2.1", "LGPL 2.1"],
     "AGPL-3.0": ["GNU Affero General Public License, version 3", "GNU AGPL 3", "AGPL 3"],
-    "MIT": ["MIT License"],
+    "MIT": ["MIT License", "MIT"],
+    "ISC": ["ISC License", "ISC"],
+    "BSD-2-Clause": ["BSD 2-Clause", "2-Clause BSD"],
     "BSD-3-Clause": ["BSD 3-Clause", "3-Clause BSD"],
+    "CC-BY-3.0": ["CC BY 3.0", "Creative Commons Attribution 3.0"],
+    "CC-BY-SA-3.0": ["CC BY-SA 3.0", "Creative Commons Attribution-ShareAlike 3.0", "Creative Commons Attribution-Share Alike 3.0"],
     "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0"],
     "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0", "Creative Commons Attribution-Share Alike 4.0"],
     "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0", "Creative Commons Attribution-Non Commercial 4.0"],
@@ -30,31 +37,50 @@ NAMES = {
     "MPL-2.0": ["Mozilla Public License, version 2.0", "MPL 2.0"],
 }
 
+
+class NotNext(str):
+    """A sentence that must not be the next known one after those before it in a rule."""
+
+
+class Alone(str):
+    """Words that count only as a whole sentence, such as a heading."""
+
+
 _GNU = "redistribute it and/or modify it under the terms of the GNU {0} as published by the Free Software Foundation"
 _GNU_HEAD = "Everyone is permitted to copy and distribute verbatim copies of this license document, but changing it is not allowed"
 
+_BSD = ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution"]
+_BSD_NAMES = "contributors may be used to endorse or promote products derived from this software without specific prior written permission"
+
 #: Each rule is the licence's name and its sentences, or parts of sentences, in order. A
 #: licence may have several rules.
 RULES = [
     *((licence, [f"licensed under the {name}"]) for licence, names in NAMES.items() for name in names),
+    *((licence, [f"SPDX-License-Identifier: {licence}"]) for licence in [*NAMES, "Unlicense"]),
+    *((licence, [Alone(words)]) for licence, names in NAMES.items() for name in names
+      for words in (f"{name.removesuffix(' License')} License", f"The {name.removesuffix(' License')} License", f"License: {name}")),
     ("Apache-2.0", ["Apache License Version 2.0, January 2004", "each Contributor hereby grants to You a perpetual, worldwide, non-exclusive, no-charge, royalty-free, irrevocable copyright license"]),
     *((licence, [_GNU.format(name) + f"{either} version {number} of the License"])
       for licence, name, number in (("GPL-3.0", "General Public License", 3), ("GPL-2.0", "General Public License", 2),
-                                    ("LGPL-3.0", "Lesser General Public License", 3), ("AGPL-3.0", "Affero General Public License", 3))
+                                    ("LGPL-3.0", "Lesser General Public License", 3),
+                                    ("LGPL-2.1", "Lesser General Public License", "2.1"), ("AGPL-3.0", "Affero General Public License", 3))
       for either in (", either", ",")),
     ("GPL-2.0", [_GNU.format("General Public License version 2")]),
     ("GPL-3.0", [_GNU.format("General Public License version 3")]),
     ("GPL-3.0", ["GNU General Public License Version 3, 29 June 2007", _GNU_HEAD]),
     ("GPL-2.0", ["GNU General Public License Version 2, June 1991", _GNU_HEAD]),
     ("LGPL-3.0", ["GNU Lesser General Public License Version 3, 29 June 2007", _GNU_HEAD]),
+    ("LGPL-2.1", ["GNU Lesser General Public License Version 2.1, February 1999", _GNU_HEAD]),
     ("AGPL-3.0", ["GNU Affero General Public License Version 3, 19 November 2007", _GNU_HEAD]),
     ("MIT", ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, "
              "including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so",
              "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software"]),
-    ("BSD-3-Clause", ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-                      "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer",
-                      "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution",
-                      "contributors may be used to endorse or promote products derived from this software without specific prior written permission"]),
+    ("BSD-3-Clause", [*_BSD, _BSD_NAMES]),
+    ("BSD-2-Clause", [*_BSD, NotNext(_BSD_NAMES)]),
+    *(("ISC", [f"Permission to use, copy, modify, {word} distribute this software for any purpose with or without fee is hereby granted, "
+               "provided that the above copyright notice and this permission notice appear in all copies"]) for word in ("and", "and/or")),
     *((licence, [f"bound by the terms and conditions of this Creative Commons {name} 4.0 International Public License"])
       for licence, name in (("CC-BY-4.0", "Attribution"), ("CC-BY-SA-4.0", "Attribution-ShareAlike"), ("CC-BY-NC-4.0", "Attribution-NonCommercial"))),
     ("CC0-1.0", ["CC0 1.0 Universal", "Affirmer hereby overtly, fully, permanently, irrevocably and unconditionally waives, abandons, and surrenders all of Affirmer's Copyright and Related Rights"]),
@@ -91,11 +117,20 @@ def normalised(text: Column) -> Column:
 
 
 def _normalised(sentence: str) -> str:
-    """What ``normalised`` makes of a known sentence."""
-    sentence = sentence.lower()
+    """What ``normalised`` makes of a known sentence; bars stand for a sentence's ends."""
+    text = sentence.lower()
     for pattern, new in _STEPS:
-        sentence = re.sub(pattern, new, sentence)
-    return sentence.strip()
+        text = re.sub(pattern, new, text)
+    return f"| {text.strip()} |" if isinstance(sentence, Alone) else text.strip()
+
+
+def _in_order(sentences: list[str], known: dict[str, int]) -> str:
+    """Pattern of a rule in a sequence of sentence numbers."""
+    pattern = ""
+    for sentence in sentences:
+        number = f",{known[_normalised(sentence)]},"
+        pattern += f"(?!{number})" if isinstance(sentence, NotNext) else f".*{number}"
+    return pattern
 
 
 def known_sentences() -> dict[str, int]:
@@ -119,12 +154,12 @@ def find_licences(documents: DataFrame) -> DataFrame:
     plain = F.when(F.col("text").rlike(_HINT), normalised(F.col("text"))).otherwise("")
     parts = F.filter(F.split(plain, "\n"), lambda s: F.trim(s) != "")
     found = F.flatten(F.transform(parts, lambda s, i: F.transform(
-        F.regexp_extract_all(F.concat(F.lit(" "), F.trim(s)), pattern, F.lit(1)),
+        F.regexp_extract_all(F.concat(F.lit(" | "), F.trim(s), F.lit(" |")), pattern, F.lit(1)),
         lambda m: F.struct(i.alias("place"), F.element_at(numbers, m).alias("sentence")))))
     found = documents.select(F.col("doc_id").cast("long").alias("doc_id"), found.alias("sentences"))
     # a rule holds if its numbers occur in the sequence in its order
     sequence = F.concat(F.lit(","), F.array_join(F.transform("sentences", lambda s: s["sentence"].cast("string")), ",,"), F.lit(","))
-    names = [F.when(F.col("sequence").rlike(".*".join(f",{known[_normalised(s)]}," for s in sentences)), F.lit(name)) for name, sentences in RULES]
+    names = [F.when(F.col("sequence").rlike(_in_order(sentences, known)), F.lit(name)) for name, sentences in RULES]
     return (found.withColumn("sequence", sequence)
             .select("doc_id", F.array_sort(F.array_distinct(F.array_compact(F.array(*names)))).alias("licences"), "sentences"))
 

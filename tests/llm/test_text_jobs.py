@@ -293,7 +293,7 @@ modification, are permitted provided that the following conditions are met:
     want = [
         (mit, ["MIT"]), (mit.replace("\n", "\r\n"), ["MIT"]), (bsd, ["BSD-3-Clause"]), (apache, ["Apache-2.0"]), (mpl, ["MPL-2.0"]),
         (gpl.format(":", "", ",", 3), ["GPL-3.0"]), (gpl.format(";", "", ";", 2), ["GPL-2.0"]),
-        (gpl.format(";", "", ";", 2) + gpl.format(":", "Lesser ", ",", 3), ["GPL-2.0", "LGPL-3.0"]), (gpl.format(";", "Lesser ", ";", "2.1"), []),
+        (gpl.format(";", "", ";", 2) + gpl.format(":", "Lesser ", ",", 3), ["GPL-2.0", "LGPL-3.0"]), (gpl.format(";", "Lesser ", ";", "2.1"), ["LGPL-2.1"]),
         ("This project is licensed under the MIT License.", ["MIT"]), ("It is distributed under the terms of the GPLv3, see COPYING", ["GPL-3.0"]),
         ("This file is not licensed under the MIT License.", []), ("We asked for permission to use the licence.", []),
     ]
@@ -302,6 +302,37 @@ modification, are permitted provided that the following conditions are met:
     assert got == {i: names for i, (_, names) in enumerate(want)}
 
 
+def test_licences_are_found_by_tags_headings_and_short_names(spark):
+    bsd = """Redistribution and use in source and binary forms, with or without modification, are permitted
+provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions
+   and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions
+   and the following disclaimer in the documentation and/or other materials provided with the distribution.
+"""
+    isc = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""
+    lgpl = """This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version."""
+    want = [
+        ("// SPDX-License-Identifier: MIT\n#include <a.h>", ["MIT"]), ("# SPDX-License-Identifier: GPL-3.0-or-later", ["GPL-3.0"]),
+        ("SPDX-License-Identifier: LGPL-2.1-only", ["LGPL-2.1"]), ("Licensed under MIT.", ["MIT"]),
+        ("# MIT License\n\nCopyright (c) 2020 A. Person", ["MIT"]), ("The ISC License\n\nCopyright", ["ISC"]), ("License: Apache 2.0", ["Apache-2.0"]),
+        (bsd, ["BSD-2-Clause"]), (isc, ["ISC"]), (lgpl, ["LGPL-2.1"]),
+        ("Text is available under CC BY-SA 3.0.", ["CC-BY-SA-3.0"]),
+        ("We compared the MIT License with others.", []), ("She studied at MIT. A license is needed.", []),
+    ]
+    docs = spark.createDataFrame([(i, t, None, None, "h") for i, (t, _) in enumerate(want)], SCHEMA)
+    got = {r["doc_id"]: r["licences"] for r in licences.find_licences(docs).collect()}
+    assert got == {i: names for i, (_, names) in enumerate(want)}
+    assert licences.find_licences(docs.limit(0)).isEmpty()
+
+
 def test_audit_finds_exactly_the_damaged_records(spark):
     pages = spark.createDataFrame([(i, "u", None if i % 50 == 0 else "page " * (i % 90)) for i in range(1_500)], "page_id long, url string, html string")
     other = pages.withColumn("html", F.when(F.col("page_id").isin(7, 701), F.regexp_replace("html", "^page", "pape")).otherwise(F.col("html")))
