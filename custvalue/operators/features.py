@@ -144,10 +144,11 @@ def multi_hot_columns(col: str, vocab: list[str], match: str = "exact") -> list[
     return out
 
 
-def to_long(df: DataFrame, key: str, cols: list[str], name_col: str = "feature", value_col: str = "indicator") -> DataFrame:
+def to_long(df: DataFrame, key: str, cols: list[str], name_col: str = "feature", value_col: str = "indicator",
+            keep: tuple[str, ...] = ()) -> DataFrame:
     """Wide indicator columns to ``(key, feature, value)`` rows."""
     pairs = F.array(*[F.struct(F.lit(c).alias(name_col), F.col(c).alias(value_col)) for c in cols])
-    return df.select(key, F.inline(pairs))
+    return df.select(*keep, key, F.inline(pairs))
 
 
 def minmax_column(x: str | Column, lo: float | None, hi: float | None, places: int = 3) -> Column:

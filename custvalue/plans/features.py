@@ -19,7 +19,7 @@ from custvalue.plans.attributes import (
 )
 from custvalue.plans.targets import TARGET, TARGET_CTES_SQL, split_base
 from custvalue.sources.storage import materialize, new_location, write_snapshot, read_snapshot
-from custvalue.sources.tables import KEY
+from custvalue.sources.tables import KEY, read_table
 
 EXCLUDE = "campaign"
 TOP_K = 4
@@ -187,6 +187,16 @@ def prepare_model_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prepare_features(spark, tables_dir)[0]
 
 
+def feature_job_with_settings(spark: SparkSession, tables_dir: str, target: str = "total_orders", scale_target: str | None = "minmax",
+                              exclude: str = "campaign|path", indicators: int = 3, validation_list: bool = True) -> DataFrame:
+    """The feature job under an analyst's settings, those of ``prepare_features``, with the
+    ``validation_customers`` as test rows. Gives the stored train, test and scoring tables in
+    long form: ``split, canonical_id, feature, value``, the label included."""
+    validation = read_table(spark, tables_dir, "validation_customers") if validation_list else None
+    tables, fitted = prepare_features(spark, tables_dir, scale_target, target=target, exclude=exclude, indicators=indicators, validation=validation)
+    return FE.to_long(tables, KEY, [fitted.label, *fitted.feature_names()], value_col="value", keep=("split",))
+
+
 def feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The final feature table of the scoring rows (every customer), with the fit of
     the training rows."""

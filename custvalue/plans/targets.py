@@ -114,6 +114,13 @@ def scaled_scoring_target(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.scale_target(scored, TARGET, stats, ["minmax", "zscore", "ln", "robust"])
 
 
+def scaled_holdout_target(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The target of the labelled base and of the analysts' holdout customers, scaled four
+    ways with the statistics of the whole labelled base."""
+    splits = materialize(holdout_split(spark, tables_dir), "holdout_split")
+    return T.scale_target(splits, TARGET, training_stats(splits), ["minmax", "zscore", "ln", "robust"])
+
+
 def clipped_spend(spark: SparkSession, tables_dir: str, ratio: float = 1.5) -> DataFrame:
     return T.clip_outliers(materialize(scored_customers(spark, tables_dir), "scored_customers"), TARGET, ratio)
 
@@ -202,13 +209,22 @@ UNION ALL
 SELECT canonical_id, 'score' AS source, total_spend FROM scored
 """
 
-HOLDOUT_SPLIT_SQL = f"""WITH {TARGET_CTES_SQL}
+_HOLDOUT_ROWS = """
 SELECT canonical_id, 'train' AS split, total_spend FROM labelled
 UNION ALL
 SELECT s.canonical_id, 'test' AS split, s.total_spend FROM scored s
 WHERE s.canonical_id IN (SELECT canonical_id FROM validation_customers WHERE canonical_id IS NOT NULL)
 """
 
+HOLDOUT_SPLIT_SQL = f"WITH {TARGET_CTES_SQL} {_HOLDOUT_ROWS}"
+
+# Here the statistics are those of the whole labelled base, not of a part of it.
+SCALED_HOLDOUT_TARGET_SQL = f"""WITH {TARGET_CTES_SQL.replace("FROM splits WHERE split = 'train'", "FROM labelled")}
+SELECT canonical_id, split, total_spend,
+  {', '.join(f"{_scaling(m, 'total_spend')} AS total_spend_{m}" for m in ('minmax', 'zscore', 'ln', 'robust'))}
+FROM ({_HOLDOUT_ROWS}) holdout, stats
+"""
+
 CLIPPED_SPEND_SQL = f"""WITH {TARGET_CTES_SQL},
 ranked_all AS (
   SELECT total_spend AS y, ROW_NUMBER() OVER (ORDER BY total_spend) AS rn, COUNT(*) OVER () AS n

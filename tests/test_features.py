@@ -3,7 +3,9 @@ from pyspark.sql import functions as F
 from custvalue.operators import features as FE
 from custvalue.operators.attributes import ATTRIBUTE_COLUMNS
 from custvalue.operators.ranking import top_categories
+from custvalue.plans import features as plans
 from custvalue.plans.attributes import customer_attributes
+from custvalue.sources.tables import KEY, read_table
 
 
 def test_classify_attribute_table(spark, sf001):
@@ -66,3 +68,22 @@ def test_fitted_transform_serves_all_rows(spark):
     assert a.columns == b.columns == ["canonical_id", "total_spend", "cat_x", "cat_y", "n"]
     assert b.first().asDict() == {"canonical_id": "d", "total_spend": None, "cat_x": 0.0, "cat_y": 0.0, "n": 1.5}
     assert all(0.0 <= r.n <= 1.0 for r in a.collect())
+
+
+def test_feature_job_under_other_settings(spark, odd):
+    rows = plans.feature_job_with_settings(spark, odd).toPandas()
+    assert not rows.duplicated(["split", KEY, "feature"]).any()
+    attributes = customer_attributes(spark, odd).toPandas().set_index(KEY)
+    train = attributes[attributes["total_orders"].fillna(0) != 0]
+    wide = {split: part.pivot(index=KEY, columns="feature", values="value") for split, part in rows.groupby("split")}
+    assert set(wide["train"].index) == set(train.index) and set(wide["score"].index) == set(attributes.index)
+    listed = set(read_table(spark, odd, "validation_customers").toPandas()[KEY])
+    assert set(wide["test"].index) == listed & set(attributes.index)
+    assert not [c for c in wide["score"] if "campaign" in c or "path" in c]
+    for name, label in (("total_spend", "total_spend"), ("total_orders", "total_orders_minmax"), ("email_sends", "email_sends")):
+        low, high = train[name].min(), train[name].max()
+        want = ((attributes[name] - low) / (high - low)).reindex(wide["score"].index)
+        assert ((wide["score"][label] - want).abs().fillna(0) <= 0.00051).all() and (wide["score"][label].isna() == want.isna()).all()
+    top = train["most_ordered_category"].value_counts(dropna=False)
+    shown = [c for c in wide["score"] if c.startswith("most_ordered_category_")]
+    assert 2 <= len(shown) <= 3 and all(top[c.removeprefix("most_ordered_category_")] >= top.iloc[2] for c in shown)
