@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from custvalue.functions.columns import MONEY, gaussian_kld, normalize, round_half_away, whole_days
@@ -23,27 +23,39 @@ def attributes_as_of_cutoffs(orders: DataFrame, cutoffs: dict[int, int], key: st
     """Point-in-time order attributes for several runs in one pass.
 
     Session ``s`` sees only rows with a time before ``cutoffs[s]`` and uses that
-    cutoff as ``as_of``. Each row is tagged with every session that can see it and
-    all sessions are aggregated together by ``(session_id, key)``. Late-arriving rows
-    count by event time.
+    cutoff as ``as_of``. Late-arriving rows count by event time.
+
+    A value counts for every session whose cutoff is later than the value's first time, so
+    lines are reduced to one row per order and one per item, and none is copied for a
+    session or for a distinct count.
     """
     sessions = sorted(cutoffs)
-    tag = F.array(*[F.when(F.col("tstamp") < F.lit(cutoffs[s]), F.lit(s).cast("long")) for s in sessions])
-    cut_map = F.create_map(*[x for s in sessions for x in (F.lit(s), F.lit(cutoffs[s]))])
-    rows = (orders.where(F.col(key).isNotNull() & F.col("tstamp").isNotNull())
-            .select(F.explode(tag).alias("session_id"), key, "tstamp", "order_id", "unit_price",
-                    normalize("item_name").alias("item"))
-            .where(F.col("session_id").isNotNull()))
-    agg = rows.groupBy("session_id", key).agg(
-        F.sum(F.col("unit_price").cast(MONEY)).alias("_spend"),
-        F.count_distinct("order_id").alias("total_orders"),
-        F.count_distinct("item").alias("distinct_items_ordered"),
-        F.max("tstamp").alias("_last"))
-    return agg.select(
-        "session_id", key,
-        F.coalesce(F.round("_spend", 2).cast("double"), F.lit(0.0)).alias("total_spend"),
-        "total_orders", "distinct_items_ordered",
-        whole_days(F.element_at(cut_map, F.col("session_id")), "_last").alias("days_since_last_order"))
+    lines = (orders.where(F.col(key).isNotNull() & F.col("tstamp").isNotNull())
+             .select(key, "tstamp", "order_id", F.col("unit_price").cast(MONEY).alias("price"), normalize("item_name").alias("item")))
+
+    def seen(s: int, time: str) -> Column:
+        return F.col(time) < F.lit(cutoffs[s])
+
+    by_order = lines.groupBy(key, "order_id").agg(
+        F.min("tstamp").alias("_first"),
+        *[F.sum(F.when(seen(s, "tstamp"), F.col("price"))).alias(f"_spend_{s}") for s in sessions],
+        *[F.max(F.when(seen(s, "tstamp"), F.col("tstamp"))).alias(f"_last_{s}") for s in sessions])
+    totals = by_order.groupBy(key).agg(
+        *[F.sum(f"_spend_{s}").alias(f"_spend_{s}") for s in sessions],
+        *[F.max(f"_last_{s}").alias(f"_last_{s}") for s in sessions],
+        *[F.count(F.when(seen(s, "_first"), F.col("order_id"))).alias(f"_orders_{s}") for s in sessions])
+    items = lines.groupBy(key, "item").agg(F.min("tstamp").alias("_first")).groupBy(key).agg(
+        *[F.count(F.when(seen(s, "_first"), F.col("item"))).alias(f"_items_{s}") for s in sessions])
+    runs = F.array(*[F.struct(
+        F.lit(s).cast("long").alias("session_id"),
+        F.coalesce(F.round(f"_spend_{s}", 2).cast("double"), F.lit(0.0)).alias("total_spend"),
+        F.col(f"_orders_{s}").alias("total_orders"), F.col(f"_items_{s}").alias("distinct_items_ordered"),
+        whole_days(F.lit(cutoffs[s]), f"_last_{s}").alias("days_since_last_order")) for s in sessions])
+    # A session has the customers with a line before its cutoff, and only those have a last one.
+    return (totals.join(items, key).select(key, F.explode(runs).alias("_run"))
+            .where(F.col("_run.days_since_last_order").isNotNull())
+            .select("_run.session_id", key, "_run.total_spend", "_run.total_orders", "_run.distinct_items_ordered",
+                    "_run.days_since_last_order"))
 
 
 def latest_run(history: DataFrame) -> DataFrame:

@@ -107,3 +107,13 @@ def test_equal_predictions_share_a_bin(spark):
     for k in range(25):
         _, low, high, _ = bins["train", 10 * k // 25 + 1]
         assert low <= k <= high
+
+
+def test_point_in_time_attributes_copy_no_line(spark):
+    # Made-up lines: an order and an item that come back later, and a line without an order, item or price.
+    rows = [("a", 5, 1, "Pen", 1.0), ("a", 15, 1, "Ink", 2.0), ("a", 25, 2, "pen ", 4.0), ("b", 15, None, None, None)]
+    df = spark.createDataFrame(rows, "canonical_id string, tstamp long, order_id long, item_name string, unit_price double")
+    out = D.attributes_as_of_cutoffs(df, {1: 10, 2: 20, 3: 30})
+    assert sorted(map(tuple, out.collect())) == [
+        (1, "a", 1.0, 1, 1, 0), (2, "a", 3.0, 1, 2, 0), (2, "b", 0.0, 0, 0, 0), (3, "a", 7.0, 2, 2, 0), (3, "b", 0.0, 0, 0, 0)]
+    assert "Expand" not in out._jdf.queryExecution().optimizedPlan().toString()
