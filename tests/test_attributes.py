@@ -45,6 +45,18 @@ def test_order_attributes_rules(spark):
     assert r.last_ordered_category == "books_toys"
 
 
+def test_no_aggregate_sorts_the_event_rows(spark, capsys):
+    """Aggregates that hold texts sort their input, so they get rows that are counted already."""
+    orders = spark.createDataFrame([], ORDER_SCHEMA)
+    views = spark.createDataFrame([], "canonical_id string, tstamp long, path string")
+    emails = spark.createDataFrame([], "canonical_id string, tstamp long, event_type string, email_name string, campaign_name string")
+    for table in (A.order_attributes(orders, 0), A.pageview_attributes(views, 0), A.email_attributes(emails, 0)):
+        table.explain()
+        aggregates = [line for line in capsys.readouterr().out.splitlines() if "Aggregate(" in line or "Scan" in line]
+        first = [above for above, line in zip(aggregates, aggregates[1:]) if "Scan" in line]
+        assert first and all(" HashAggregate(" in f" {line.split('- ')[-1]}" for line in first)
+
+
 def test_most_frequent_value_ties(spark):
     df = spark.createDataFrame([("a", None), ("a", None), ("a", "x"), ("b", "b"), ("b", "a"), ("c", None), ("c", "z")],
                                "canonical_id string, v string")
