@@ -108,7 +108,9 @@ def refresh_customer_attributes(spark: SparkSession, tables_dir: str, dest: str,
     fresh = materialize(refreshed_attributes(spark, tables_dir, read_snapshot(spark, dest), since, as_of), "refreshed_attributes")
     table = fresh.drop("rebuilt")
     if audit:
-        write_snapshot(attribute_changes(table, customer_attributes(spark, tables_dir, as_of)), f"{dest}/differences")
+        # stored first, so that no task holds the rows of the rebuild and of the comparison at once
+        rebuilt = materialize(customer_attributes(spark, tables_dir, as_of), "full_rebuild")
+        write_snapshot(attribute_changes(table, rebuilt), f"{dest}/differences")
     write_snapshot(table, dest)
     return fresh
 

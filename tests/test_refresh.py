@@ -54,6 +54,19 @@ def test_only_touched_customers_are_rebuilt(spark, tables, dest):
     assert _rows(again.drop("rebuilt")) == want and not any(r.rebuilt for r in again.collect())
 
 
+def test_refresh_is_compared_with_a_stored_rebuild(spark, tables, dest, monkeypatch, capsys):
+    compare = refresh.attribute_changes
+
+    def stored_only(old, new):
+        new.explain()
+        assert "Aggregate" not in capsys.readouterr().out
+        return compare(old, new)
+
+    monkeypatch.setattr(refresh, "attribute_changes", stored_only)
+    refresh.refresh_customer_attributes(spark, tables, dest, STORED, NOW, audit=True)
+    assert read_snapshot(spark, f"{dest}/differences").count() == 0
+
+
 def test_refresh_needs_whole_days(spark, tables, dest):
     with pytest.raises(ValueError, match="whole days"):
         refresh.refresh_customer_attributes(spark, tables, dest, STORED, NOW + 1)
