@@ -2,7 +2,8 @@
 
 * ``train_linear``: exact least squares with intercept (MLlib's normal-equation
   solver: one distributed pass builds the small Gram matrix).
-* ``train_boosted_trees``: MLlib gradient-boosted trees with named presets.
+* ``train_boosted_trees``: MLlib gradient-boosted trees with named presets, fitted on
+  one weighted row for each combination of features.
 * ``train_sgd_shards`` + ``average_weights``: online linear learning with a choice of
   loss, optimizer and regularizer, run independently per shard, then parameter averaging. This is the only
   Python-side code in the hot path: shards are bounded in size, each shard's rows go
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 
 from custvalue.functions.columns import seeded_uniform
 from custvalue.operators.features import INTERCEPT_FEATURE
+from custvalue.sources.storage import materialize
 
 # Boosting presets named after the single-machine boosters they stand in for:
 # rounds, learning rate and tree depth, and each booster's default smallest leaf
@@ -73,9 +75,33 @@ def train_boosted_trees(train: DataFrame, features: list[str], label: str, prese
     params = dict(BOOSTING_PRESETS[preset])
     if max_iter is not None:
         params["maxIter"] = max_iter
-    gbt = GBTRegressor(featuresCol="_x", labelCol="_y", seed=seed, **params)
-    data = assembled(train, features).withColumn("_y", F.col(label).cast("double"))
-    return FittedModel(gbt.fit(data), list(features), label, preset, params)
+    data, n_rows = weighted_rows(train, features, label)
+    gbt = GBTRegressor(featuresCol="_x", labelCol="_y", weightCol="_n", seed=seed, **params | smallest_leaf(params, n_rows))
+    return FittedModel(gbt.fit(assembled(data, features)), list(features), label, preset, params)
+
+
+def weighted_rows(train: DataFrame, features: list[str], label: str) -> tuple[DataFrame, int]:
+    """``[features], _y, _n``: one row for all that have the same features, with their mean
+    label and their number; also the number of rows in ``train``.
+
+    Trees can't tell such rows apart, and with squared loss their mean label weighted by
+    their number gives the same splits and leaves. Boosting passes over its rows hundreds
+    of times, so it gets the few combinations of counts and days that customers have."""
+    values = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in features]
+    rows = train.select(*values, F.col(label).cast("double").alias("_label"))
+    # A missing label stays missing, so that the fit refuses it.
+    mean = F.when(F.count("_label") == F.count("*"), F.avg("_label"))
+    data = materialize(rows.groupBy(*features).agg(mean.alias("_y"), F.count("*").cast("double").alias("_n")), "weighted_rows")
+    return data, int(data.agg(F.sum("_n")).first()[0] or 0)
+
+
+def smallest_leaf(params: dict, n_rows: int) -> dict:
+    """The settings that keep ``minInstancesPerNode`` training rows in a leaf when rows are
+    weighted: MLlib counts weighted rows once, so the limit has to be a part of all weight."""
+    least = params.get("minInstancesPerNode", 1)
+    if least == 1 or n_rows < 2 * least:  # too few rows for any split
+        return {}
+    return {"minInstancesPerNode": 1, "minWeightFractionPerNode": (least - 0.5) / n_rows}
 
 
 def score_model(fitted: FittedModel, df: DataFrame, key: str, target_name: str | None = None,

@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from custvalue.operators import features as FE
@@ -72,6 +73,23 @@ def test_boosted_trees(planted):
     assert abs(sum(w for _, w in imp) - 1.0) < 1e-9 and all(w >= 0 for _, w in imp)
 
 
+def test_boosted_trees_of_equal_rows(spark):
+    """Rows with the same features are fitted as one, and the trees stay those of all rows."""
+    rng = np.random.default_rng(7)
+    rows = [(float(a), float(b), float(10 * a + b * b + rng.normal())) for a, b in zip(rng.integers(0, 6, 3000), rng.integers(0, 9, 3000))]
+    rows += [(9.0, 9.0, 5000.0)] * 19  # too few for a leaf of their own
+    train = spark.createDataFrame(rows, "a double, b double, y double")
+    data, n_rows = M.weighted_rows(train, ["a", "b"], "y")
+    assert (data.count(), n_rows) == (6 * 9 + 1, 3019)
+    plain = GBTRegressor(featuresCol="_x", labelCol="y", seed=31, **M.BOOSTING_PRESETS["lgb"] | {"maxIter": 5}).fit(M.assembled(train, ["a", "b"]))
+    fit = M.train_boosted_trees(train, ["a", "b"], "y", "lgb", max_iter=5)
+    cells = M.assembled(data, ["a", "b"])
+    want = [r.prediction for r in plain.transform(cells).orderBy("a", "b").collect()]
+    got = [r.prediction for r in fit.model.transform(cells).orderBy("a", "b").collect()]
+    assert np.allclose(got, want, rtol=1e-9)
+    assert np.allclose(fit.model.featureImportances.toArray(), plain.featureImportances.toArray())
+
+
 def test_repeated_ids_are_scored_row_by_row(spark):
     rows = spark.createDataFrame([("a", {"x": 1.0}), ("a", {"x": 3.0}), ("a", {"x": 3.0}), ("b", {})], "id string, features map<string,double>")
     for n in (1, 2_000):
