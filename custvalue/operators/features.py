@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, NumericType, StringType, StructField, StructType
 
-from custvalue.functions.columns import col_of, round_half_away
+from custvalue.functions.columns import col_of, round_double
 from custvalue.operators.ranking import top_categories, top_elements
 
 RESERVED_NAMES = ("time", "shuf", "rnd")
@@ -156,7 +156,7 @@ def minmax_column(x: str | Column, lo: float | None, hi: float | None, places: i
     NULL and a zero or unknown range gives NULL."""
     if lo is None or hi is None or hi == lo:
         return F.lit(None).cast("double")
-    return round_half_away((col_of(x).cast("double") - F.lit(lo)) / F.lit(hi - lo), places)
+    return round_double((col_of(x).cast("double") - F.lit(lo)) / F.lit(hi - lo), places)
 
 
 def rescale_columns(df: DataFrame, cols: list[str]) -> DataFrame:

@@ -1,8 +1,10 @@
 import hashlib
+import math
+import re
 
 from pyspark.sql import functions as F
 
-from custvalue.functions.columns import gaussian_kld, normalize, round_half_away, seeded_uniform, whole_days
+from custvalue.functions.columns import gaussian_kld, normalize, round_double, round_half_away, seeded_uniform, whole_days
 
 
 def _one(spark, expr, rows, schema):
@@ -29,6 +31,21 @@ def test_round_half_away(spark):
     assert got == [1.01, -1.01, 2.68, None]
 
 
+def test_round_double_is_round_half_away(spark):
+    values = [k / 2000 for k in range(-3001, 3001)] + [k / 7 for k in range(-500, 500)] + [1.0005, 2.6745, -0.0, 1e15 + 0.3, 1e300, math.inf, -math.inf, None]
+    df = spark.createDataFrame([(v,) for v in values], "v double").select("v", round_double("v", 3).alias("a"), round_half_away("v", 3).alias("b"))
+    assert df.where("not (a <=> b)").collect() == []
+    assert math.isnan(_one(spark, round_double("v", 3), [(math.nan,)], "v double")[0])
+
+
+def test_normalize_trims_any_white_space_at_either_end(spark):
+    ends = ["", " ", "  ", "\t", "\n ", " \u00a0", "\u3000", "\x85 ", "\x7f", "é", "!"]
+    texts = [a + inner + b for a in ends for b in ends for inner in ("", "x", "A b", "ß-Z")]
+    white = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and not "\x1c" <= c <= "\x1f")
+    want = [re.sub("[^a-z0-9]", "_", t.strip(white).lower()) for t in texts]
+    assert _one(spark, normalize("v"), [(t,) for t in texts], "v string") == want
+
+
 def test_whole_days_counts_elapsed_days(spark):
     # 23:00 and 01:00 the next day: two hours apart, so zero whole days.
     got = _one(spark, whole_days("b", "a"), [(82800, 90000), (0, 86400 * 3 - 1), (None, 5)], "a long, b long")
