@@ -18,7 +18,7 @@ from custvalue.plans.attributes import (
     source,
 )
 from custvalue.plans.targets import TARGET, TARGET_CTES_SQL, split_base
-from custvalue.sources.storage import materialize, new_location, write_snapshot, read_snapshot
+from custvalue.sources.storage import materialize, new_location, read_snapshot, short_methods, write_snapshot
 from custvalue.sources.tables import KEY, read_table
 
 EXCLUDE = "campaign"
@@ -179,7 +179,8 @@ def prepare_features(spark: SparkSession, tables_dir: str, scale_target: str | N
     train = rows.where(F.col("split") == "train").drop("split")
     fitted = FE.fit_feature_transform(train, KEY, target, exclude, indicators, scale_features, label, use_categorical)
     dest = dest or new_location(spark, "feature_tables")
-    write_snapshot(fitted.apply(rows, keep=["split"]), dest)
+    with short_methods(spark):
+        write_snapshot(fitted.apply(rows, keep=["split"]), dest)
     return read_snapshot(spark, dest), fitted
 
 

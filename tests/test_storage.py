@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from custvalue.operators import reports as R
 from custvalue.sources.storage import (
     append_history, current_version, intermediate_tables, materialize, new_location, publish_session, read_history, read_if_written, read_published,
-    write_snapshot,
+    short_methods, write_snapshot,
 )
 
 
@@ -57,3 +57,12 @@ def test_intermediate_tables_go_when_their_block_ends(spark):
         path = materialize(spark.range(2), "gone").inputFiles()[0].rsplit("/", 1)[0]
         assert read_if_written(spark, path) is not None
     assert read_if_written(spark, path) is None and outside.count() == 2
+
+
+def test_short_methods_hold_for_their_block_only(spark):
+    name = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(name)
+    with pytest.raises(ValueError), short_methods(spark):
+        assert spark.conf.get(name) == "8000"
+        raise ValueError
+    assert spark.conf.get(name) == before
