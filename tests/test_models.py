@@ -90,6 +90,14 @@ def test_boosted_trees_of_equal_rows(spark):
     assert np.allclose(fit.model.featureImportances.toArray(), plain.featureImportances.toArray())
 
 
+def test_more_customers_of_the_same_kinds_dont_enlarge_the_fit(spark, planted):
+    more = planted.crossJoin(spark.range(20))
+    sizes = [M.weighted_rows(df, ["x1"], "y")[0].count() for df in (planted, more)]
+    assert sizes == [50, 50]
+    once, often = (M.tree_importances(M.train_boosted_trees(df, ["x1"], "y", "xgb", max_iter=2)) for df in (planted, more))
+    assert once == often == [("x1", 1.0)]
+
+
 def test_repeated_ids_are_scored_row_by_row(spark):
     rows = spark.createDataFrame([("a", {"x": 1.0}), ("a", {"x": 3.0}), ("a", {"x": 3.0}), ("b", {})], "id string, features map<string,double>")
     for n in (1, 2_000):
